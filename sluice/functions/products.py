@@ -23,7 +23,7 @@ PRODUCT_COLUMNS = [
 
 
 def strip_final_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def _fields(clean: Column) -> Column:

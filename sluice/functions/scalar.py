@@ -70,7 +70,7 @@ def drop_delimiters(df: DataFrame, chars: str = HIVE_DELIMITERS) -> DataFrame:
 
 def _two_digit_year(yy: Column, pivot: int) -> Column:
     """Two-digit year: ``yy >= pivot`` means 19yy, otherwise 20yy."""
-    y = yy.cast("int")
+    y = yy.try_cast("int")
     return F.when(y >= pivot, y + 1900).otherwise(y + 2000)
 
 
@@ -85,12 +85,12 @@ def parse_date(c: Column, pivot: int = 80) -> Column:
     numeric = t.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$")
     named = F.upper(t).rlike(r"^[0-9]{1,2}-[A-Z]{3}-[0-9]{2}$")
     parts = F.split(t, "-", -1)
-    day = F.get(parts, 0).cast("int")
+    day = F.get(parts, 0).try_cast("int")
     mon_name = F.upper(F.get(parts, 1))
-    mon_num = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), mon_name).cast("int")
+    mon_num = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), mon_name).try_cast("int")
     year_named = _two_digit_year(F.get(parts, 2), pivot)
-    month = F.when(numeric, F.get(parts, 1).cast("int")).when(named, mon_num)
-    year = F.when(numeric, F.get(parts, 2).cast("int")).when(named, year_named)
+    month = F.when(numeric, F.get(parts, 1).try_cast("int")).when(named, mon_num)
+    year = F.when(numeric, F.get(parts, 2).try_cast("int")).when(named, year_named)
     ok = (numeric | (named & (mon_num > 0))) & month.between(1, 12) & day.between(1, 31)
     text = F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string"))
     # try_to_date gives NULL for impossible dates such as 31-2-1981
