@@ -101,11 +101,14 @@ def date_minus_days(c: Column, days: int) -> Column:
     return F.date_sub(c, days)
 
 
-def row_total(initial: Column | int, numbers: Column, keywords: Column) -> Column:
-    """Seed plus every item of an array plus every value of a map (NULL items count as 0)."""
+def row_total(initial: Column | int | float, numbers: Column, keywords: Column) -> Column:
+    """Seed plus every item of an array plus every value of a map (NULL items count as 0).
+
+    The sum is a double, so integer and fractional parts can be mixed."""
     seed = initial if isinstance(initial, Column) else F.lit(initial)
+    empty = F.array().cast("array<double>")
     items = F.concat(
-        F.coalesce(numbers, F.array().cast("array<bigint>")).cast("array<bigint>"),
-        F.coalesce(F.map_values(keywords), F.array().cast("array<bigint>")).cast("array<bigint>"),
+        F.coalesce(numbers.cast("array<double>"), empty),
+        F.coalesce(F.map_values(keywords).cast("array<double>"), empty),
     )
-    return F.aggregate(items, seed.cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0).cast("bigint")))
+    return F.aggregate(items, seed.cast("double"), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))

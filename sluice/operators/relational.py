@@ -190,3 +190,38 @@ def take_sample(df: DataFrame, n: int, seed: int, columns: Sequence[str] | None
     ref = [F.col(f"`{c}`") for c in cols]
     rank = F.xxhash64(F.lit(seed), *ref)
     return df.select(*ref).withColumn("_r", rank).orderBy("_r", *ref).limit(n).select(*ref)
+
+
+def balanced_split_bounds(df: DataFrame, column: str, n: int, accuracy: int = 100000) -> DataFrame:
+    """Split bounds on a skewed integer column that give ``n`` readers similar row counts.
+
+    Cut points are approximate quantiles (one aggregation with bounded memory per
+    task); the rows of each split are then counted exactly.  A value holding more
+    than ``1/n`` of all rows can leave a split empty (its lower bound above its
+    upper bound).  Returns ``split_index, lower, upper, row_count`` with inclusive
+    bounds that together cover the column's minimum to maximum.
+    """
+    c = F.col(column)
+    probs = [i / n for i in range(1, n)]
+    stats = df.agg(
+        F.min(c).alias("lo"), F.max(c).alias("hi"),
+        F.percentile_approx(c, probs, accuracy).alias("q"),
+    ).first()
+    lo, hi = stats["lo"], stats["hi"]
+    if lo is None:
+        return df.sparkSession.createDataFrame([], "split_index int, lower bigint, upper bigint, row_count bigint")
+    cuts = [int(lo)]
+    for q in stats["q"]:
+        cuts.append(min(max(int(q), cuts[-1]), int(hi) + 1))
+    cuts.append(int(hi) + 1)
+    bounds = [(i, cuts[i], cuts[i + 1] - 1) for i in range(n)]
+    index = F.lit(0)
+    for b in cuts[1:-1]:
+        index = index + F.when(c >= F.lit(b), 1).otherwise(0)
+    counts = df.where(c.isNotNull()).groupBy(index.cast("int").alias("split_index")).agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+    splits = df.sparkSession.createDataFrame(bounds, "split_index int, lower bigint, upper bigint")
+    return splits.join(F.broadcast(counts), "split_index", "left").select(
+        "split_index", "lower", "upper", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
+    )
