@@ -47,8 +47,8 @@ def staff_bottom2_salary_dense_rank_job(spark: SparkSession, tables_dir: str) ->
 
 def staff_salary_ranks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every employee with the gapped and the gapless rank of their salary, lowest first."""
-    df = ranking.window_rank(_staff(spark, tables_dir), ["deptno"], [F.col("sal").asc()], "rank_dept_sal")
-    df = ranking.window_dense_rank(df, ["deptno"], [F.col("sal").asc()], "dense_rank_dept_sal")
+    df = ranking.window_value_ranks(_staff(spark, tables_dir), ["deptno"], "sal", False,
+                                    "rank_dept_sal", "dense_rank_dept_sal")
     return df.select(
         "empno", "deptno", "sal",
         F.col("rank_dept_sal").cast("int"), F.col("dense_rank_dept_sal").cast("int"),
@@ -76,7 +76,7 @@ def staff_hire_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rep_sales_running_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative sales per representative by date; sales of one date share a total."""
     sales = read_table(spark, tables_dir, "rep_sales")
-    out = ranking.window_running_sum(sales, ["employee"], [F.col("sale_date").asc()], F.col("sale"), "cum_sales")
+    out = ranking.window_running_sum(sales, ["employee"], "sale_date", F.col("sale"), "cum_sales")
     return out.select("employee", "sale", "sale_date", "cum_sales")
 
 

@@ -77,7 +77,7 @@ def test_running_total_shares_ties(spark):
          ("b", None, dt.date(2020, 1, 1))],
         "employee string, sale double, sale_date date",
     )
-    out = ranking.window_running_sum(df, ["employee"], [F.col("sale_date")], F.col("sale"), "cum").collect()
+    out = ranking.window_running_sum(df, ["employee"], "sale_date", F.col("sale"), "cum").collect()
     got = sorted((r["employee"], r["sale_date"], r["cum"]) for r in out)
     assert got == [("a", dt.date(2020, 1, 1), 3.0), ("a", dt.date(2020, 1, 1), 3.0),
                    ("a", dt.date(2020, 1, 2), 3.0), ("b", dt.date(2020, 1, 1), None)]
@@ -141,3 +141,13 @@ def test_min_max_and_totals(spark):
     )
     got = [r[0] for r in df.select(row_total(F.col("initial"), F.col("numbers"), F.col("keywords"))).collect()]
     assert got == [24878, 5, 166]
+
+
+def test_value_ranks_match_window_ranks(spark):
+    df = emp(spark).union(emp(spark).where("empno = 7900"))  # a repeated row ranks twice
+    got = ranking.window_value_ranks(df, ["deptno"], "sal", False, "r", "d").select("empno", "r", "d").collect()
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("deptno").orderBy("sal")
+    exp = df.select("empno", F.rank().over(w).alias("r"), F.dense_rank().over(w).alias("d")).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, exp))
