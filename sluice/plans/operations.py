@@ -102,3 +102,16 @@ EVAL_ORDERS_BY_STATUS_SQL = "SELECT order_status, COUNT(*) AS orders FROM shop_o
 SEEDED_ROW_TOTAL_SQL = """
 SELECT empno, sal, comm, 5 + CAST(sal AS DOUBLE) + coalesce(CAST(comm AS DOUBLE), 0) AS total FROM staff
 """
+
+
+def order_lines_repeated_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order item rows that occur more than once (a split loaded twice), with their copies.
+
+    One aggregation over all columns, combined map-side; NULLs group together."""
+    lines = read_table(spark, tables_dir, "order_lines")
+    return lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
+ORDER_LINES_REPEATED_ROWS_SQL = """
+SELECT *, COUNT(*) AS copies FROM order_lines GROUP BY ALL HAVING COUNT(*) > 1
+"""

@@ -227,3 +227,21 @@ DEPARTMENT_MONTHLY_REVENUE_SQL = (
     "JOIN departments d ON d.department_id = c.category_department_id "
     "GROUP BY 1, 2, 3"
 )
+
+
+def product_lines_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw product lines the parser set aside, each with its reason (malformed, or one of
+    several different lines for one product id)."""
+    _, quarantine = parse_product_lines(_lines(spark, tables_dir))
+    return quarantine
+
+
+PRODUCT_LINES_QUARANTINE_SQL = r"""
+WITH c AS (SELECT line AS raw, regexp_replace(line, '\r$', '') AS line FROM product_lines),
+f AS (SELECT raw, line, string_split(line, ',') AS p FROM c),
+k AS (SELECT *, len(p) = 6 AND regexp_full_match(p[1], '[0-9]+') AND regexp_full_match(p[2], '[0-9]+') AS ok FROM f),
+g AS (SELECT CAST(p[1] AS BIGINT) AS pid FROM k WHERE ok GROUP BY 1 HAVING MIN(line) <> MAX(line))
+SELECT raw AS line, 'malformed' AS reason FROM k WHERE NOT ok
+UNION ALL
+SELECT raw, 'conflicting product id' FROM k WHERE ok AND CAST(p[1] AS BIGINT) IN (SELECT pid FROM g)
+"""
