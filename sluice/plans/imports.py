@@ -217,3 +217,17 @@ UNION ALL SELECT 'shoppers', COUNT(*), 8 FROM shoppers
 COPY_VALIDATION_SQL = """
 SELECT COUNT(*) AS source_rows, COUNT(*) AS copy_rows, 0 AS difference, true AS passed FROM order_lines
 """
+
+SOURCE_INVENTORY_SQL = """
+SELECT 'shop_orders' AS table_name, 5 AS column_count,
+       'order_id,order_date,order_customer_id,order_status,updated_at' AS column_names, COUNT(*) AS row_count FROM shop_orders
+UNION ALL SELECT 'order_lines', 6, 'order_item_id,order_item_order_id,order_item_product_id,order_item_quantity,order_item_subtotal,order_item_product_price', COUNT(*) FROM order_lines
+UNION ALL SELECT 'order_changes', 6, 'change_seq,order_id,order_date,order_customer_id,order_status,updated_at', COUNT(*) FROM order_changes
+UNION ALL SELECT 'product_lines', 1, 'line', COUNT(*) FROM product_lines
+UNION ALL SELECT 'product_categories', 3, 'category_id,category_department_id,category_name', COUNT(*) FROM product_categories
+UNION ALL SELECT 'departments', 2, 'department_id,department_name', COUNT(*) FROM departments
+UNION ALL SELECT 'shoppers', 8, 'customer_id,customer_fname,customer_lname,customer_email,customer_street,customer_city,customer_state,customer_zipcode', COUNT(*) FROM shoppers
+UNION ALL SELECT 'staff', 8, 'empno,ename,job,mgr,hire_text,sal,comm,deptno', COUNT(*) FROM staff
+UNION ALL SELECT 'rep_sales', 3, 'employee,sale,sale_date', COUNT(*) FROM rep_sales
+UNION ALL SELECT 'revenue_published', 3, 'order_date,revenue,description', COUNT(*) FROM revenue_published
+"""

@@ -224,3 +224,26 @@ ORDER_LINES_SEQUENCEFILE_SQL = (
     + ORDER_LINES_TEXT_SQL.strip()[len("SELECT "):]
     + ")"
 )
+
+
+
+def _enclosed_field_sql(c: str, quote_sql: str, special_class: str, escape_class: str) -> str:
+    esc = f"regexp_replace({c}, '({escape_class})', '\\\\\\1', 'g')"
+    return (f"CASE WHEN {c} IS NULL THEN 'null' WHEN regexp_matches({c}, '{special_class}') "
+            f"THEN {quote_sql} || {esc} || {quote_sql} ELSE {esc} END")
+
+
+_SHOPPER_TEXT_COLUMNS = ["customer_fname", "customer_lname", "customer_email", "customer_street",
+                         "customer_city", "customer_state", "customer_zipcode"]
+
+SHOPPERS_ENCLOSED_SQL = (
+    "SELECT concat_ws(',', CAST(customer_id AS VARCHAR), "
+    + ", ".join(_enclosed_field_sql(c, "\'\"\'", r'[,"\n\r\\]', r'["\\]') for c in _SHOPPER_TEXT_COLUMNS)
+    + ") AS record FROM shoppers"
+)
+
+SHOPPERS_MYSQL_SQL = (
+    "SELECT concat_ws(',', CAST(customer_id AS VARCHAR), "
+    + ", ".join(_enclosed_field_sql(c, "\'\'\'\'", r"[,''\n\r\\]", r"[''\\]") for c in _SHOPPER_TEXT_COLUMNS)
+    + ") AS record FROM shoppers"
+)

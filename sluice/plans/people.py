@@ -156,3 +156,27 @@ SELECT order_date, string_split(order_date, ' ')[1] AS date_text,
                      THEN string_split(order_date, ' ')[1] END AS DATE) AS order_day
 FROM revenue_published
 """
+
+# hire_text parsed as d-M-yyyy or d-MON-yy (80-99 -> 19yy, 00-79 -> 20yy); NULL otherwise
+_HIREDATE_SQL_EXPR = r"""
+CASE
+  WHEN regexp_full_match(hire_text, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN
+    try(make_date(CAST(split_part(hire_text, '-', 3) AS INTEGER), CAST(split_part(hire_text, '-', 2) AS INTEGER),
+                  CAST(split_part(hire_text, '-', 1) AS INTEGER)))
+  WHEN regexp_full_match(upper(hire_text), '[0-9]{1,2}-(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)-[0-9]{2}') THEN
+    try(make_date(
+      CASE WHEN CAST(split_part(hire_text, '-', 3) AS INTEGER) >= 80 THEN 1900 ELSE 2000 END
+        + CAST(split_part(hire_text, '-', 3) AS INTEGER),
+      CAST((strpos('JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC', upper(split_part(hire_text, '-', 2))) + 2) / 3 AS INTEGER),
+      CAST(split_part(hire_text, '-', 1) AS INTEGER)))
+END
+"""
+
+STAFF_HIRE_DATES_SQL = (
+    "SELECT empno, hire_text, hd AS hiredate, CAST(hd - INTERVAL 85 DAY AS DATE) AS hiredate_minus_85 FROM ("
+    "SELECT empno, hire_text, " + _HIREDATE_SQL_EXPR + " AS hd FROM staff)"
+)
+
+STAFF_TABLE_INSERT_SQL = (
+    "SELECT empno, ename, job, mgr, " + _HIREDATE_SQL_EXPR + " AS hiredate, sal, comm, deptno FROM staff"
+)

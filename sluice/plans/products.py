@@ -245,3 +245,9 @@ SELECT raw AS line, 'malformed' AS reason FROM k WHERE NOT ok
 UNION ALL
 SELECT raw, 'conflicting product id' FROM k WHERE ok AND CAST(p[1] AS BIGINT) IN (SELECT pid FROM g)
 """
+
+PRODUCTS_BY_CATEGORY_SQL = (
+    "SELECT category_id, COUNT(*) AS product_count, list(line ORDER BY product_id) AS lines FROM ("
+    + ACCEPTED_PRODUCTS_SQL
+    + ") GROUP BY category_id"
+)
