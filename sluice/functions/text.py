@@ -50,8 +50,11 @@ def plain_double_text(c: Column) -> Column:
         F.when(small_digits == "", F.lit("0")).otherwise(small_digits),
     )
     plain = F.when(~s.contains("E"), s).when(exp >= 0, big).otherwise(small)
+    a = F.abs(c)
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
+        # the common case: plain notation already, no rewriting needed
+        .when(((a >= 1e-3) & (a < 1e7)) | (c == 0), c.cast("string"))
         .when(F.isnan(c) | (F.abs(c) == float("inf")), c.cast("string"))
         .when(c < 0, F.concat(F.lit("-"), plain))
         .otherwise(plain)
@@ -146,15 +149,38 @@ def record_text(df: DataFrame, dialect: TextDialect = DEFAULT_TEXT) -> Column:
     return F.concat_ws(dialect.sep, *parts)
 
 
+# Characters the text of a non-string value can contain, by type.
+_NUMBER_CHARS = set("0123456789.-+EInfinityNa")
+_TEMPORAL_CHARS = set("0123456789-: .")
+
+
+def _possible_chars(dtype: T.DataType) -> set[str] | None:
+    """Characters a rendered value of ``dtype`` may hold (None: anything)."""
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                          T.DecimalType)):
+        return _NUMBER_CHARS
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return _TEMPORAL_CHARS
+    if isinstance(dtype, T.BooleanType):
+        return set("truefals")
+    return None
+
+
 def separator_collisions(df: DataFrame, dialect: TextDialect) -> Column:
-    """True for rows where an unquoted value contains a separator and could not be read back."""
+    """True for rows where an unquoted value contains a separator and could not be read back.
+
+    Columns whose type cannot render a separator character are not checked."""
     if dialect.enclose or dialect.escape:
         return F.lit(False)
+    seps = {dialect.sep, dialect.line_sep}
     hit = F.lit(False)
     for f in df.schema.fields:
+        possible = _possible_chars(f.dataType)
+        if possible is not None and not any(ch in possible for sep in seps for ch in sep):
+            continue
         v = value_text(F.col(f"`{f.name}`"), f.dataType)
-        for ch in {dialect.sep, dialect.line_sep}:
-            hit = hit | F.coalesce(v.contains(ch), F.lit(False))
+        for sep in seps:
+            hit = hit | F.coalesce(v.contains(sep), F.lit(False))
     return hit
 
 

@@ -424,3 +424,13 @@ def test_flagship_runs_without_python(spark, sf0001):
 
     text = plan_text(revenue.daily_revenue_job(spark, sf0001))
     assert "Python" not in text and "ArrowEval" not in text
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False, width=64), min_size=1, max_size=40))
+def test_plain_double_text_reads_back(spark, values):
+    from sluice.functions.text import plain_double_text
+
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    for v, text in zip(values, [r[0] for r in df.select(plain_double_text(F.col("d"))).collect()]):
+        assert "E" not in text and "." in text and float(text) == v, (v, text)
