@@ -81,6 +81,24 @@ def join_inner(left: DataFrame, right: DataFrame, on: Column | str | list[str])
     return left.join(right, on, "inner")
 
 
+def join_implicit(spark, tables: dict[str, DataFrame], where: str, select: str = "*") -> DataFrame:
+    """``SELECT ... FROM a, b, ... WHERE ...``: tables listed with commas and joined by
+    equalities in WHERE.  Catalyst turns the equalities into equi-joins; a WHERE that
+    leaves two tables unconnected would multiply them, and is refused."""
+    names = ", ".join(f"{{{n}}} AS {n}" for n in tables)
+    df = spark.sql(f"SELECT {select} FROM {names} WHERE {where}", **tables)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan:
+        raise ValueError("the WHERE clause does not connect every table; refusing a cross product")
+    return df
+
+
+def order_by(df: DataFrame, keys: Sequence[str | int | Column]) -> DataFrame:
+    """Global sort by column names, Columns or 1-based ordinals (``ORDER BY 2, 4``)."""
+    cols = [F.col(f"`{df.columns[k - 1]}`") if isinstance(k, int) else k for k in keys]
+    return df.orderBy(*cols)
+
+
 def count_rows(df: DataFrame, name: str = "row_count") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 

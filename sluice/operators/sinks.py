@@ -136,3 +136,42 @@ def land(df: DataFrame, dest: str, fmt: str = "parquet", append: bool = False, d
     if mode == "new" and path_exists(spark or df.sparkSession, dest):
         raise FileExistsError(f"destination already exists: {dest}")
     df.write.format(fmt).mode(_mode(mode)).save(dest)
+
+
+def write_enclosed(df: DataFrame, path: str, quote: str = '"', always: bool = False, escape: str | None = "\\",
+                   sep: str = ",", line_sep: str = "\n", mode: str = "new") -> None:
+    """Delimited text with fields enclosed in ``quote``: only where needed, or ``always``."""
+    write_delimited(df, path, TextDialect(sep=sep, line_sep=line_sep, enclose=quote, always_enclose=always,
+                                          escape=escape), mode=mode)
+
+
+def write_mysql_dialect(df: DataFrame, path: str, mode: str = "new") -> None:
+    """The MySQL preset: comma fields, newline records, backslash escape, optional single quotes."""
+    from sluice.functions.text import MYSQL_DELIMITERS
+
+    write_delimited(df, path, MYSQL_DELIMITERS, mode=mode)
+
+
+def write_null_tokens(df: DataFrame, path: str, null_string: str = "null", null_non_string: str = "null",
+                      sep: str = ",", line_sep: str = "\n", mode: str = "new") -> None:
+    """Delimited text with separate NULL tokens for string and non-string columns."""
+    write_delimited(df, path, TextDialect(sep=sep, line_sep=line_sep, null_string=null_string,
+                                          null_non_string=null_non_string), mode=mode)
+
+
+def write_new(df: DataFrame, target_dir: str | None = None, warehouse_dir: str | None = None,
+              table: str | None = None, fmt: str = "parquet") -> str:
+    """Write to an exact directory or to ``warehouse_dir/table``; fails, untouched, if it exists."""
+    dest = resolve_destination(target_dir, warehouse_dir, table)
+    land(df, dest, fmt)
+    return dest
+
+
+def write_overwrite(df: DataFrame, dest: str, fmt: str = "parquet") -> None:
+    """Replace whatever ``dest`` holds."""
+    land(df, dest, fmt, delete_target=True)
+
+
+def write_append(df: DataFrame, dest: str, fmt: str = "parquet") -> None:
+    """Add files beside the existing ones; file names never collide."""
+    land(df, dest, fmt, append=True)

@@ -52,11 +52,12 @@ class FrameSource:
         return row[0], row[1]
 
     def split_frame(self, spark: SparkSession, ranges: list[S.KeyRange], column: str, index: Column) -> DataFrame:
-        within = F.lit(False)
-        for r in ranges:
-            within = within | r.column(F.col(column))
+        # the bounds filter reaches the scan; the index is NULL for anything outside
+        c = F.col(column)
+        within = (c >= S.typed_literal(ranges[0].lower)) & (c <= S.typed_literal(ranges[-1].upper))
+        df = self.df.where(within).withColumn(SPLIT, index).where(F.col(SPLIT).isNotNull())
         # every split goes to exactly one task, so it is written as one file
-        return self.df.where(within).withColumn(SPLIT, index).repartition(F.col(SPLIT))
+        return df.repartition(F.col(SPLIT))
 
     def count(self, spark: SparkSession) -> int:
         return self.df.count()
@@ -181,11 +182,13 @@ def import_keyless(
 # ---- parallel imports -------------------------------------------------------------------
 
 
-def _check_integral(df: DataFrame, column: str) -> T.DataType:
+def _split_kind(df: DataFrame, column: str) -> str:
     dtype = df.schema[column].dataType
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return dtype
-    raise TypeError(f"split column {column} must be an integer column, not {dtype.simpleString()}")
+        return "integer"
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return "temporal"
+    raise TypeError(f"split column {column} must be an integer or temporal column, not {dtype.simpleString()}")
 
 
 def import_by_key_range(
@@ -198,15 +201,17 @@ def import_by_key_range(
     bounds: tuple[int, int] | None = None,
     split_limit: int | None = None,
 ) -> dict:
-    """Import with ``n`` readers over disjoint ranges of an integer column.
+    """Import with ``n`` readers over disjoint ranges of an integer or temporal column.
 
     The column's minimum and maximum are fetched first (or taken from ``bounds``,
-    which then also filter: rows beyond them are left out).  With ``split_limit``
-    the number of splits grows until no split covers more than that many values.
+    which then also filter: rows beyond them are left out).  Temporal columns are
+    split in whole seconds (timestamps) or days (dates).  With ``split_limit`` the
+    number of splits grows until no split covers more than that many values (or
+    seconds, or days).
     Rows whose split value is NULL are not imported; the count is reported.
     """
     df = source.frame(spark)
-    _check_integral(df, column)
+    kind = _split_kind(df, column)
     _require_new(spark, dest)
     if bounds is None:
         lo, hi = source.bounds(spark, column)
@@ -214,13 +219,21 @@ def import_by_key_range(
         lo, hi = bounds
     if lo is None or hi is None:
         raise ValueError(f"no bounds for {column}: the table is empty or all NULL")
-    lo, hi = int(lo), int(hi)
+    if kind == "integer":
+        lo, hi = int(lo), int(hi)
     if hi < lo:
         raise ValueError(f"lower bound {lo} is above upper bound {hi}")
+    span_lo, span_hi = (lo, hi) if kind == "integer" else (0, S.temporal_span(lo, hi))
     if split_limit is not None:
-        n = S.splits_for_limit(lo, hi, n, split_limit)
-    ranges = S.integer_ranges(lo, hi, n)
-    index = S.integer_split_index(F.col(column), lo, hi, n)
+        n = S.splits_for_limit(span_lo, span_hi, n, split_limit)
+    if kind == "integer":
+        ranges = S.integer_ranges(lo, hi, n)
+        index = S.integer_split_index(F.col(column), lo, hi, n)
+    else:
+        ranges = S.temporal_ranges(lo, hi, n)
+        c = F.col(column)
+        index = F.when((c >= S.typed_literal(lo)) & (c <= S.typed_literal(hi)),
+                       S.integer_split_index(S.temporal_offset(c, lo), span_lo, span_hi, n))
     obs = Observation("split-import")
     split_df = source.split_frame(spark, ranges, column, index).observe(obs, F.count(F.lit(1)).alias("rows"))
     _write(split_df, dest, fmt, partition_by=SPLIT)

@@ -12,6 +12,7 @@ ranges are half-open ``[b_i, b_(i+1))`` starting at ``lo``; the first ``r`` are
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -30,8 +31,9 @@ class KeyRange:
     closed: bool = False
 
     def column(self, c: Column) -> Column:
-        hi = (c <= F.lit(self.upper)) if self.closed else (c < F.lit(self.upper))
-        return (c >= F.lit(self.lower)) & hi
+        up, low = typed_literal(self.upper), typed_literal(self.lower)
+        hi = (c <= up) if self.closed else (c < up)
+        return (c >= low) & hi
 
     def sql(self, column: str) -> str:
         op = "<=" if self.closed else "<"
@@ -41,9 +43,53 @@ class KeyRange:
 def _sql_literal(v) -> str:
     if isinstance(v, str):
         return "'" + v.replace("'", "''") + "'"
+    if isinstance(v, dt.datetime):
+        return f"TIMESTAMP '{v.isoformat(sep=' ')}'"
+    if isinstance(v, dt.date):
+        return f"DATE '{v.isoformat()}'"
     return str(v)
 
 
+def typed_literal(v) -> Column:
+    """A literal that compares with a column of the same kind without time-zone shifts:
+    naive datetimes become TIMESTAMP_NTZ values."""
+    if isinstance(v, dt.datetime):
+        return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(v)
+
+
+# ---- temporal columns -----------------------------------------------------------------
+
+
+def temporal_unit(value) -> str:
+    """Split unit of a temporal bound: whole days for dates, seconds for timestamps."""
+    return "second" if isinstance(value, dt.datetime) else "day"
+
+
+def temporal_offset(c: Column, lo) -> Column:
+    """Whole units (seconds or days) from ``lo`` to ``c``."""
+    if isinstance(lo, dt.datetime):
+        return F.timestamp_diff("SECOND", typed_literal(lo), c)
+    return F.datediff(c, F.lit(lo))
+
+
+def temporal_span(lo, hi) -> int:
+    if isinstance(lo, dt.datetime):
+        return int((hi - lo).total_seconds())
+    return (hi - lo).days
+
+
+def temporal_ranges(lo, hi, n: int) -> list[KeyRange]:
+    """Integer ranges over the offsets, turned back into temporal bounds; the last
+    range ends at ``hi`` itself."""
+    step = dt.timedelta(seconds=1) if isinstance(lo, dt.datetime) else dt.timedelta(days=1)
+    out = []
+    for r in integer_ranges(0, temporal_span(lo, hi), n):
+        upper = hi if r.closed else lo + step * r.upper
+        out.append(KeyRange(r.index, lo + step * r.lower, upper, r.closed))
+    return out
+
+
 def integer_cut_points(lo: int, hi: int, n: int) -> list[int]:
     """Boundaries ``b_0 = lo < b_1 < ... < b_n = hi`` of ``n`` integer ranges."""
     if n < 1:

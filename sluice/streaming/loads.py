@@ -72,3 +72,16 @@ def merge_stream(
         raise q.exception()
     # batches ran in a cloned session; drop this session's cached view of the table
     spark.catalog.refreshTable(table)
+
+
+def incremental_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, dest: str, checkpoint: str,
+                       merge_keys: Sequence[str] | None = None, order_by: Sequence[str] | None = None,
+                       versions_root: str | None = None) -> None:
+    """Take what arrived in ``landing_dir`` since the last run: append it to the
+    dataset ``dest``, or with ``merge_keys`` merge it into the catalog table ``dest``."""
+    if not merge_keys:
+        append_stream(spark, landing_dir, schema, dest, checkpoint)
+        return
+    if not order_by or not versions_root:
+        raise ValueError("a merging stream needs the version ordering and a folder for table versions")
+    merge_stream(spark, landing_dir, schema, dest, versions_root, checkpoint, merge_keys, order_by)

@@ -434,3 +434,45 @@ def test_plain_double_text_reads_back(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "d double")
     for v, text in zip(values, [r[0] for r in df.select(plain_double_text(F.col("d"))).collect()]):
         assert "E" not in text and "." in text and float(text) == v, (v, text)
+
+
+def test_temporal_split_import(spark, sf0001):
+    orders = read_table(spark, sf0001, "shop_orders")
+    src = I.FrameSource(orders, "shop_orders")
+    dest = new_run_dir(spark, "t")
+    rep = I.import_by_key_range(spark, src, "order_date", 4, dest, split_limit=86400 * 200)
+    df = I.read_split_dataset(spark, dest, "parquet", orders.schema)
+    assert df.count() == orders.count() and rep["splits"] >= 4
+    spans = df.groupBy("split_index").agg(F.min("order_date").alias("a"), F.max("order_date").alias("b")).orderBy("a").collect()
+    for x, y in zip(spans, spans[1:]):
+        assert x["b"] < y["a"]
+    assert all((r["b"] - r["a"]).total_seconds() < 86400 * 200 for r in spans)
+
+
+def test_comma_join_is_an_equi_join_and_refuses_cross_products(spark, sf0001):
+    o, l = read_table(spark, sf0001, "shop_orders"), read_table(spark, sf0001, "order_lines")
+    df = relational.join_implicit(spark, {"o": o, "l": l}, "o.order_id = l.order_item_order_id", "o.order_id")
+    assert df.count() == o.join(l, o.order_id == l.order_item_order_id).count()
+    with pytest.raises(ValueError):
+        relational.join_implicit(spark, {"o": o, "l": l}, "o.order_id > 5")
+
+
+def test_order_by_ordinals(spark):
+    df = spark.createDataFrame([(1, "b"), (2, "a"), (3, "a")], "x int, y string")
+    assert [tuple(r) for r in relational.order_by(df, [2, F.col("x").desc()]).collect()] == [(3, "a"), (2, "a"), (1, "b")]
+
+
+def test_named_sinks(spark, sf0001):
+    staff = read_table(spark, sf0001, "staff")
+    run = new_run_dir(spark, "sinks")
+    sinks.write_null_tokens(staff, f"{run}/tokens", "N", "-1")
+    back = files.delimited_scan(spark, f"{run}/tokens", staff.schema, TextDialect(null_string="N", null_non_string="-1"))
+    assert back.exceptAll(staff).count() == 0 and staff.exceptAll(back).count() == 0
+    sinks.write_enclosed(staff, f"{run}/quoted", always=True)
+    first = sinks.read_lines(spark, f"{run}/quoted").first()[0]
+    assert first.startswith('"') and '","' in first
+    dest = sinks.write_new(staff, warehouse_dir=f"{run}/wh", table="staff")
+    assert dest.endswith("/wh/staff")
+    sinks.write_append(staff, dest)
+    sinks.write_overwrite(staff.limit(1), dest)
+    assert spark.read.parquet(dest).count() == 1
