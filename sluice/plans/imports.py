@@ -9,7 +9,6 @@ returns the landed dataset read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sluice.operators import audit
 from sluice.operators.relational import override_types
