@@ -175,3 +175,78 @@ def table_delete(spark: SparkSession, table: str, where: Column, root: str) -> s
     NULL are kept."""
     current = spark.table(table)
     return publish_version(spark, table, current.where(~F.coalesce(where, F.lit(False))), root)
+
+
+# ---- key-blocked tables: merges that rewrite only what they touch ----------------------
+
+BLOCK = "key_block"
+
+
+def key_block(key: Column, block: int) -> Column:
+    return F.floor(key / F.lit(block)).cast("bigint")
+
+
+def create_blocked_table(spark: SparkSession, table: str, df: DataFrame, key: str, block: int, root: str) -> str:
+    """A Parquet catalog table partitioned by ``key_block = floor(key / block)``.
+
+    Keyed merges into such a table (:func:`merge_into_blocks`) rewrite only the blocks
+    their keys fall in.  Key and block size are stored as table properties.
+    """
+    if block < 1:
+        raise ValueError("block size must be positive")
+    version_dir = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    df.withColumn(BLOCK, key_block(F.col(key), block)).write.partitionBy(BLOCK).parquet(version_dir)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(
+        f"CREATE TABLE {table} ({cols}, `{BLOCK}` BIGINT) USING parquet PARTITIONED BY (`{BLOCK}`) "
+        f"LOCATION '{version_dir}' TBLPROPERTIES ('sluice.merge.key' = '{key}', 'sluice.merge.block' = '{block}')"
+    )
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return version_dir
+
+
+def _table_properties(spark: SparkSession, table: str) -> dict:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
+def merge_into_blocks(
+    spark: SparkSession,
+    table: str,
+    delta: DataFrame,
+    order_by: list[str],
+    root: str,
+    merge=None,
+) -> list[int]:
+    """Merge ``delta`` into a key-blocked table, rewriting only the touched blocks.
+
+    The touched blocks (a short list: at most the table's partitions) are read with
+    partition pruning, merged by key with ``merge`` (default: the latest version
+    wins, see :func:`sluice.operators.incremental.latest_by_key`), written to a fresh
+    folder, and each touched partition is then switched to its new folder.  Every key
+    lives in one block, so readers see each key's old or new row, never a mix; a run
+    stopped half-way is completed by running it again, since the merge is idempotent.
+    Returns the touched blocks.
+    """
+    from sluice.operators.incremental import latest_by_key
+
+    props = _table_properties(spark, table)
+    key, block = props["sluice.merge.key"], int(props["sluice.merge.block"])
+    if delta.where(F.col(key).isNull()).limit(1).count():
+        raise ValueError(f"merge input has NULL values in the key {key}")
+    d = delta.withColumn(BLOCK, key_block(F.col(key), block))
+    touched = sorted(r[0] for r in d.select(BLOCK).distinct().collect())
+    if not touched:
+        return []
+    current = spark.table(table).where(F.col(BLOCK).isin(touched))
+    merged = (merge or latest_by_key)(current, d, [key], order_by, current.columns)
+    version_dir = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    merged.write.partitionBy(BLOCK).parquet(version_dir)
+    existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for b in touched:
+        loc = f"{version_dir}/{BLOCK}={b}"
+        if b in existing:
+            spark.sql(f"ALTER TABLE {table} PARTITION (`{BLOCK}` = {b}) SET LOCATION '{loc}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION (`{BLOCK}` = {b}) LOCATION '{loc}'")
+    spark.catalog.refreshTable(table)
+    return touched

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sluice.operators.incremental import merge_by_key
-from sluice.operators.warehouse import publish_version, table_exists
+from sluice.operators.warehouse import merge_into_blocks, publish_version, table_exists
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt: str = "parquet",
@@ -53,14 +53,23 @@ def merge_stream(
     order_by: Sequence[str],
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    blocked: bool = False,
 ) -> None:
-    """Merge every not yet processed landing file into ``table`` by ``keys``."""
+    """Merge every not yet processed landing file into ``table`` by ``keys``.
+
+    With ``blocked`` the table is key-blocked (see
+    :func:`sluice.operators.warehouse.create_blocked_table`) and each batch rewrites
+    only the blocks it touches; otherwise each batch publishes a new version of the
+    whole table."""
     if not table_exists(spark, table):
         raise ValueError(f"target table {table} must exist before streaming into it")
     stream = landing_stream(spark, landing_dir, schema, fmt, max_files_per_trigger)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
+        if blocked:
+            merge_into_blocks(s, table, batch, list(order_by), versions_root)
+            return
         current = s.table(table)
         merged = merge_by_key(current, batch, keys, order_by)
         publish_version(s, table, merged, versions_root)

@@ -476,3 +476,47 @@ def test_named_sinks(spark, sf0001):
     sinks.write_append(staff, dest)
     sinks.write_overwrite(staff.limit(1), dest)
     assert spark.read.parquet(dest).count() == 1
+
+
+def _orders_blocked(spark, sf0001):
+    orders = read_table(spark, sf0001, "shop_orders")
+    db = W.create_database(spark, "b_" + os.urandom(4).hex())
+    root = new_run_dir(spark, "blocked")
+    W.create_blocked_table(spark, f"{db}.orders", orders, "order_id", 100, root)
+    return orders, f"{db}.orders", root
+
+
+def test_blocked_merge_rewrites_only_touched_blocks_and_is_idempotent(spark, sf0001):
+    orders, table, root = _orders_blocked(spark, sf0001)
+    changes = read_table(spark, sf0001, "order_changes").where(F.col("order_id") < 250)
+    before = {r["partition"]: r for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    files_before = set(spark.table(table).where(F.col(W.BLOCK) >= 3).inputFiles())
+    touched = W.merge_into_blocks(spark, table, changes, ["updated_at", "change_seq"], root)
+    assert touched and max(touched) <= 2
+    assert set(spark.table(table).where(F.col(W.BLOCK) >= 3).inputFiles()) == files_before
+    once = spark.table(table).collect()
+    W.merge_into_blocks(spark, table, changes, ["updated_at", "change_seq"], root)
+    assert sorted(map(tuple, spark.table(table).collect())) == sorted(map(tuple, once))
+    expected = inc.merge_by_key(orders, changes, ["order_id"], ["updated_at", "change_seq"])
+    got = spark.table(table).drop(W.BLOCK)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert len(before) <= len(spark.sql(f"SHOW PARTITIONS {table}").collect())
+
+
+def test_merge_stream_restart_continues(spark, sf0001):
+    from sluice.streaming import loads
+
+    orders, table, root = _orders_blocked(spark, sf0001)
+    changes = read_table(spark, sf0001, "order_changes")
+    run = new_run_dir(spark, "ms")
+    seqs = sorted(r[0] for r in changes.select("change_seq").distinct().collect())
+    cut = seqs[len(seqs) // 2]
+    changes.where(F.col("change_seq") <= cut).write.parquet(f"{run}/landing")
+    args = (f"{run}/landing", changes.schema, table, root, f"{run}/ck", ["order_id"], ["updated_at", "change_seq"])
+    loads.merge_stream(spark, *args, blocked=True, max_files_per_trigger=1)
+    changes.where(F.col("change_seq") > cut).write.mode("append").parquet(f"{run}/landing")
+    loads.merge_stream(spark, *args, blocked=True, max_files_per_trigger=1)
+    loads.merge_stream(spark, *args, blocked=True)  # nothing new
+    expected = inc.merge_by_key(orders, changes, ["order_id"], ["updated_at", "change_seq"])
+    got = spark.table(table).drop(W.BLOCK)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
