@@ -23,7 +23,9 @@ class JdbcConnection:
     driver: str | None = None
     properties: dict = field(default_factory=dict)
     fetch_size: int | None = None
-    session_init: str | None = None  # e.g. a statement relaxing read isolation
+    session_init: str | None = None
+    read_uncommitted: bool = False  # relaxed isolation: readers do not wait for writers
+    dialect: str = "standard"  # "standard" (MERGE) or "mysql" (INSERT ... ON DUPLICATE KEY UPDATE)
 
     def options(self) -> dict:
         opts = {"url": self.url, **{k: str(v) for k, v in self.properties.items()}}
@@ -39,8 +41,11 @@ class JdbcConnection:
             opts["driver"] = self.driver
         if self.fetch_size:
             opts["fetchsize"] = str(self.fetch_size)
-        if self.session_init:
-            opts["sessionInitStatement"] = self.session_init
+        init = [self.session_init] if self.session_init else []
+        if self.read_uncommitted:
+            init.insert(0, "SET TRANSACTION ISOLATION LEVEL READ UNCOMMITTED")
+        if init:
+            opts["sessionInitStatement"] = "; ".join(init)
         return opts
 
 
@@ -69,3 +74,15 @@ def jdbc_tables(spark: SparkSession, conn: JdbcConnection, schema: str | None =
     """The database's tables, from its metadata views."""
     where = f" WHERE table_schema = '{schema}'" if schema else ""
     return read_jdbc(spark, conn, f"(SELECT table_schema, table_name FROM information_schema.tables{where}) t")
+
+
+def jdbc_inventory(spark: SparkSession, conn: JdbcConnection, schema: str | None = None):
+    """One row per table of a database: name, column count, column names, row count.
+
+    The table list comes from the database's metadata; each table contributes its
+    column names (from its schema) and a COUNT(*) computed by the database."""
+    from sluice.operators.audit import source_inventory
+
+    names = [r["table_name"] for r in jdbc_tables(spark, conn, schema).collect()]
+    frames = {n: read_jdbc(spark, conn, f"{schema}.{n}" if schema else n) for n in names}
+    return source_inventory(spark, frames)

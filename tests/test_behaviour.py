@@ -520,3 +520,17 @@ def test_merge_stream_restart_continues(spark, sf0001):
     expected = inc.merge_by_key(orders, changes, ["order_id"], ["updated_at", "change_seq"])
     got = spark.table(table).drop(W.BLOCK)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_keyed_merge_statements():
+    from sluice.sources.jdbc import JdbcConnection
+
+    std = X.JdbcTarget(JdbcConnection("jdbc:x://h/db"), "rev")
+    sql = X.keyed_merge_sql(std, "stage", ["order_date", "revenue"], ["order_date"], True)
+    assert sql.startswith("MERGE INTO rev t USING stage s ON (t.order_date = s.order_date)")
+    assert "WHEN NOT MATCHED THEN INSERT (order_date, revenue) VALUES (s.order_date, s.revenue)" in sql
+    my = X.JdbcTarget(JdbcConnection("jdbc:mysql://h/db", dialect="mysql"), "rev")
+    assert "ON DUPLICATE KEY UPDATE revenue = VALUES(revenue)" in X.keyed_merge_sql(my, "stage", ["order_date", "revenue"], ["order_date"], True)
+    assert X.keyed_merge_sql(my, "stage", ["order_date", "revenue"], ["order_date"], False).startswith("UPDATE rev t JOIN stage s")
+    opts = JdbcConnection("jdbc:x://h/db", user="u", password="p", fetch_size=1000, read_uncommitted=True).options()
+    assert opts["fetchsize"] == "1000" and "READ UNCOMMITTED" in opts["sessionInitStatement"]
