@@ -3,6 +3,7 @@ data work, applied to whole columns as built-in Spark expressions."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,16 @@ HIVE_DELIMITERS = "\n\r\x01"
 MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
 
+def literal(v) -> Column:
+    """A literal for comparisons with typed columns.
+
+    A naive ``datetime`` becomes a TIMESTAMP_NTZ value, so comparing it with a
+    TIMESTAMP_NTZ column never shifts it by the session or machine time zone."""
+    if isinstance(v, dt.datetime):
+        return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(v)
+
+
 def str_split_field(c: Column, sep: str, index: int) -> Column:
     """Zero-based field ``index`` of ``c`` split on the literal ``sep`` (NULL when absent)."""
     return F.get(F.split(c, re.escape(sep), -1), index)

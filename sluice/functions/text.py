@@ -62,13 +62,17 @@ def plain_double_text(c: Column) -> Column:
 
 
 def timestamp_text(c: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` plus the fraction without trailing zeros, at least one digit."""
-    frac = F.regexp_replace(F.date_format(c, "SSSSSS"), "0+$", "")
-    return F.concat(
-        F.date_format(c, "yyyy-MM-dd HH:mm:ss"),
-        F.lit("."),
-        F.when(frac == "", F.lit("0")).otherwise(frac),
-    )
+    """``yyyy-MM-dd HH:mm:ss`` plus the fraction without trailing zeros, at least one digit.
+
+    For TIMESTAMP_NTZ values the text is the wall-clock value itself (a cast, which
+    involves no time zone); TIMESTAMP values are rendered in the session time zone."""
+    s = c.cast("string")
+    return F.when(s.contains("."), s).otherwise(F.concat(s, F.lit(".0")))
+
+
+def month_text(c: Column) -> Column:
+    """``yyyy-MM`` of a date or timestamp, without time-zone conversion for NTZ values."""
+    return F.substring(c.cast("string"), 1, 7)
 
 
 def value_text(c: Column, dtype: T.DataType) -> Column:

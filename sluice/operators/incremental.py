@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.scalar import literal
 from sluice.functions.text import is_string_type
 from sluice.session import path_exists, read_small_text, write_small_text
 
@@ -39,7 +40,7 @@ def _check_column(df: DataFrame, column: str) -> T.DataType:
 def upper_mark(df: DataFrame, column: str, last_value=None):
     """The check column's maximum now (above ``last_value``), or None."""
     c = F.col(column)
-    src = df if last_value is None else df.where(c > F.lit(last_value))
+    src = df if last_value is None else df.where(c > literal(last_value))
     return src.agg(F.max(c)).first()[0]
 
 
@@ -54,9 +55,9 @@ def incremental_append(df: DataFrame, column: str, last_value=None) -> tuple[Dat
     if hi is None:
         return df.limit(0), last_value
     c = F.col(column)
-    cond = c <= F.lit(hi)
+    cond = c <= literal(hi)
     if last_value is not None:
-        cond = (c > F.lit(last_value)) & cond
+        cond = (c > literal(last_value)) & cond
     return df.where(cond), hi
 
 

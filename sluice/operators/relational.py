@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.scalar import str_split_field
+from sluice.functions.scalar import literal, str_split_field
 
 
 def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,7 +64,7 @@ def filter_month(df: DataFrame, column: str, month: str) -> DataFrame:
     but stated as a range, so Parquet statistics and JDBC sources can skip data."""
     start, end = month_range(month)
     c = F.col(column)
-    return df.where((c >= F.lit(start)) & (c < F.lit(end)))
+    return df.where((c >= literal(start)) & (c < literal(end)))
 
 
 def filter_like(df: DataFrame, column: str, pattern: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.scalar import literal
 from sluice.functions.text import DEFAULT_TEXT, MYSQL_DELIMITERS, TextDialect, record_text
 from sluice.operators import sinks
 from sluice.session import new_run_dir
@@ -127,7 +128,7 @@ def land_orders_overwrite_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """A destination holding the 2022 orders replaced by a fresh landing of all orders."""
     orders = _orders(spark, tables_dir)
     dest = new_run_dir(spark, "orders")
-    y2022 = (F.col("order_date") >= F.lit(dt.datetime(2022, 1, 1))) & (F.col("order_date") < F.lit(dt.datetime(2023, 1, 1)))
+    y2022 = (F.col("order_date") >= literal(dt.datetime(2022, 1, 1))) & (F.col("order_date") < literal(dt.datetime(2023, 1, 1)))
     sinks.land(orders.where(y2022), dest)
     sinks.land(orders, dest, delete_target=True)
     return spark.read.parquet(dest)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.products import accepted_products
+from sluice.functions.text import month_text
 from sluice.operators import ranking, relational
 from sluice.sources.tables import read_table
 
@@ -110,7 +111,7 @@ def department_monthly_revenue(
     Lines are joined to their orders and reduced to (product, month) before meeting
     the product dimension, so a hot product costs one row per task and month.
     """
-    month = F.date_format("order_date", "yyyy-MM")
+    month = month_text(F.col("order_date"))
     per_product_month = (
         lines.where(F.col("order_item_order_id").isNotNull())
         .join(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.scalar import drop_delimiters, parse_date, replace_delimiters
-from sluice.functions.text import timestamp_text
+from sluice.functions.text import month_text, timestamp_text
 from sluice.operators import audit
 from sluice.operators import warehouse as W
 from sluice.plans.revenue import daily_revenue
@@ -132,7 +132,7 @@ def orders_month_partitions_job(spark: SparkSession, tables_dir: str) -> DataFra
     db, _ = new_database(spark)
     table = f"{db}.orders_by_month"
     orders = read_table(spark, tables_dir, "shop_orders")
-    month = F.date_format("order_date", "yyyy-MM")
+    month = month_text(F.col("order_date"))
     # one small row per month of data
     months = sorted(r[0] for r in orders.select(month.alias("m")).distinct().collect())
     for m in months:

@@ -20,6 +20,8 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sluice.functions.scalar import literal
+
 
 @dataclass(frozen=True)
 class KeyRange:
@@ -50,12 +52,7 @@ def _sql_literal(v) -> str:
     return str(v)
 
 
-def typed_literal(v) -> Column:
-    """A literal that compares with a column of the same kind without time-zone shifts:
-    naive datetimes become TIMESTAMP_NTZ values."""
-    if isinstance(v, dt.datetime):
-        return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")
-    return F.lit(v)
+typed_literal = literal
 
 
 # ---- temporal columns -----------------------------------------------------------------
