@@ -15,9 +15,13 @@ from pyspark.sql import SparkSession
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        conf_root = spark.conf.get("spark.checkpoint.dir", None)
+        if conf_root:
+            # set at runtime: make reliable checkpoints use the same folder
+            spark.sparkContext.setCheckpointDir(conf_root)
+            root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""

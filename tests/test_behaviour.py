@@ -534,3 +534,18 @@ def test_keyed_merge_statements():
     assert X.keyed_merge_sql(my, "stage", ["order_date", "revenue"], ["order_date"], False).startswith("UPDATE rev t JOIN stage s")
     opts = JdbcConnection("jdbc:x://h/db", user="u", password="p", fetch_size=1000, read_uncommitted=True).options()
     assert opts["fetchsize"] == "1000" and "READ UNCOMMITTED" in opts["sessionInitStatement"]
+
+
+def test_sorted_lists_lead_with_the_top_three(spark, sf0001):
+    from sluice.functions.products import accepted_products
+    from sluice.operators import ranking as R
+    from sluice.plans import products
+
+    lists = {r["category_id"]: [(p["product_id"], p["product_price"]) for p in r["products"][:3]]
+             for r in products.products_sorted_within_category_job(spark, sf0001).collect()}
+    priced = accepted_products(read_table(spark, sf0001, "product_lines")).where(F.col("product_price").isNotNull())
+    top = R.top_n_per_group(priced, ["category_id"], [F.col("product_price").desc(), F.col("product_id")], 3).collect()
+    expected = {}
+    for r in sorted(top, key=lambda r: (r["category_id"], r["position"])):
+        expected.setdefault(r["category_id"], []).append((r["product_id"], r["product_price"]))
+    assert lists == expected
