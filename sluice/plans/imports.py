@@ -28,14 +28,16 @@ STORE_TABLES = [
 
 SOURCE_TABLES = STORE_TABLES + ["staff", "rep_sales", "revenue_published"]
 
-# Every order with the summed subtotal of its items; $CONDITIONS marks where a split's
-# predicate may go.
+# Every order with the summed subtotal of its items (lines are summed per order before
+# the join); $CONDITIONS marks where a split's predicate may go.
 ORDER_REVENUE_QUERY = """
 SELECT o.order_id, o.order_date, o.order_customer_id, o.order_status, o.updated_at,
-       CAST(SUM(CAST(l.order_item_subtotal AS DECIMAL(18,2))) AS DOUBLE) AS order_revenue
-FROM {orders} o JOIN {lines} l ON l.order_item_order_id = o.order_id
+       CAST(l.revenue AS DOUBLE) AS order_revenue
+FROM {orders} o
+JOIN (SELECT order_item_order_id, SUM(CAST(order_item_subtotal AS DECIMAL(18,2))) AS revenue
+      FROM {lines} WHERE order_item_order_id IS NOT NULL GROUP BY order_item_order_id) l
+  ON l.order_item_order_id = o.order_id
 WHERE $CONDITIONS
-GROUP BY o.order_id, o.order_date, o.order_customer_id, o.order_status, o.updated_at
 """
 
 
