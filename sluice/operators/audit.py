@@ -84,10 +84,20 @@ def table_stats(spark: SparkSession, table: str) -> DataFrame:
 def source_inventory(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: name, column count, column names and row count.
 
-    Row counts are computed per table by Spark (Parquet answers from its footers);
-    the result is one small row per table.
-    """
-    rows = []
-    for name, df in tables.items():
-        rows.append((name, len(df.columns), ",".join(df.columns), df.count()))
-    return spark.createDataFrame(rows, "table_name string, column_count int, column_names string, row_count bigint")
+    A single job: the per-table counts are a union of one-row aggregates, so all
+    tables are scanned in parallel (Parquet answers counts from its footers)."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"),
+            F.lit(len(df.columns)).cast("int").alias("column_count"),
+            F.lit(",".join(df.columns)).alias("column_names"),
+            "row_count",
+        )
+        for name, df in tables.items()
+    ]
+    if not parts:
+        return spark.createDataFrame([], "table_name string, column_count int, column_names string, row_count bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -18,6 +18,7 @@ Destinations are written with Spark's commit protocol: files become visible and
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -353,6 +354,7 @@ def import_all_tables(
     where: str | None = None,
     split_by: str | None = None,
     incremental: str | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Copy every table except ``exclude`` whole into ``warehouse_dir/<table>``.
 
@@ -364,12 +366,16 @@ def import_all_tables(
     if not warehouse_dir:
         raise ValueError("importing all tables needs a warehouse directory")
     skip = set(exclude or [])
-    manifest = []
-    for name, source in tables.items():
-        if name in skip:
-            continue
+    todo = [(n, s) for n, s in tables.items() if n not in skip]
+
+    def copy(item):
+        name, source = item
         rep = import_table(spark, source, f"{warehouse_dir.rstrip('/')}/{name}", fmt=fmt, validate=True)
-        manifest.append((name, rep["copy_rows"], len(source.frame(spark).columns)))
+        return (name, rep["copy_rows"], len(source.frame(spark).columns))
+
+    # tables are copied concurrently: each copy is its own Spark job sharing the cluster
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo) or 1))) as pool:
+        manifest = list(pool.map(copy, todo))
     schema = "table_name string, row_count bigint, column_count int"
     return spark.createDataFrame(manifest, schema)
 
