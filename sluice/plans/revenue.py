@@ -108,25 +108,22 @@ def department_monthly_revenue(
 ) -> DataFrame:
     """Item revenue per department and ``yyyy-MM`` month of the order date.
 
-    Lines are reduced to (order, product), joined to their orders and reduced to
-    (product, month) before meeting the product dimension, so neither a hot order nor
-    a hot product costs more than one row per task and key.
+    Lines are joined to their orders and reduced to (product, month) before meeting
+    the product dimension, so a hot product costs one row per task and month.
     """
     month = month_text(F.col("order_date"))
-    # one row per (order, product) before the join: an order with a huge number of
-    # lines reaches the join as one row per product it holds
-    per_order_product = (
-        lines.where(F.col("order_item_order_id").isNotNull())
-        .groupBy("order_item_order_id", F.col("order_item_product_id").alias("product_id"))
-        .agg(F.sum(F.col("order_item_subtotal").cast(CENTS)).alias("revenue"))
-    )
+    # Lines meet their orders first (a join on the order id; adaptive execution splits a
+    # skewed order), then reduce to (product, month) with map-side partial aggregation.
+    # Pre-aggregating per (order, product) would add a shuffle of all lines while
+    # hardly reducing them, since an order seldom repeats a product.
     per_product_month = (
-        per_order_product.join(
+        lines.where(F.col("order_item_order_id").isNotNull())
+        .join(
             orders.select(F.col("order_id").alias("order_item_order_id"), month.alias("order_month")),
             "order_item_order_id",
         )
-        .groupBy("product_id", "order_month")
-        .agg(F.sum("revenue").alias("revenue"))
+        .groupBy(F.col("order_item_product_id").alias("product_id"), "order_month")
+        .agg(F.sum(F.col("order_item_subtotal").cast(CENTS)).alias("revenue"))
     )
     products = accepted_products(product_lines).select("product_id", "category_id")
     dims = (
