@@ -41,10 +41,15 @@ def well_formed(clean: Column) -> Column:
     )
 
 
+# A plain decimal number, optionally signed and with an exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def price_value(text: Column) -> Column:
-    """Price text to a double: NULL when empty, ``null`` or not a number."""
-    t = F.trim(text)
-    return F.when((t == "") | (t == "null"), F.lit(None).cast("double")).otherwise(t.try_cast("double"))
+    """Price text to a double: white space around it is ignored; NULL when empty,
+    ``null`` or not a plain decimal number."""
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def product_columns(clean: Column) -> list[Column]:

@@ -159,7 +159,7 @@ def customer_top_spenders_per_state(
 def revenue_reconciliation(computed: DataFrame, published: DataFrame) -> DataFrame:
     """Day-by-day comparison of computed and published revenue with a status per day."""
     pub = published.select(
-        F.to_date(F.substring("order_date", 1, 10)).alias("order_date"),
+        F.try_to_date(F.substring("order_date", 1, 10), "yyyy-MM-dd").alias("order_date"),
         F.col("revenue").alias("published_revenue"),
         F.lit(True).alias("_p"),
     )
