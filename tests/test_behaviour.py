@@ -549,3 +549,36 @@ def test_sorted_lists_lead_with_the_top_three(spark, sf0001):
     for r in sorted(top, key=lambda r: (r["category_id"], r["position"])):
         expected.setdefault(r["category_id"], []).append((r["product_id"], r["product_price"]))
     assert lists == expected
+
+
+def test_nightly_refresh_rerun_gives_the_same_state(spark, sf0001):
+    from sluice.plans import exports
+    from sluice.plans.warehouse import new_database
+
+    target = exports.report_table(spark, sf0001)
+    db, run = new_database(spark)
+    exports.nightly_store_refresh(spark, sf0001, target, run, db)
+    first = sorted(map(tuple, spark.table(target.table).collect()))
+    exports.nightly_store_refresh(spark, sf0001, target, run, db)
+    assert sorted(map(tuple, spark.table(target.table).collect())) == first
+    assert spark.table(f"{db}.order_lines").count() == read_table(spark, sf0001, "order_lines").count()
+
+
+def test_nightly_refresh_stops_at_a_failed_step(spark, sf0001, tmp_path):
+    from sluice.plans import exports
+    from sluice.plans.warehouse import new_database
+
+    target = exports.report_table(spark, sf0001)
+    before = sorted(map(tuple, spark.table(target.table).collect()))
+    db, run = new_database(spark)
+    with pytest.raises(Exception):
+        exports.nightly_store_refresh(spark, str(tmp_path / "missing"), target, run, db)
+    assert sorted(map(tuple, spark.table(target.table).collect())) == before
+    assert not spark.catalog.tableExists(f"{db}.daily_revenue")
+
+
+def test_module_runner_lists_every_job():
+    from sluice.__main__ import jobs
+
+    names = jobs()
+    assert {"nightly_store_refresh", "daily_revenue", "merge_order_changes"} <= set(names)
