@@ -582,3 +582,58 @@ def test_module_runner_lists_every_job():
 
     names = jobs()
     assert {"nightly_store_refresh", "daily_revenue", "merge_order_changes"} <= set(names)
+
+
+def _files(path):
+    return {p: (os.path.getsize(p), os.path.getmtime(p)) for p in glob.glob(path.replace("file:", "") + "/part-*")}
+
+
+def test_slices_are_separate_loads(spark, sf0001):
+    orders = read_table(spark, sf0001, "shop_orders")
+    dest = new_run_dir(spark, "slices")
+    months = [relational.month_range(m) for m in ("2022-01", "2022-02", "2022-03")]
+    preds = [(F.col("order_date") >= a) & (F.col("order_date") < b) for a, b in months]
+    inc.incremental_slices(orders, preds, dest)
+    # every load writes its own files, named by its own write job
+    jobs = {os.path.basename(p).split("-", 2)[2][:36] for p in _files(dest)}
+    assert len(jobs) == 3
+    expected = orders.where(preds[0] | preds[1] | preds[2])
+    got = spark.read.parquet(dest)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_recompress_leaves_source_and_lines(spark, sf0001):
+    run = new_run_dir(spark, "rc")
+    sinks.write_compressed(lines_df(spark, sf0001), f"{run}/gz")
+    before = _files(f"{run}/gz")
+    sinks.recompress(spark, f"{run}/gz", f"{run}/plain", None)
+    sinks.recompress(spark, f"{run}/plain", f"{run}/gz2", "gzip")
+    assert _files(f"{run}/gz") == before
+    a = sinks.read_lines(spark, f"{run}/gz")
+    b = sinks.read_lines(spark, f"{run}/gz2")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert all(not p.endswith(".gz") for p in _files(f"{run}/plain"))
+
+
+def test_binary_containers_have_their_headers(spark, sf0001):
+    run = new_run_dir(spark, "bin")
+    df = lines_df(spark, sf0001)
+    sinks.write_sequencefile(df, f"{run}/seq", "order_item_id")
+    sinks.write_avro(df, f"{run}/avro")
+    for p in _files(f"{run}/seq"):
+        with open(p, "rb") as fh:
+            assert fh.read(3) == b"SEQ"
+    for p in _files(f"{run}/avro"):
+        with open(p, "rb") as fh:
+            assert fh.read(4) == b"Obj\x01"
+
+
+def test_table_stats_are_true_counts(spark, sf0001):
+    from sluice.operators.audit import table_stats
+
+    db = W.create_database(spark, "s_" + os.urandom(4).hex())
+    df = lines_df(spark, sf0001)
+    W.table_create_only(spark, df, f"{db}.lines", W.PARQUET)
+    W.table_load(spark, df, f"{db}.lines")
+    r = table_stats(spark, f"{db}.lines").first()
+    assert r["row_count"] == 2 * df.count() and r["file_count"] >= 2 and r["total_bytes"] > 0
