@@ -107,3 +107,23 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def recommended_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024 ** 2) -> dict:
+    """Session settings sized for a job that reads ``input_bytes`` on ``total_cores``.
+
+    Shuffle partitions aim at ``target_partition_bytes`` each (at least two waves of
+    tasks, so stragglers overlap), scan splits stay at 256 MiB, and adaptive execution
+    coalesces small partitions and splits skewed ones.  Apply with
+    ``for k, v in recommended_conf(...).items(): spark.conf.set(k, v)``.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 ** 2),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 ** 2),
+    }

@@ -637,3 +637,12 @@ def test_table_stats_are_true_counts(spark, sf0001):
     W.table_load(spark, df, f"{db}.lines")
     r = table_stats(spark, f"{db}.lines").first()
     assert r["row_count"] == 2 * df.count() and r["file_count"] >= 2 and r["total_bytes"] > 0
+
+
+def test_recommended_conf_scales_with_input():
+    from sluice.session import recommended_conf
+
+    small = recommended_conf(10 * 1024 ** 2, 8)
+    big = recommended_conf(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
