@@ -114,7 +114,6 @@ def group_collect(df: DataFrame, keys: Sequence[str], value: Column, name: str =
 
 def count_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number of distinct non-NULL keys, plus the rows whose key is NULL."""
-    k = F.struct(*[F.col(c) for c in keys])
     any_null = F.lit(False)
     for c in keys:
         any_null = any_null | F.col(c).isNull()
