@@ -83,9 +83,10 @@ class JdbcTableSource:
         return jdbc_bounds(spark, self.conn, self.table, column)
 
     def split_frame(self, spark: SparkSession, ranges: list[S.KeyRange], column: str, index: Column) -> DataFrame:
-        # one partition per predicate, in order, so the partition id is the split index
+        # one reader per predicate; the split index is a function of the split value,
+        # so it does not depend on how Spark numbers the partitions
         df = read_jdbc_predicates(spark, self.conn, self.table, [r.sql(column) for r in ranges])
-        return df.withColumn(SPLIT, F.spark_partition_id())
+        return df.withColumn(SPLIT, index)
 
     def count(self, spark: SparkSession) -> int:
         q = f"(SELECT COUNT(*) AS n FROM {self.table} c0) c1"

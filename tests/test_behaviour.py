@@ -646,3 +646,72 @@ def test_recommended_conf_scales_with_input():
     big = recommended_conf(100 * 1024 ** 4, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_jdbc_split_predicates_match_the_frame_split(spark, sf0001, monkeypatch):
+    """The JDBC path is checked without a database: a stand-in reader evaluates each
+    generated WHERE predicate as its own partition over the same rows."""
+    from sluice.sources.jdbc import JdbcConnection
+
+    orders = read_table(spark, sf0001, "shop_orders")
+    orders.createOrReplaceTempView("jdbc_orders")
+
+    def fake_predicates(spark_, conn, table, predicates):
+        parts = [spark_.table("jdbc_orders").where(p).coalesce(1) for p in predicates]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.union(p)
+        return out
+
+    def fake_bounds(spark_, conn, table, column):
+        r = orders.agg(F.min(column), F.max(column)).first()
+        return r[0], r[1]
+
+    monkeypatch.setattr(I, "read_jdbc_predicates", fake_predicates)
+    monkeypatch.setattr(I, "jdbc_bounds", fake_bounds)
+    monkeypatch.setattr(I, "read_jdbc", lambda spark_, conn, table: spark_.table("jdbc_orders"))
+    src = I.JdbcTableSource(JdbcConnection("jdbc:none://h/db"), "orders")
+    for column, n in (("order_id", 4), ("order_date", 3), ("order_status", 4)):
+        a, b = new_run_dir(spark, "jdbc"), new_run_dir(spark, "frame")
+        if column == "order_status":
+            I.import_split_text(spark, src, column, n, a, allow_text_splitter=True)
+            I.import_split_text(spark, I.FrameSource(orders), column, n, b, allow_text_splitter=True)
+        else:
+            I.import_by_key_range(spark, src, column, n, a)
+            I.import_by_key_range(spark, I.FrameSource(orders), column, n, b)
+        ja = I.read_split_dataset(spark, a, "parquet", orders.schema)
+        fb = I.read_split_dataset(spark, b, "parquet", orders.schema)
+        assert ja.count() == orders.count()
+        assert ja.exceptAll(fb).count() == 0 and fb.exceptAll(ja).count() == 0, column
+
+
+def test_jdbc_exports_stage_then_apply_in_one_transaction(spark, monkeypatch):
+    """JDBC exports without a database: writes and statements are recorded by stand-ins."""
+    from sluice.sources.jdbc import JdbcConnection
+
+    writes, transactions = [], []
+    stage_rows = {"n": 0}
+
+    def fake_append(df, target, table=None, n=4, batch_size=None):
+        writes.append((table or target.table, df.count()))
+        stage_rows["n"] = df.count()
+
+    monkeypatch.setattr(X, "_jdbc_append", fake_append)
+    monkeypatch.setattr(X, "jdbc_execute", lambda spark_, conn, stmts: transactions.append(list(stmts)))
+    target = X.JdbcTarget(JdbcConnection("jdbc:none://h/db"), "revenue")
+    df = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "order_date string, revenue float")
+    X.export_upsert(spark, df, target, ["order_date"])
+    assert writes[0][0].startswith("revenue_stage_") and writes[0][1] == 2
+    merge, drop = transactions[0]
+    assert merge.startswith("MERGE INTO revenue t USING revenue_stage_") and drop.startswith("DROP TABLE revenue_stage_")
+    with pytest.raises(X.ExportError):
+        X.export_update(spark, df.union(df), target, ["order_date"])
+    assert len(transactions) == 1  # refused before anything was written
+
+    stage = X.JdbcTarget(JdbcConnection("jdbc:none://h/db"), "revenue_stage")
+    monkeypatch.setattr(X.JdbcTarget, "read", lambda self, spark_: spark_.range(stage_rows["n"]) if self.table == "revenue_stage"
+                        else spark_.range(0))
+    stage_rows["n"] = 0
+    X.export_staged(spark, df, target, stage)
+    assert transactions[-1] == ["INSERT INTO revenue (order_date, revenue) SELECT order_date, revenue FROM revenue_stage",
+                                "DELETE FROM revenue_stage"]
