@@ -525,6 +525,7 @@ def test_merge_stream_restart_continues(spark, sf0001):
 def test_keyed_merge_statements():
     from sluice.sources.jdbc import JdbcConnection
 
+    # made-up connection details: nothing connects to them
     std = X.JdbcTarget(JdbcConnection("jdbc:x://h/db"), "rev")
     sql = X.keyed_merge_sql(std, "stage", ["order_date", "revenue"], ["order_date"], True)
     assert sql.startswith("MERGE INTO rev t USING stage s ON (t.order_date = s.order_date)")
@@ -670,7 +671,7 @@ def test_jdbc_split_predicates_match_the_frame_split(spark, sf0001, monkeypatch)
     monkeypatch.setattr(I, "read_jdbc_predicates", fake_predicates)
     monkeypatch.setattr(I, "jdbc_bounds", fake_bounds)
     monkeypatch.setattr(I, "read_jdbc", lambda spark_, conn, table: spark_.table("jdbc_orders"))
-    src = I.JdbcTableSource(JdbcConnection("jdbc:none://h/db"), "orders")
+    src = I.JdbcTableSource(JdbcConnection("jdbc:none://h/db"), "orders")  # made up; never connected
     for column, n in (("order_id", 4), ("order_date", 3), ("order_status", 4)):
         a, b = new_run_dir(spark, "jdbc"), new_run_dir(spark, "frame")
         if column == "order_status":
@@ -698,7 +699,7 @@ def test_jdbc_exports_stage_then_apply_in_one_transaction(spark, monkeypatch):
 
     monkeypatch.setattr(X, "_jdbc_append", fake_append)
     monkeypatch.setattr(X, "jdbc_execute", lambda spark_, conn, stmts: transactions.append(list(stmts)))
-    target = X.JdbcTarget(JdbcConnection("jdbc:none://h/db"), "revenue")
+    target = X.JdbcTarget(JdbcConnection("jdbc:none://h/db"), "revenue")  # made up; never connected
     df = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "order_date string, revenue float")
     X.export_upsert(spark, df, target, ["order_date"])
     assert writes[0][0].startswith("revenue_stage_") and writes[0][1] == 2
