@@ -56,9 +56,7 @@ class FrameSource:
         # the bounds filter reaches the scan; the index is NULL for anything outside
         c = F.col(column)
         within = (c >= S.typed_literal(ranges[0].lower)) & (c <= S.typed_literal(ranges[-1].upper))
-        df = self.df.where(within).withColumn(SPLIT, index).where(F.col(SPLIT).isNotNull())
-        # every split goes to exactly one task, so it is written as one file
-        return df.repartition(F.col(SPLIT))
+        return self.df.where(within).withColumn(SPLIT, index).where(F.col(SPLIT).isNotNull())
 
     def count(self, spark: SparkSession) -> int:
         return self.df.count()
@@ -202,6 +200,7 @@ def import_by_key_range(
     fmt: str = "parquet",
     bounds: tuple[int, int] | None = None,
     split_limit: int | None = None,
+    one_file_per_split: bool = True,
 ) -> dict:
     """Import with ``n`` readers over disjoint ranges of an integer or temporal column.
 
@@ -210,6 +209,11 @@ def import_by_key_range(
     split in whole seconds (timestamps) or days (dates).  With ``split_limit`` the
     number of splits grows until no split covers more than that many values (or
     seconds, or days).
+
+    A JDBC source reads each split with its own reader, so each split is one file.
+    A DataFrame source is read in parallel and, with ``one_file_per_split``, each
+    split is routed to one writer task; without it every task writes its share of
+    each split into the split's folder, keeping the write fully parallel.
     Rows whose split value is NULL are not imported; the count is reported.
     """
     df = source.frame(spark)
@@ -237,7 +241,11 @@ def import_by_key_range(
         index = F.when((c >= S.typed_literal(lo)) & (c <= S.typed_literal(hi)),
                        S.integer_split_index(S.temporal_offset(c, lo), span_lo, span_hi, n))
     obs = Observation("split-import")
-    split_df = source.split_frame(spark, ranges, column, index).observe(obs, F.count(F.lit(1)).alias("rows"))
+    split_df = source.split_frame(spark, ranges, column, index)
+    if one_file_per_split and isinstance(source, FrameSource):
+        # every split goes to exactly one task, so it is written as one file
+        split_df = split_df.repartition(F.col(SPLIT))
+    split_df = split_df.observe(obs, F.count(F.lit(1)).alias("rows"))
     _write(split_df, dest, fmt, partition_by=SPLIT)
     return {"lower": lo, "upper": hi, "splits": n, "rows": int(obs.get["rows"]),
             "ranges": [(r.lower, r.upper, r.closed) for r in ranges]}
@@ -289,7 +297,10 @@ def import_split_text(
     ranges = S.text_ranges(lo, hi, n)
     points = [r.lower for r in ranges[1:]]
     index = S.text_split_index(F.col(column), points)
-    _write(source.split_frame(spark, ranges, column, index), dest, fmt, partition_by=SPLIT)
+    split_df = source.split_frame(spark, ranges, column, index)
+    if isinstance(source, FrameSource):
+        split_df = split_df.repartition(F.col(SPLIT))
+    _write(split_df, dest, fmt, partition_by=SPLIT)
     return {"lower": lo, "upper": hi, "cut_points": points}
 
 

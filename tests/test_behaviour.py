@@ -716,3 +716,13 @@ def test_jdbc_exports_stage_then_apply_in_one_transaction(spark, monkeypatch):
     X.export_staged(spark, df, target, stage)
     assert transactions[-1] == ["INSERT INTO revenue (order_date, revenue) SELECT order_date, revenue FROM revenue_stage",
                                 "DELETE FROM revenue_stage"]
+
+
+def test_parallel_split_write_keeps_ranges_apart(spark, sf0001):
+    src = I.FrameSource(lines_df(spark, sf0001).repartition(3), "order_lines")
+    dest = new_run_dir(spark, "t")
+    I.import_by_key_range(spark, src, "order_item_id", 4, dest, one_file_per_split=False)
+    df = I.read_split_dataset(spark, dest, "parquet", src.df.schema)
+    assert df.count() == src.df.count()
+    spans = df.groupBy("split_index").agg(F.min("order_item_id").alias("a"), F.max("order_item_id").alias("b")).orderBy("a").collect()
+    assert len(spans) == 4 and all(x["b"] < y["a"] for x, y in zip(spans, spans[1:]))
