@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,25 +157,95 @@ def publish_version(spark: SparkSession, table: str, df: DataFrame, root: str, f
     return version_dir
 
 
-def table_update(spark: SparkSession, table: str, assignments: dict[str, Column], where: Column, root: str) -> str:
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _spec_value(v) -> str:
+    if v is None:
+        raise ValueError("NULL partition values cannot be switched one by one")
+    if isinstance(v, str):
+        return "'" + v.replace("'", "''") + "'"
+    return str(v)
+
+
+def _partition_spec(names: list[str], values) -> str:
+    return ", ".join(f"`{n}` = {_spec_value(v)}" for n, v in zip(names, values))
+
+
+def rewrite_partitions(spark: SparkSession, table: str, where: Column, change, root: str) -> int:
+    """Rewrite only the partitions of ``table`` that hold rows matching ``where``.
+
+    ``change`` turns those partitions' rows into their new rows.  The new partitions
+    are written to a fresh folder, then each touched partition is switched to it (or
+    dropped when it ends up empty).  Returns the number of touched partitions.
+    """
+    names = partition_columns(spark, table)
+    current = spark.table(table)
+    touched = [tuple(r) for r in current.where(F.coalesce(where, F.lit(False))).select(*names).distinct().collect()]
+    if not touched:
+        return 0
+    cond = F.lit(False)
+    for values in touched:
+        one = F.lit(True)
+        for n, v in zip(names, values):
+            one = one & (F.col(f"`{n}`") == F.lit(v))
+        cond = cond | one
+    new_rows = change(current.where(cond))
+    version_dir = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    new_rows.write.partitionBy(*names).parquet(version_dir)
+    # partitions that received files, with their folders as Spark named them (a
+    # partition emptied by a delete gets none); one small row per partition
+    back = spark.read.schema(current.schema).parquet(version_dir)
+    folders = {
+        tuple(r[n] for n in names): unquote(r["f"]).rsplit("/", 1)[0]  # file_path is a URI
+        for r in back.groupBy(*names).agg(F.min("_metadata.file_path").alias("f")).collect()
+    }
+    for values in touched:
+        spec = _partition_spec(names, values)
+        if values in folders:
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{folders[values]}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+    spark.catalog.refreshTable(table)
+    return len(touched)
+
+
+def table_update(spark: SparkSession, table: str, assignments: dict[str, Column], where: Column, root: str) -> str | int:
     """``UPDATE table SET ... WHERE ...`` as a new version.  A row is changed only when
     ``where`` is true (NULL counts as false); a match flag, not ``coalesce``, decides,
-    so a column can be set to NULL."""
+    so a column can be set to NULL.
+
+    A partitioned table rewrites only the partitions holding matching rows (assigning
+    a partition column is refused); other tables are rewritten as a whole new version.
+    """
     current = spark.table(table)
     hit = F.coalesce(where, F.lit(False))
-    cols = [
-        (F.when(hit, assignments[c]).otherwise(F.col(f"`{c}`")) if c in assignments else F.col(f"`{c}`"))
-        .cast(current.schema[c].dataType).alias(c)
-        for c in current.columns
-    ]
-    return publish_version(spark, table, current.select(*cols), root)
+
+    def change(rows: DataFrame) -> DataFrame:
+        cols = [
+            (F.when(hit, assignments[c]).otherwise(F.col(f"`{c}`")) if c in assignments else F.col(f"`{c}`"))
+            .cast(rows.schema[c].dataType).alias(c)
+            for c in rows.columns
+        ]
+        return rows.select(*cols)
+
+    names = partition_columns(spark, table)
+    if names:
+        if set(names) & set(assignments):
+            raise ValueError("an update cannot assign a partition column")
+        return rewrite_partitions(spark, table, where, change, root)
+    return publish_version(spark, table, change(current), root)
 
 
-def table_delete(spark: SparkSession, table: str, where: Column, root: str) -> str:
+def table_delete(spark: SparkSession, table: str, where: Column, root: str) -> str | int:
     """``DELETE FROM table WHERE ...`` as a new version; rows where the condition is
-    NULL are kept."""
+    NULL are kept.  A partitioned table rewrites only the partitions that lose rows."""
+    keep = ~F.coalesce(where, F.lit(False))
+    if partition_columns(spark, table):
+        return rewrite_partitions(spark, table, where, lambda rows: rows.where(keep), root)
     current = spark.table(table)
-    return publish_version(spark, table, current.where(~F.coalesce(where, F.lit(False))), root)
+    return publish_version(spark, table, current.where(keep), root)
 
 
 # ---- key-blocked tables: merges that rewrite only what they touch ----------------------

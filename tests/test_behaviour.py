@@ -726,3 +726,37 @@ def test_parallel_split_write_keeps_ranges_apart(spark, sf0001):
     assert df.count() == src.df.count()
     spans = df.groupBy("split_index").agg(F.min("order_item_id").alias("a"), F.max("order_item_id").alias("b")).orderBy("a").collect()
     assert len(spans) == 4 and all(x["b"] < y["a"] for x, y in zip(spans, spans[1:]))
+
+
+def test_partitioned_update_and_delete_touch_only_matching_partitions(spark, sf0001):
+    orders = read_table(spark, sf0001, "shop_orders").withColumn("m", F.date_format("order_date", "yyyy-MM"))
+    orders = orders.where(F.col("m").isin("2022-01", "2022-02", "2022-03"))
+    db = W.create_database(spark, "p_" + os.urandom(4).hex())
+    table = f"{db}.o"
+    for m in ("2022-01", "2022-02", "2022-03"):
+        W.table_partition_load(spark, orders.where(F.col("m") == m).drop("m"), table, "order_month", m)
+    root = new_run_dir(spark, "pv")
+    feb = set(spark.table(table).where("order_month = '2022-02'").inputFiles())
+    target = orders.where(F.col("m") == "2022-01").first()["order_id"]
+    assert W.table_update(spark, table, {"order_status": F.lit("X")}, F.col("order_id") == target, root) == 1
+    assert set(spark.table(table).where("order_month = '2022-02'").inputFiles()) == feb
+    got = spark.table(table)
+    assert got.where("order_status = 'X'").select("order_id").collect()[0][0] == target
+    assert got.count() == orders.count()
+    assert W.table_delete(spark, table, F.col("order_month") == "2022-03", root) == 1
+    assert spark.table(table).where("order_month = '2022-03'").count() == 0
+    assert spark.table(table).count() == orders.where(F.col("m") != "2022-03").count()
+    with pytest.raises(ValueError):
+        W.table_update(spark, table, {"order_month": F.lit("x")}, F.lit(True), root)
+
+
+def test_partition_rewrite_with_escaped_values(spark):
+    db = W.create_database(spark, "e_" + os.urandom(4).hex())
+    table = f"{db}.t"
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, v string")
+    for part in ("x:y z", "p/q"):
+        W.table_partition_load(spark, df, table, "k", part)
+    root = new_run_dir(spark, "esc")
+    assert W.table_update(spark, table, {"v": F.lit("z")}, (F.col("k") == "x:y z") & (F.col("id") == 2), root) == 1
+    rows = sorted(tuple(r) for r in spark.table(table).collect())
+    assert len(rows) == 6 and (2, "z", "x:y z") in rows and (2, "b", "p/q") in rows
