@@ -760,3 +760,18 @@ def test_partition_rewrite_with_escaped_values(spark):
     assert W.table_update(spark, table, {"v": F.lit("z")}, (F.col("k") == "x:y z") & (F.col("id") == 2), root) == 1
     rows = sorted(tuple(r) for r in spark.table(table).collect())
     assert len(rows) == 6 and (2, "z", "x:y z") in rows and (2, "b", "p/q") in rows
+
+
+_text = st.text(alphabet=st.characters(blacklist_characters=",\n\r", blacklist_categories=("Cs",)), max_size=12)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(-10**12, 10**12), st.one_of(st.none(), _text.filter(lambda t: t != "null")),
+                          st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False))),
+                min_size=1, max_size=25))
+def test_default_text_round_trips(spark, rows):
+    df = spark.createDataFrame(rows, "id long, s string, d double")
+    dest = new_run_dir(spark, "rt")
+    sinks.write_delimited(df, dest)
+    back = files.delimited_scan(spark, dest, df.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
