@@ -775,3 +775,42 @@ def test_default_text_round_trips(spark, rows):
     sinks.write_delimited(df, dest)
     back = files.delimited_scan(spark, dest, df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(1, 6), st.sampled_from("ABC"), st.integers(0, 4)), max_size=8,
+             unique_by=lambda r: r[0]),
+    st.lists(st.tuples(st.integers(1, 20), st.integers(1, 8), st.sampled_from("XYZ"), st.integers(0, 4)), max_size=14),
+)
+def test_merge_matches_brute_force(spark, base_rows, change_rows):
+    # identical change_seq means an identical (redelivered) row
+    by_seq = {}
+    for seq, oid, status, ts in change_rows:
+        by_seq.setdefault(seq, (seq, oid, status, ts))
+    changes = list(by_seq.values()) + list(by_seq.values())[:2]
+    base = spark.createDataFrame(base_rows, "order_id int, order_status string, updated_at int")
+    delta = spark.createDataFrame(changes, "change_seq int, order_id int, order_status string, updated_at int")
+    got = sorted(tuple(r) for r in inc.merge_by_key(base, delta, ["order_id"], ["updated_at", "change_seq"]).collect())
+    best = {}
+    for oid, status, ts in base_rows:
+        best[oid] = ((ts, 0, -1), (oid, status, ts))
+    for seq, oid, status, ts in changes:
+        cand = ((ts, 1, seq), (oid, status, ts))
+        if oid not in best or cand[0] > best[oid][0]:
+            best[oid] = cand
+    assert got == sorted(v[1] for v in best.values())
+
+
+def test_balanced_bounds_within_the_error_bound(spark, sf001):
+    df = read_table(spark, sf001, "order_lines")
+    col = "order_item_product_id"
+    n_rows = df.count()
+    m = df.groupBy(col).count().agg(F.max("count")).first()[0]
+    splits = relational.balanced_split_bounds(df, col, 8).orderBy("split_index").collect()
+    values = sorted(r[0] for r in df.select(col).collect())
+    import bisect
+
+    for i in range(1, 8):
+        below = bisect.bisect_left(values, splits[i]["lower"])
+        assert abs(below - i * n_rows / 8) <= 0.01 * n_rows + m
