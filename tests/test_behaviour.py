@@ -814,3 +814,45 @@ def test_balanced_bounds_within_the_error_bound(spark, sf001):
     for i in range(1, 8):
         below = bisect.bisect_left(values, splits[i]["lower"])
         assert abs(below - i * n_rows / 8) <= 0.01 * n_rows + m
+
+
+def _skewed_store(spark):
+    """Made-up orders and lines where order 1 holds a third of all lines and some lines
+    have no order id."""
+    orders = [(i, dt.datetime(2023, 1, 1 + i % 28, 5 if i % 3 else 0), i % 5) for i in range(1, 301)]
+    lines = []
+    for j in range(1, 3001):
+        oid = 1 if j % 3 == 0 else (None if j % 97 == 0 else 1 + j % 300)
+        lines.append((j, oid, 7 if j % 2 else j % 40, 1 + j % 5, None if j % 211 == 0 else round(0.01 * (j % 5000) + 1, 2)))
+    o = spark.createDataFrame(orders, "order_id long, order_date timestamp_ntz, order_customer_id long")
+    l = spark.createDataFrame(lines, "order_item_id long, order_item_order_id long, order_item_product_id long, "
+                                     "order_item_quantity int, order_item_subtotal double")
+    return orders, lines, o, l
+
+
+def test_daily_revenue_with_a_hot_order(spark):
+    from decimal import Decimal
+
+    from sluice.plans import revenue
+
+    orders, lines, o, l = _skewed_store(spark)
+    day = {oid: d.date() for oid, d, _ in orders}
+    exp = {}
+    for _, oid, _, _, sub in lines:
+        if oid in day and sub is not None:
+            exp[day[oid]] = exp.get(day[oid], Decimal(0)) + Decimal(str(sub))
+    got = {r[0]: r[1] for r in revenue.daily_revenue(o, l).collect()}
+    assert got == {k: float(v) for k, v in exp.items()}
+
+
+def test_positions_and_sample_with_hot_keys(spark):
+    _, lines, _, l = _skewed_store(spark)
+    out = relational.order_by_position(l.repartition(4), [F.col("order_item_order_id").asc_nulls_first(),
+                                                         F.col("order_item_id")])
+    rows = out.orderBy("position").collect()
+    assert [r["position"] for r in rows] == list(range(1, len(lines) + 1))
+    exp = sorted(lines, key=lambda t: (t[1] is not None, t[1] or 0, t[0]))
+    assert [r["order_item_id"] for r in rows] == [t[0] for t in exp]
+    dup = l.union(l.where(F.col("order_item_order_id") == 1))  # hot rows twice
+    s = relational.take_sample(dup, 500, 3)
+    assert s.count() == 500 and s.exceptAll(dup).count() == 0
