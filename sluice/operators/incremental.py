@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from sluice.functions.scalar import literal
 from sluice.functions.text import is_string_type
-from sluice.session import path_exists, read_small_text, write_small_text
+from sluice.session import list_files, path_exists, read_small_text, write_small_text
 
 log = logging.getLogger(__name__)
 
@@ -115,22 +115,39 @@ def incremental_lastmodified(
 
 
 class MarkState:
-    """The mark of a recurring load, kept as a small JSON file beside its batches.
+    """The mark of a recurring load, kept as numbered JSON files in a state folder.
 
-    The state file is replaced atomically (write, then rename), and only after the
+    Every save adds ``mark-<n>.json`` (written under a temporary name, then renamed)
+    and the highest number is the current mark, so a crash at any moment leaves
+    either the old mark or the new one - never none.  A mark is saved only after the
     batch it describes is committed.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.path = path
+        self.folder = folder.rstrip("/")
+
+    def _latest(self) -> tuple[int, str | None]:
+        if not path_exists(self.spark, self.folder):
+            return 0, None
+        best = (0, None)
+        for path, _ in list_files(self.spark, self.folder):
+            name = path.rsplit("/", 1)[-1]
+            if name.startswith("mark-") and name.endswith(".json"):
+                n = int(name[len("mark-"):-len(".json")])
+                if n > best[0]:
+                    best = (n, path)
+        return best
 
     def get(self):
-        text = read_small_text(self.spark, self.path)
-        return None if text is None else json.loads(text)["mark"]
+        _, path = self._latest()
+        if path is None:
+            return None
+        return json.loads(read_small_text(self.spark, path))["mark"]
 
     def set(self, mark) -> None:
-        write_small_text(self.spark, self.path, json.dumps({"mark": mark}))
+        n, _ = self._latest()
+        write_small_text(self.spark, f"{self.folder}/mark-{n + 1:012d}.json", json.dumps({"mark": mark}))
 
 
 def incremental_resume(
@@ -141,17 +158,18 @@ def incremental_resume(
     fmt: str = "parquet",
     fail_before_mark: bool = False,
 ) -> dict:
-    """One run of a recurring load that remembers its mark in ``dest/_state.json``.
+    """One run of a recurring load that remembers its own mark.
 
     The run takes ``mark < column <= hi`` (``hi`` fixed first), overwrites the batch
-    folder named by its starting mark, then advances the mark.  A run stopped before
+    folder named by its starting mark, then advances the mark (kept in
+    ``dest/_state``).  A run stopped before
     the mark moved is redone by the next run and replaces its own batch, so no row
     is lost or doubled.  An empty run writes nothing and leaves the mark.
     ``fail_before_mark`` stops the run between the write and the mark update, as a
     crash would.
     """
     _check_column(source, column)
-    state = MarkState(spark, f"{dest.rstrip('/')}/_state.json")
+    state = MarkState(spark, f"{dest.rstrip('/')}/_state")
     mark = state.get()
     batch, hi = incremental_append(source, column, mark)
     if hi == mark or hi is None:

@@ -85,15 +85,18 @@ def rename_path(spark: SparkSession, src: str, dest: str) -> bool:
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or state file atomically (write then rename)."""
+    """Create a small state file under a new name: written to a hidden temporary file,
+    then renamed, so readers see the whole file or none.  An existing file is an error."""
     fs, jpath = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp-" + uuid.uuid4().hex[:8])
+    if fs.exists(jpath):
+        raise FileExistsError(path)
+    parent, name = path.rsplit("/", 1)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/.{name}.tmp-{uuid.uuid4().hex[:8]}")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    if not fs.rename(tmp, jpath):
+        raise OSError(f"could not publish {path}")
 
 
 def read_small_text(spark: SparkSession, path: str) -> str | None:

@@ -856,3 +856,16 @@ def test_positions_and_sample_with_hot_keys(spark):
     dup = l.union(l.where(F.col("order_item_order_id") == 1))  # hot rows twice
     s = relational.take_sample(dup, 500, 3)
     assert s.count() == 500 and s.exceptAll(dup).count() == 0
+
+
+def test_marks_are_append_only(spark):
+    folder = new_run_dir(spark, "marks")
+    state = inc.MarkState(spark, folder)
+    assert state.get() is None
+    for m in (5, 9, 12):
+        state.set(m)
+    # a save that crashed before its rename leaves only a hidden temporary file
+    with open(folder.replace("file:", "") + "/.mark-000000000004.json.tmp-dead", "w") as fh:
+        fh.write('{"mark": 99}')
+    assert inc.MarkState(spark, folder).get() == 12
+    assert len(glob.glob(folder.replace("file:", "") + "/mark-*.json")) == 3
