@@ -140,20 +140,30 @@ def table_insert(spark: SparkSession, table: str, ddl_columns: str, df: DataFram
 # ---- versions ---------------------------------------------------------------------------
 
 
-def publish_version(spark: SparkSession, table: str, df: DataFrame, root: str, fmt: TableFormat = PARQUET) -> str:
-    """Write ``df`` as a new version folder under ``root`` and switch ``table`` to it.
-
-    The table is created at the first version.  The switch is one catalog operation,
-    after every file of the new version has been committed.
-    """
+def write_version(df: DataFrame, root: str, fmt: TableFormat = PARQUET) -> str:
+    """Write ``df`` as a new, not yet visible version folder under ``root``."""
     version_dir = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     _writer(df, fmt, "errorifexists").save(version_dir)
+    return version_dir
+
+
+def switch_version(spark: SparkSession, table: str, version_dir: str, schema, fmt: TableFormat = PARQUET) -> None:
+    """Point ``table`` at a written version folder (creating the table at its first version)."""
     if table_exists(spark, table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version_dir}'")
         spark.catalog.refreshTable(table)
     else:
-        opts = {**fmt.opts(), "path": version_dir}
-        spark.catalog.createTable(table, source=fmt.provider, schema=df.schema, **opts)
+        spark.catalog.createTable(table, source=fmt.provider, schema=schema, **{**fmt.opts(), "path": version_dir})
+
+
+def publish_version(spark: SparkSession, table: str, df: DataFrame, root: str, fmt: TableFormat = PARQUET) -> str:
+    """Write ``df`` as a new version folder under ``root`` and switch ``table`` to it.
+
+    The table is created at the first version.  The switch is one catalog operation,
+    after every file of the new version has been committed.
+    """
+    version_dir = write_version(df, root, fmt)
+    switch_version(spark, table, version_dir, df.schema, fmt)
     return version_dir
 
 
