@@ -25,7 +25,9 @@ log = logging.getLogger(__name__)
 
 def incremental_slices(df: DataFrame, predicates: Sequence[Column], dest: str, fmt: str = "parquet") -> None:
     """A baseline load of the first slice, then one appended load per further slice.
-    Each load adds its own files; earlier files are never rewritten."""
+    Each load adds its own files; earlier files are never rewritten.  Like every
+    append load, repeating a slice adds its rows again; :func:`incremental_resume`
+    is the load to use when runs must be repeatable."""
     for i, p in enumerate(predicates):
         df.where(p).write.format(fmt).mode("errorifexists" if i == 0 else "append").save(dest)
 

@@ -71,19 +71,6 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created in the same run (never caller input)."""
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
-def rename_path(spark: SparkSession, src: str, dest: str) -> bool:
-    fs, jsrc = _fs(spark, src)
-    _, jdest = _fs(spark, dest)
-    return bool(fs.rename(jsrc, jdest))
-
-
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small state file under a new name: written to a hidden temporary file,
     then renamed, so readers see the whole file or none.  An existing file is an error."""
