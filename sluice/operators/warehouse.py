@@ -263,24 +263,33 @@ def table_delete(spark: SparkSession, table: str, where: Column, root: str) -> s
 BLOCK = "key_block"
 
 
-def key_block(key: Column, block: int) -> Column:
+def key_block(key: Column, block: int, mode: str = "range") -> Column:
+    """Block of a key: ``floor(key / block)`` for ``range`` (numeric keys that rise over
+    time, so new keys land in new blocks) or ``pmod(xxhash64(key), block)`` for
+    ``hash`` (any key type, ``block`` buckets)."""
+    if mode == "hash":
+        return F.pmod(F.xxhash64(key), F.lit(block)).cast("bigint")
     return F.floor(key / F.lit(block)).cast("bigint")
 
 
-def create_blocked_table(spark: SparkSession, table: str, df: DataFrame, key: str, block: int, root: str) -> str:
-    """A Parquet catalog table partitioned by ``key_block = floor(key / block)``.
+def create_blocked_table(spark: SparkSession, table: str, df: DataFrame, key: str, block: int, root: str,
+                         mode: str = "range") -> str:
+    """A Parquet catalog table partitioned by the block of its key (see :func:`key_block`).
 
     Keyed merges into such a table (:func:`merge_into_blocks`) rewrite only the blocks
-    their keys fall in.  Key and block size are stored as table properties.
+    their keys fall in.  Key, block size and mode are stored as table properties.
     """
     if block < 1:
         raise ValueError("block size must be positive")
+    if mode not in ("range", "hash"):
+        raise ValueError("mode must be 'range' or 'hash'")
     version_dir = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    df.withColumn(BLOCK, key_block(F.col(key), block)).write.partitionBy(BLOCK).parquet(version_dir)
+    df.withColumn(BLOCK, key_block(F.col(key), block, mode)).write.partitionBy(BLOCK).parquet(version_dir)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     spark.sql(
         f"CREATE TABLE {table} ({cols}, `{BLOCK}` BIGINT) USING parquet PARTITIONED BY (`{BLOCK}`) "
-        f"LOCATION '{version_dir}' TBLPROPERTIES ('sluice.merge.key' = '{key}', 'sluice.merge.block' = '{block}')"
+        f"LOCATION '{version_dir}' TBLPROPERTIES ('sluice.merge.key' = '{key}', 'sluice.merge.block' = '{block}', "
+        f"'sluice.merge.mode' = '{mode}')"
     )
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return version_dir
@@ -290,6 +299,11 @@ def _table_properties(spark: SparkSession, table: str) -> dict:
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
 
 
+def blocked_key(spark: SparkSession, table: str) -> str | None:
+    """The merge key of a key-blocked table, or None for other tables."""
+    return _table_properties(spark, table).get("sluice.merge.key")
+
+
 def merge_into_blocks(
     spark: SparkSession,
     table: str,
@@ -312,9 +326,10 @@ def merge_into_blocks(
 
     props = _table_properties(spark, table)
     key, block = props["sluice.merge.key"], int(props["sluice.merge.block"])
+    mode = props.get("sluice.merge.mode", "range")
     if delta.where(F.col(key).isNull()).limit(1).count():
         raise ValueError(f"merge input has NULL values in the key {key}")
-    d = delta.withColumn(BLOCK, key_block(F.col(key), block))
+    d = delta.withColumn(BLOCK, key_block(F.col(key), block, mode))
     touched = sorted(r[0] for r in d.select(BLOCK).distinct().collect())
     if not touched:
         return []

@@ -869,3 +869,27 @@ def test_marks_are_append_only(spark):
         fh.write('{"mark": 99}')
     assert inc.MarkState(spark, folder).get() == 12
     assert len(glob.glob(folder.replace("file:", "") + "/mark-*.json")) == 3
+
+
+def test_upsert_into_a_hash_blocked_table(spark, sf0001):
+    from sluice.plans import exports
+
+    published = read_table(spark, sf0001, "revenue_published")
+    fresh = exports.exported_revenue(exports.store_daily_revenue(spark, sf0001))
+    plain = exports.report_table(spark, sf0001)
+    X.export_upsert(spark, fresh, plain, ["order_date"])
+    db = W.create_database(spark, "h_" + os.urandom(4).hex())
+    root = new_run_dir(spark, "hb")
+    W.create_blocked_table(spark, f"{db}.rev", published, "order_date", 32, root, mode="hash")
+    target = X.TableTarget(f"{db}.rev", root, ("order_date",))
+    one_day = fresh.orderBy("order_date").limit(1)
+    untouched_before = spark.sql(f"SHOW PARTITIONS {db}.rev").count()
+    X.export_upsert(spark, one_day, target, ["order_date"])
+    assert spark.sql(f"SHOW PARTITIONS {db}.rev").count() >= untouched_before
+    X.export_upsert(spark, fresh, target, ["order_date"])
+    X.export_upsert(spark, fresh, target, ["order_date"])  # idempotent
+    got = spark.table(target.table).drop(W.BLOCK)
+    want = spark.table(plain.table)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    with pytest.raises(X.ExportError):
+        X.export_update(spark, fresh, target, ["revenue"])
