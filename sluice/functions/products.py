@@ -23,6 +23,7 @@ PRODUCT_COLUMNS = [
 
 
 def strip_final_cr(line: Column) -> Column:
+    """The line without one final carriage return."""
     return F.regexp_replace(line, "\r\\z", "")
 
 
@@ -31,6 +32,7 @@ def _fields(clean: Column) -> Column:
 
 
 def well_formed(clean: Column) -> Column:
+    """Six comma-separated fields whose first two are plain decimal integers."""
     parts = _fields(clean)
     return (
         (F.size(parts) == PRODUCT_FIELDS)
@@ -53,6 +55,7 @@ def price_value(text: Column) -> Column:
 
 
 def product_columns(clean: Column) -> list[Column]:
+    """The six typed product columns of an accepted line."""
     parts = _fields(clean)
     desc = F.get(parts, 3)
     return [

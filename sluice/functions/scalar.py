@@ -109,6 +109,7 @@ def parse_date(c: Column, pivot: int = 80) -> Column:
 
 
 def date_minus_days(c: Column, days: int) -> Column:
+    """The date ``days`` days earlier."""
     return F.date_sub(c, days)
 
 

@@ -89,6 +89,7 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
 
 
 def is_string_type(dtype: T.DataType) -> bool:
+    """Whether a type holds text (so the string NULL token applies)."""
     return isinstance(dtype, (T.StringType, T.VarcharType, T.CharType))
 
 

@@ -34,6 +34,7 @@ def validate_counts(source_rows: int, copy_rows: int, threshold: int = 0, on_fai
 
 
 def validation_report(spark: SparkSession, report: dict) -> DataFrame:
+    """A count check as a one-row DataFrame."""
     row = [(report["source_rows"], report["copy_rows"], report["difference"], report["passed"])]
     return spark.createDataFrame(row, "source_rows bigint, copy_rows bigint, difference bigint, passed boolean")
 

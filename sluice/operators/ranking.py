@@ -96,6 +96,7 @@ def window_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
 
 
 def window_dense_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Rank without gaps over any ordering (a plain window)."""
     return df.withColumn(name, F.dense_rank().over(_window(keys, order)))
 
 

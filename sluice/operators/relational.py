@@ -48,6 +48,7 @@ def key_by_field(lines: DataFrame, sep: str, index: int, dtype: str, column: str
 
 
 def filter_where(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Rows satisfying a predicate (pushed to the source where possible)."""
     return df.where(predicate)
 
 
@@ -68,6 +69,7 @@ def filter_month(df: DataFrame, column: str, month: str) -> DataFrame:
 
 
 def filter_like(df: DataFrame, column: str, pattern: str) -> DataFrame:
+    """Rows whose column text matches a SQL ``LIKE`` pattern."""
     return df.where(F.col(column).cast("string").like(pattern))
 
 
@@ -78,6 +80,7 @@ def filter_nonempty(lines: DataFrame, sep: str, index: int, column: str = "value
 
 
 def join_inner(left: DataFrame, right: DataFrame, on: Column | str | list[str]) -> DataFrame:
+    """Inner equi-join; Spark picks broadcast or shuffle by measured size."""
     return left.join(right, on, "inner")
 
 
@@ -100,6 +103,7 @@ def order_by(df: DataFrame, keys: Sequence[str | int | Column]) -> DataFrame:
 
 
 def count_rows(df: DataFrame, name: str = "row_count") -> DataFrame:
+    """One row holding the number of rows, repeats and NULLs included."""
     return df.agg(F.count(F.lit(1)).alias(name))
 
 

@@ -36,6 +36,7 @@ def resolve_destination(target_dir: str | None = None, warehouse_dir: str | None
 
 
 def check_write_mode(append: bool = False, delete_target: bool = False) -> str:
+    """The write mode for the append and delete-target options, which exclude each other."""
     if append and delete_target:
         raise ValueError("append and delete-target exclude each other")
     return "append" if append else "overwrite" if delete_target else "new"
@@ -54,6 +55,7 @@ def text_records(df: DataFrame, dialect: TextDialect = DEFAULT_TEXT, check: bool
 
 def write_lines(df: DataFrame, path: str, column: str = "value", line_sep: str = "\n", mode: str = "new",
                 compression: str | None = None) -> None:
+    """One line per row of a string column, with the given line terminator and codec."""
     w = df.select(F.col(column).alias("value")).write.mode(_mode(mode)).option("lineSep", line_sep)
     if compression:
         w = w.option("compression", compression)
@@ -89,10 +91,12 @@ def recompress(spark: SparkSession, src: str, dest: str, codec: str | None = Non
 
 
 def write_parquet(df: DataFrame, path: str, codec: str = "snappy", mode: str = "new") -> None:
+    """Parquet files with the requested codec, recorded in every file."""
     df.write.mode(_mode(mode)).option("compression", codec).parquet(path)
 
 
 def write_orc(df: DataFrame, path: str, codec: str = "snappy", mode: str = "new") -> None:
+    """ORC files with the requested codec."""
     df.write.mode(_mode(mode)).option("compression", codec).orc(path)
 
 
@@ -102,6 +106,7 @@ def write_avro(df: DataFrame, path: str, mode: str = "new") -> None:
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of Avro container files, with the schema stored in them."""
     return spark.read.format(AVRO_FORMAT).load(path)
 
 

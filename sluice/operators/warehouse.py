@@ -35,6 +35,7 @@ CTRL_A_TEXT_OPTIONS = {
 
 @dataclass(frozen=True)
 class TableFormat:
+    """Storage provider and options of a warehouse table."""
     provider: str = "parquet"
     options: tuple = ()
 
@@ -47,16 +48,19 @@ CTRL_A_TEXT = TableFormat("csv", tuple(CTRL_A_TEXT_OPTIONS.items()))
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
+    """Create a database (at ``location`` when given) unless it exists."""
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{loc}")
     return name
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the catalog knows the table."""
     return spark.catalog.tableExists(table)
 
 
 def table_location(spark: SparkSession, table: str) -> str:
+    """The folder a catalog table currently reads."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
     return rows[0]["data_type"]
 
@@ -66,6 +70,7 @@ def _writer(df: DataFrame, fmt: TableFormat, mode: str):
 
 
 def check_load_mode(overwrite: bool = False, create_only: bool = False) -> None:
+    """Refuse overwrite combined with create-only."""
     if overwrite and create_only:
         raise ValueError("overwrite and create-only exclude each other")
 
@@ -168,6 +173,7 @@ def publish_version(spark: SparkSession, table: str, df: DataFrame, root: str, f
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """Partition columns of a catalog table (empty when unpartitioned)."""
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 

@@ -62,6 +62,7 @@ def staff_dept_avg_salary_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def staff_hire_dates(staff: DataFrame) -> DataFrame:
+    """Employee number, hire text, parsed hire date and the date 85 days earlier."""
     hired = parse_date(F.col("hire_text"))
     return staff.select(
         "empno", "hire_text", hired.alias("hiredate"), date_minus_days(hired, 85).alias("hiredate_minus_85")

@@ -86,6 +86,7 @@ def product_revenue(lines: DataFrame) -> DataFrame:
 
 
 def category_top_products_by_revenue(lines: DataFrame, product_lines: DataFrame, n: int = 3) -> DataFrame:
+    """Per category, the ``n`` accepted products with the highest item revenue (ties by product id)."""
     products = accepted_products(product_lines).select("product_id", "category_id")
     rev = product_revenue(lines).join(products, "product_id")
     top = ranking.top_n_per_group(

@@ -53,6 +53,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop file system)."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -87,6 +88,7 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_small_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None when it does not exist."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return None

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class JdbcConnection:
+    """How to reach a database: URL, user, password or password file, driver, options."""
     url: str
     user: str | None = None
     password: str | None = None

@@ -71,6 +71,7 @@ def temporal_offset(c: Column, lo) -> Column:
 
 
 def temporal_span(lo, hi) -> int:
+    """Whole seconds (timestamps) or days (dates) from ``lo`` to ``hi``."""
     if isinstance(lo, dt.datetime):
         return int((hi - lo).total_seconds())
     return (hi - lo).days
@@ -100,6 +101,7 @@ def integer_cut_points(lo: int, hi: int, n: int) -> list[int]:
 
 
 def integer_ranges(lo: int, hi: int, n: int) -> list[KeyRange]:
+    """The non-empty key ranges of an ``n``-way integer split of ``[lo, hi]``."""
     cuts = integer_cut_points(lo, hi, n)
     out = []
     for i in range(n):
@@ -191,5 +193,6 @@ def text_split_index(c: Column, points: list[str]) -> Column:
 
 
 def text_ranges(lo: str, hi: str, n: int) -> list[KeyRange]:
+    """Text key ranges between two strings; the last one holds ``hi``."""
     cuts = [lo] + text_cut_points(lo, hi, n) + [hi]
     return [KeyRange(i, cuts[i], cuts[i + 1], closed=i == len(cuts) - 2) for i in range(len(cuts) - 1)]

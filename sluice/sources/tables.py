@@ -11,4 +11,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several named tables of one folder."""
     return [read_table(spark, folder, n) for n in names]

@@ -25,6 +25,7 @@ from sluice.operators.warehouse import merge_into_blocks, publish_version, table
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fmt: str = "parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows in files arriving in ``landing_dir``."""
     r = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
