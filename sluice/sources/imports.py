@@ -52,11 +52,15 @@ class FrameSource:
         row = df.agg(F.min(column), F.max(column)).first()
         return row[0], row[1]
 
-    def split_frame(self, spark: SparkSession, ranges: list[S.KeyRange], column: str, index: Column) -> DataFrame:
+    def split_frame(self, spark: SparkSession, ranges: list[S.KeyRange], column: str, index: Column,
+                    nulls: Observation | None = None) -> DataFrame:
         # the bounds filter reaches the scan; the index is NULL for anything outside
         c = F.col(column)
+        base = self.df
+        if nulls is not None:  # rows with a NULL split value, counted during the same scan
+            base = base.observe(nulls, F.count(F.when(c.isNull(), 1)).alias("null_rows"))
         within = (c >= S.typed_literal(ranges[0].lower)) & (c <= S.typed_literal(ranges[-1].upper))
-        return self.df.where(within).withColumn(SPLIT, index).where(F.col(SPLIT).isNotNull())
+        return base.where(within).withColumn(SPLIT, index).where(F.col(SPLIT).isNotNull())
 
     def count(self, spark: SparkSession) -> int:
         return self.df.count()
@@ -80,7 +84,8 @@ class JdbcTableSource:
     def bounds(self, spark: SparkSession, column: str, where: Column | None = None) -> tuple:
         return jdbc_bounds(spark, self.conn, self.table, column)
 
-    def split_frame(self, spark: SparkSession, ranges: list[S.KeyRange], column: str, index: Column) -> DataFrame:
+    def split_frame(self, spark: SparkSession, ranges: list[S.KeyRange], column: str, index: Column,
+                    nulls: Observation | None = None) -> DataFrame:
         # one reader per predicate; the split index is a function of the split value,
         # so it does not depend on how Spark numbers the partitions
         df = read_jdbc_predicates(spark, self.conn, self.table, [r.sql(column) for r in ranges])
@@ -241,14 +246,18 @@ def import_by_key_range(
         index = F.when((c >= S.typed_literal(lo)) & (c <= S.typed_literal(hi)),
                        S.integer_split_index(S.temporal_offset(c, lo), span_lo, span_hi, n))
     obs = Observation("split-import")
-    split_df = source.split_frame(spark, ranges, column, index)
+    nulls = Observation("split-nulls") if isinstance(source, FrameSource) else None
+    split_df = source.split_frame(spark, ranges, column, index, nulls)
     if one_file_per_split and isinstance(source, FrameSource):
         # every split goes to exactly one task, so it is written as one file
         split_df = split_df.repartition(F.col(SPLIT))
     split_df = split_df.observe(obs, F.count(F.lit(1)).alias("rows"))
     _write(split_df, dest, fmt, partition_by=SPLIT)
-    return {"lower": lo, "upper": hi, "splits": n, "rows": int(obs.get["rows"]),
-            "ranges": [(r.lower, r.upper, r.closed) for r in ranges]}
+    report = {"lower": lo, "upper": hi, "splits": n, "rows": int(obs.get["rows"]),
+              "ranges": [(r.lower, r.upper, r.closed) for r in ranges]}
+    if nulls is not None:
+        report["null_rows"] = int(nulls.get["null_rows"])
+    return report
 
 
 def import_split_by(
@@ -264,7 +273,10 @@ def import_split_by(
     (their number is reported) unless ``keep_nulls``, which reads them as one more
     split.  Duplicate split values stay together in one split."""
     report = import_by_key_range(spark, source, column, n, dest, fmt=fmt)
-    null_rows = source.frame(spark).where(F.col(column).isNull()).count()
+    if "null_rows" in report:
+        null_rows = report.pop("null_rows")
+    else:  # a database counts its own NULL rows
+        null_rows = source.frame(spark).where(F.col(column).isNull()).count()
     report["skipped_null_rows"] = null_rows
     if keep_nulls and null_rows:
         nulls = source.frame(spark).where(F.col(column).isNull()).withColumn(SPLIT, F.lit(n)).repartition(1)

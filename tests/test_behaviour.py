@@ -893,3 +893,10 @@ def test_upsert_into_a_hash_blocked_table(spark, sf0001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     with pytest.raises(X.ExportError):
         X.export_update(spark, fresh, target, ["revenue"])
+
+
+def test_split_by_reports_skipped_null_rows(spark, odd):
+    lines = read_table(spark, odd, "order_lines")
+    rep = I.import_split_by(spark, I.FrameSource(lines), "order_item_order_id", 4, new_run_dir(spark, "t"))
+    nulls = lines.where(F.col("order_item_order_id").isNull()).count()
+    assert rep["skipped_null_rows"] == nulls and rep["rows"] + nulls == lines.count()
