@@ -900,3 +900,11 @@ def test_split_by_reports_skipped_null_rows(spark, odd):
     rep = I.import_split_by(spark, I.FrameSource(lines), "order_item_order_id", 4, new_run_dir(spark, "t"))
     nulls = lines.where(F.col("order_item_order_id").isNull()).count()
     assert rep["skipped_null_rows"] == nulls and rep["rows"] + nulls == lines.count()
+
+
+def test_module_runner_writes_a_job_result(spark, sf0001):
+    from sluice.__main__ import main
+
+    out = new_run_dir(spark, "runner")
+    main(["count_order_lines", sf0001, "--output", out])
+    assert spark.read.parquet(out).first()["row_count"] == lines_df(spark, sf0001).count()
