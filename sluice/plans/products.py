@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.products import PRODUCT_COLUMNS, accepted_products, parse_product_lines
@@ -28,12 +28,11 @@ def land_products(spark: SparkSession, lines: DataFrame, dest: str) -> dict[str,
     """Write accepted products to ``dest/products`` and rejected lines with their reason
     to ``dest/quarantine``; returns both counts."""
     products, quarantine = parse_product_lines(lines)
-    products.select(*PRODUCT_COLUMNS).write.mode("errorifexists").parquet(f"{dest}/products")
-    quarantine.write.mode("errorifexists").parquet(f"{dest}/quarantine")
-    counts = {
-        "accepted": spark.read.parquet(f"{dest}/products").count(),
-        "quarantined": spark.read.parquet(f"{dest}/quarantine").count(),
-    }
+    accepted, rejected = Observation("accepted"), Observation("quarantined")
+    (products.select(*PRODUCT_COLUMNS).observe(accepted, F.count(F.lit(1)).alias("n"))
+     .write.mode("errorifexists").parquet(f"{dest}/products"))
+    quarantine.observe(rejected, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{dest}/quarantine")
+    counts = {"accepted": int(accepted.get["n"]), "quarantined": int(rejected.get["n"])}
     log.info("product lines: %s", counts)
     return counts
 

@@ -908,3 +908,12 @@ def test_module_runner_writes_a_job_result(spark, sf0001):
     out = new_run_dir(spark, "runner")
     main(["count_order_lines", sf0001, "--output", out])
     assert spark.read.parquet(out).first()["row_count"] == lines_df(spark, sf0001).count()
+
+
+def test_product_landing_reports_counts(spark, sf001):
+    from sluice.functions.products import parse_product_lines
+    from sluice.plans import products
+
+    counts = products.land_products(spark, read_table(spark, sf001, "product_lines"), new_run_dir(spark, "prod"))
+    p, q = parse_product_lines(read_table(spark, sf001, "product_lines"))
+    assert counts == {"accepted": p.count(), "quarantined": q.count()}
