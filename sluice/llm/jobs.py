@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.decontaminate import benchmark_passages
 from sluice.llm.exact_dedup import exact_duplicates
 from sluice.llm.near_dedup import near_duplicates
+from sluice.llm.quality import quality_scores, train_quality
 from sluice.llm.sharding import shuffle_into_shards
+from sluice.llm.toxicity import toxicity_scores
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _held_out(doc_id: Column) -> Column:
+    """The fifth of the documents whose labels are never learned from."""
+    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(5)) == 0
+
+
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
+    return _table(spark, tables_dir, "labels").where(~_held_out(F.col("doc_id")))
+
+
+def _judged(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the one that stands for its group of equal texts."""
     return exact_duplicates(_table(spark, tables_dir, "documents"))
@@ -31,3 +48,19 @@ def shuffled_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = docs.select("doc_id", (F.length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32"))
     return shuffle_into_shards(facts, 24).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a passage of the benchmark, with the item and the similarity."""
+    return benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels."""
+    return _judged(toxicity_scores(_table(spark, tables_dir, "documents"), training_labels(spark, tables_dir)), 0.5)
+
+
+def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    docs = _table(spark, tables_dir, "documents")
+    return _judged(quality_scores(docs, train_quality(docs, training_labels(spark, tables_dir))), 0.3)

@@ -20,6 +20,9 @@ _BYTE = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint
 _BYTE[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Parts words at ASCII punctuation too.
+PUNCTUATION = _SPACE.copy()
+PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 #: An odd base and its inverse modulo 2**64, for hashes of slices from running sums.
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -47,18 +50,21 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8) if data and data.size else np.zeros(0, np.uint8), ends
 
 
-def chunks(ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that hold about ``CHUNK_BYTES`` together."""
+def chunks(ends: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that hold about ``size`` bytes together."""
     lo, n = 0, len(ends) - 1
     while lo < n:
-        hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + CHUNK_BYTES, side="right")) - 1)
+        hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + size, side="right")) - 1)
         yield lo, min(hi, n)
         lo = min(hi, n)
 
 
-def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of each word, and the n + 1 word counts that part the texts."""
-    word = ~_SPACE[data]
+def word_spans(data: np.ndarray, ends: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each word, and the n + 1 word counts that part the texts.
+
+    ``between`` marks the bytes that part words.
+    """
+    word = ~between[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
