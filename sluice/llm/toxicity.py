@@ -1,8 +1,8 @@
 """Toxicity scores by weak supervision.
 
-Many voters look at every document.  Most are lexicons of word stems, each mined from its
-own part of the labelled documents for one kind of stem; a few look for patterns such as
-shouting.  A generative label model never sees labels: it learns how accurate each voter
+Many voters look at every document.  Most are lexicons of word stems: one of common insults, the
+others each mined from its own part of the labelled documents for one kind of stem.  A few
+look for patterns such as shouting.  A generative label model never sees labels: it learns how accurate each voter
 is, and which voters repeat each other, from how often they agree over the whole corpus.
 Its posterior then serves as the training label of a linear classifier over the single
 stems and patterns, which gives the final scores.
@@ -23,7 +23,17 @@ from sluice.llm.storage import saved
 from sluice.llm.words import PUNCTUATION, chunks, text_bytes, word_hashes, word_spans
 
 #: Stems are the first so many bytes of a word; 0 stands for the whole word.
-STEMS = (4, 5, 0)
+STEMS = (4, 5, 7, 0)
+#: A stem counts at levels 0 to 3: it occurs; at least twice; three times; twice and in every 200 words.
+LEVELS = 4
+#: Common insults in four languages, a lexicon that needs no labels.
+INSULTS = """
+arsehole asshole bastard bitch clown coward creep cretin degenerate disgusting dumbass fool freak garbage idiot
+imbecile jerk liar loser lunatic moron pathetic pig prick psycho scum scumbag shithead stupid trash vermin worthless
+abruti connard crétin débile imbécile minable ordure salaud
+cabrón escoria estúpido gilipollas imbécil inútil
+abschaum arschloch blödmann dummkopf schwein trottel versager widerling
+""".split()
 #: Each lexicon leaves out another one of so many parts of the training documents.
 PARTS = 4
 PATTERNS = ("shouting", "exclaiming")
@@ -43,33 +53,42 @@ def pattern_hits(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return share > [0.5, 0.05]
 
 
-def mine_lexicon(docs: np.ndarray, stems: np.ndarray, toxic: np.ndarray, chance: float = 0.1, most: int = 200) -> np.ndarray:
+def levelled(stems: np.ndarray, counts: np.ndarray, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """(index, key) for each level that each stem reaches; a key is the stem's hash with the level in its low bits."""
+    reached = np.stack([counts >= 1, counts >= 2, counts >= 3, (counts >= 2) & (counts * 200 >= words)], axis=1)
+    at, level = np.nonzero(reached)
+    return at, (stems[at] & ~np.uint64(LEVELS - 1)) | level.astype(np.uint64)
+
+
+def mine_lexicon(docs: np.ndarray, keys: np.ndarray, toxic: np.ndarray, chance: float = 0.1, most: int = 200) -> np.ndarray:
     """Stems that give toxic documents away, by sequential covering.
 
-    ``docs`` and ``stems`` pair each document with its distinct stems.  The stem that
-    occurs in the most toxic documents not covered yet, and hardly in others, comes next;
-    covered documents count no more, so a group of copies can't promote its harmless words.
-    Mining ends when a harmless stem could be as frequent by chance.
+    ``docs`` and ``keys`` pair each document with its distinct stem keys.  The key that
+    occurs in the most toxic documents not covered yet, and hardly in others, comes next; a
+    document that holds two found keys is covered and counts no more, so a group of copies
+    can't promote its harmless words.  Keys that could be as pure by chance don't count.
     """
-    if not len(stems) or not toxic.any():
+    if not len(keys) or not toxic.any():
         return np.zeros(0, np.uint64)
-    names, which, frequency = np.unique(stems, return_inverse=True, return_counts=True)
-    share = toxic.mean()
+    names, which, frequency = np.unique(keys, return_inverse=True, return_counts=True)
     clean = np.bincount(which, weights=~toxic[docs], minlength=len(names))
-    commoner = np.sort(frequency)
-    inside = toxic[docs] & (clean[which] <= 0.05 * frequency[which])
+    as_common = len(names) - np.searchsorted(np.sort(frequency), frequency)
+    surprise = -(frequency - 3 * clean) * np.log(toxic.mean())
+    pure = (clean <= 0.1 * frequency) & (surprise > np.log(as_common / chance))
+    inside = toxic[docs] & pure[which]
     docs, which = docs[inside], which[inside]
-    found = []
+    found: list[int] = []
+    times = np.zeros(len(toxic))
     while len(found) < most and len(which):
         covers = np.bincount(which, minlength=len(names))
-        best = int(np.argmax(covers - clean))
-        alike = len(names) - np.searchsorted(commoner, covers[best])
-        if covers[best] < 2 or alike * share ** (covers[best] - clean[best]) > chance:
+        best = int(np.argmax(covers - 3 * clean))
+        if covers[best] < 2:
             break
-        found.append(names[best])
-        covered = np.isin(docs, docs[which == best])
-        docs, which = docs[~covered], which[~covered]
-    return np.sort(np.array(found, dtype=np.uint64))
+        found.append(best)
+        times[docs[which == best]] += 1
+        left = (times[docs] < 2) & (which != best)
+        docs, which = docs[left], which[left]
+    return np.sort(names[found])
 
 
 @dataclass
@@ -100,9 +119,11 @@ def find_voters(texts: pa.Array, toxic: np.ndarray) -> Voters:
         kinds, bounds = stem_hashes(data[ends[lo]:ends[hi]], ends[lo:hi + 1] - ends[lo])
         for kind, hashes in enumerate(kinds):
             for i in range(hi - lo):
-                distinct = np.unique(hashes[bounds[i]:bounds[i + 1]])
-                pairs[kind].append((np.full(len(distinct), lo + i, np.int32), distinct))
-    lexicons = []
+                distinct, counts = np.unique(hashes[bounds[i]:bounds[i + 1]], return_counts=True)
+                _, keys = levelled(distinct, counts, bounds[i + 1] - bounds[i])
+                pairs[kind].append((np.full(len(keys), lo + i, np.int32), keys))
+    known, _ = stem_hashes(*text_bytes(pa.array(INSULTS)))
+    lexicons = [np.unique(known[-1] & ~np.uint64(LEVELS - 1))]
     for kind in pairs:
         docs = np.concatenate([np.zeros(0, np.int32), *(p[0] for p in kind)])
         stems = np.concatenate([np.zeros(0, np.uint64), *(p[1] for p in kind)])
@@ -116,6 +137,7 @@ def find_voters(texts: pa.Array, toxic: np.ndarray) -> Voters:
 def _features(voters):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = voters.value.vocabulary
+        stems = np.unique(known & ~np.uint64(LEVELS - 1))
         for batch in batches:
             ids, texts = batch.columns
             data, ends = text_bytes(texts)
@@ -123,10 +145,16 @@ def _features(voters):
                 part, cut = data[ends[lo]:ends[hi]], ends[lo:hi + 1] - ends[lo]
                 kinds, bounds = stem_hashes(part, cut)
                 hits = []
-                for hashes in kinds if len(known) else ():
-                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    word = np.flatnonzero(known[at] == hashes)
-                    hits.append(np.column_stack([np.searchsorted(bounds, word, side="right") - 1, at[word]]))
+                for hashes in kinds:
+                    hashes = hashes & ~np.uint64(LEVELS - 1)
+                    at = np.minimum(np.searchsorted(stems, hashes), len(stems) - 1)
+                    word = np.flatnonzero(stems[at] == hashes)
+                    doc = np.searchsorted(bounds, word, side="right") - 1
+                    pair, counts = np.unique(doc * len(stems) + at[word], return_counts=True)
+                    doc, stem = pair // len(stems), pair % len(stems)
+                    reached, keys = levelled(stems[stem], counts, np.diff(bounds)[doc])
+                    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                    hits.append(np.column_stack([doc[reached], at])[known[at] == keys])
                 doc, pattern = np.nonzero(pattern_hits(part, cut))
                 hits.append(np.column_stack([doc, pattern + len(known)]))
                 hits = np.unique(np.concatenate(hits), axis=0)
