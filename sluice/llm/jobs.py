@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from sluice.llm.decontaminate import benchmark_passages
 from sluice.llm.exact_dedup import exact_duplicates
+from sluice.llm.html_text import main_text
+from sluice.llm.licenses import license_notices
+from sluice.llm.mixing import mix_sources
 from sluice.llm.near_dedup import near_duplicates
 from sluice.llm.quality import quality_scores, train_quality
 from sluice.llm.sharding import shuffle_into_shards
 from sluice.llm.toxicity import toxicity_scores
+from sluice.llm.warc import PAGE_URN, read_warc, write_warc
+from sluice.session import new_run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +69,39 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labels."""
     docs = _table(spark, tables_dir, "documents")
     return _judged(quality_scores(docs, train_quality(docs, training_labels(spark, tables_dir))), 0.3)
+
+
+def web_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in newly written web archives describes it."""
+    path = new_run_dir(spark, "archives")
+    write_warc(_table(spark, tables_dir, "pages"), path)
+
+    def page(uri: str) -> Column:
+        return F.try_to_number(F.substring_index(F.col(uri), PAGE_URN, -1), F.lit("S9999999999999999999")).cast("long")
+
+    return read_warc(spark, path).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def license_notices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a licence notice, with the licence."""
+    return license_notices(_table(spark, tables_dir, "documents"))
+
+
+def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text(_table(spark, tables_dir, "pages"))
+
+
+#: Children of each node share evenly, except that English gets as much as three other languages.
+LANGUAGE_WEIGHTS = {("src", "en"): 3.0}
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``domain``: the name of the source without its number."""
+    return docs.withColumn("domain", F.regexp_extract("source", r"^\D*", 0))
+
+
+def source_mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document goes into a mixture of as many tokens as the corpus has, by domain, language and source."""
+    docs = with_domain(_table(spark, tables_dir, "documents"))
+    return mix_sources(docs, ["domain", "lang", "source"], 1.0, LANGUAGE_WEIGHTS).select("doc_id", "domain", "lang", "source", "tokens", "copies")
