@@ -10,9 +10,10 @@ All candidates are decided on full shingle sets, without listing all pairs of a
 
 1. texts with equal shingle sets form one class, and one document stands for it;
 2. in each bucket, every member is compared with the smallest id, the leader;
-3. only buckets whose members are still in several components are looked at again.
-   There, the Jaccard distance being a metric, two members whose distances to the
-   leader differ by more than the allowed distance can't be linked; the rest is compared.
+3. members that aren't linked to their leader may still be linked to other members.  Such
+   a pair must differ from the leader in the same shingles, and more so the more either
+   differs; so it has a shingle in common among the first few of each one's differences,
+   and only members that meet there are compared.
 """
 
 from __future__ import annotations
@@ -76,25 +77,58 @@ def _sketches(shingle: int, bands: int, rows: int):
     return sketch
 
 
-def _overlaps(shingle: int):
+def first_differences(text: np.ndarray, leader: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles by which the set differs from the leader's, as many as can't all be missed.
+
+    Sets x and y are similar enough when at most ``c * (|x| + |y|)`` shingles are in only one
+    of them, with ``c = (100 - percent) / (100 + percent)``.  If y isn't similar to the leader,
+    this bounds how many of their differences from it x and y share; the rest, plus one, is
+    what each has to show.  All sets list their own shingles before the missing ones.
+    """
+    own, missing = np.setdiff1d(text, leader, assume_unique=True), np.setdiff1d(leader, text, assume_unique=True)
+    c, apart = (100 - percent) / (100 + percent), len(own) + len(missing)
+    if apart <= c * (len(text) + len(leader)):
+        shared = (apart + c * (len(leader) - len(text))) / 2
+    else:
+        shared = (apart - c * (len(leader) + len(text))) / 2
+    return np.concatenate([own, missing])[:apart - max(1, int(np.ceil(shared - 1e-6))) + 1]
+
+
+def bitmap(values: np.ndarray) -> np.ndarray:
+    """256 bits as four numbers; each value sets one."""
+    bits = np.zeros(256, dtype=np.uint8)
+    bits[(values & np.uint64(255)).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
+def _overlaps(shingle: int, percent: int, differences: bool):
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, text_a, text_b = batch.columns
-            shared, union = [], []
+            linked, first, apart, size, bits = [], [], [], [], []
             for x, y in zip(shingle_sets(text_a, shingle), shingle_sets(text_b, shingle)):
-                shared.append(len(np.intersect1d(x, y, assume_unique=True)))
-                union.append(len(x) + len(y) - shared[-1])
-            yield pa.RecordBatch.from_arrays([a, b, pa.array(shared, pa.int64()), pa.array(union, pa.int64())], ["a", "b", "shared", "union"])
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
+                first.append(first_differences(x, y, percent).view(np.int64) if differences else None)
+                apart.append(len(x) + len(y) - 2 * shared)
+                size.append(len(x))
+                bits.append(bitmap(np.setxor1d(x, y, assume_unique=True)) if differences else None)
+            yield pa.RecordBatch.from_arrays(
+                [a, b, pa.array(linked, pa.bool_()), pa.array(first, pa.list_(pa.int64())), pa.array(apart, pa.int64()), pa.array(size, pa.int64()), pa.array(bits, pa.list_(pa.int64()))],
+                ["a", "b", "linked", "differences", "apart", "size", "bits"])
     return overlap
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
-    """Pairs ``a``, ``b`` with the sizes of the intersection and union of their full shingle sets."""
+def _compared(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int, differences: bool = False) -> DataFrame:
+    """Pairs ``a``, ``b``, whether their full shingle sets are similar enough, and how a differs from b."""
     id_type = pairs.schema["a"].dataType
-    schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type), T.StructField("shared", T.LongType()), T.StructField("union", T.LongType())])
+    schema = T.StructType([
+        T.StructField("a", id_type), T.StructField("b", id_type), T.StructField("linked", T.BooleanType()), T.StructField("differences", T.ArrayType(T.LongType())),
+        T.StructField("apart", T.LongType()), T.StructField("size", T.LongType()), T.StructField("bits", T.ArrayType(T.LongType())),
+    ])
     first = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     both = first.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_overlaps(shingle), schema)
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(_overlaps(shingle, percent, differences), schema)
 
 
 def near_duplicates(
@@ -122,35 +156,24 @@ def near_duplicates(
     in_class = sketches.join(classes.select(F.col("rep").alias("id")), "id", "left_semi")
     members = in_class.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").drop("last")
-    members = saved(members.join(leaders, "bucket"), "members")
-
-    reachable = F.lit(percent) / 100
-    led = members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    led = saved(_compared(led, texts, shingle), "led")
-    linked = led.where(F.col("shared") * 100 >= F.col("union") * percent).select("a", "b")
+    led = members.join(leaders, "bucket").where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    led = saved(_compared(led, texts, shingle, percent, differences=True), "led")
+    linked = led.where("linked").select("a", "b")
     components = connected_components(linked)
 
-    # buckets that still hold several components
-    placed = (
-        members.join(led.select(F.col("a").alias("id"), F.col("b").alias("leader"), (1 - F.col("shared") / F.col("union")).alias("distance")), ["id", "leader"], "left")
-        .join(components.withColumnRenamed("node", "id"), "id", "left")
-        .select("bucket", "id", "leader", "n_shingles", F.coalesce("component", "id").alias("component"), F.coalesce("distance", F.lit(0.0)).alias("distance"))
-    )
-    placed = saved(placed, "placed")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("id", "component"))["component"].alias("main")).where("low < high")
-    open_ = placed.where("id <> leader").join(mixed.select("bucket", "main"), "bucket")
-    step = F.floor(F.col("distance") / (1 - reachable + 1e-9))
-    side = open_.withColumn("step", step)
-    other = side.select("bucket", "step", F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"), F.col("distance").alias("distance_b"))
-    apart = (
-        side.where("component <> main").withColumn("step", F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1)))
-        .join(other, ["bucket", "step"])
-        .where(F.col("component") != F.col("component_b"))
-        .where(F.abs(F.col("distance") - F.col("distance_b")) <= 1 - reachable + 1e-9)
-        .where(F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent)
-        .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
-    )
-    late = saved(_compared(apart, texts, shingle), "late").where(F.col("shared") * 100 >= F.col("union") * percent).select("a", "b")
+    unsettled = led.where("NOT linked").select("b").distinct()
+    shown = led.join(unsettled, "b").join(components.withColumnRenamed("node", "a"), "a", "left").select(
+        F.col("b").alias("leader"), "a", "linked", F.coalesce("component", "a").alias("component"), "apart", "size", "bits", F.posexplode("differences").alias("place", "difference"))
+    other = shown.select("leader", "difference", *[F.col(c).alias(f"{c}_b") for c in ("a", "component", "apart", "size", "bits", "place")])
+    # a similar pair shares this many differences, so one of them is early enough in both lists
+    shared = F.greatest(F.lit(1), F.ceil((F.col("apart") + F.col("apart_b") - (F.col("size") + F.col("size_b")) * ((100 - percent) / (100 + percent))) / 2 - 1e-6))
+    early = (F.col("place") <= F.col("apart") - shared) & (F.col("place_b") <= F.col("apart_b") - shared)
+    # a bit that only one of them has set stands for a difference that they don't share
+    only_a = sum(F.bit_count(F.col("bits")[i].bitwiseAND(F.bitwise_not(F.col("bits_b")[i]))) for i in range(4))
+    only_b = sum(F.bit_count(F.col("bits_b")[i].bitwiseAND(F.bitwise_not(F.col("bits")[i]))) for i in range(4))
+    enough = (F.col("apart") - only_a >= shared) & (F.col("apart_b") - only_b >= shared)
+    apart = shown.where("NOT linked").join(other, ["leader", "difference"]).where((F.col("component") != F.col("component_b")) & early & enough).select(F.least("a", "a_b").alias("a"), F.greatest("a", "a_b").alias("b")).distinct()
+    late = saved(_compared(apart, texts, shingle, percent), "late").where("linked").select("a", "b")
     if not late.isEmpty():
         components = connected_components(linked.union(late))
 
