@@ -36,8 +36,8 @@ def well_formed(clean: Column) -> Column:
     parts = _fields(clean)
     return (
         (F.size(parts) == PRODUCT_FIELDS)
-        & F.get(parts, 0).rlike("^[0-9]+$")
-        & F.get(parts, 1).rlike("^[0-9]+$")
+        & F.get(parts, 0).rlike(r"^[0-9]+\z")
+        & F.get(parts, 1).rlike(r"^[0-9]+\z")
         & F.get(parts, 0).try_cast("bigint").isNotNull()
         & F.get(parts, 1).try_cast("int").isNotNull()
     )

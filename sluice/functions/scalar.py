@@ -93,8 +93,8 @@ def parse_date(c: Column, pivot: int = 80) -> Column:
     (``13-JUL-87``); two-digit years from ``pivot`` on are 19yy, the others 20yy.
     """
     t = c
-    numeric = t.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$")
-    named = F.upper(t).rlike(r"^[0-9]{1,2}-[A-Z]{3}-[0-9]{2}$")
+    numeric = t.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z")
+    named = F.upper(t).rlike(r"^[0-9]{1,2}-[A-Z]{3}-[0-9]{2}\z")
     parts = F.split(t, "-", -1)
     day = F.get(parts, 0).try_cast("int")
     mon_name = F.upper(F.get(parts, 1))
