@@ -217,7 +217,8 @@ def balanced_split_bounds(df: DataFrame, column: str, n: int, accuracy: int = 10
     """Split bounds on a skewed integer column that give ``n`` readers similar row counts.
 
     Cut points are approximate quantiles (one aggregation with bounded memory per
-    task); the rows of each split are then counted exactly.  A value holding more
+    task), and each split starts just above one; the rows of each split are then
+    counted exactly.  A value holding more
     than ``1/n`` of all rows can leave a split empty (its lower bound above its
     upper bound).  Returns ``split_index, lower, upper, row_count`` with inclusive
     bounds that together cover the column's minimum to maximum.
@@ -233,7 +234,7 @@ def balanced_split_bounds(df: DataFrame, column: str, n: int, accuracy: int = 10
         return df.sparkSession.createDataFrame([], "split_index int, lower bigint, upper bigint, row_count bigint")
     cuts = [int(lo)]
     for q in stats["q"]:
-        cuts.append(min(max(int(q), cuts[-1]), int(hi) + 1))
+        cuts.append(max(int(q) + 1, cuts[-1]))
     cuts.append(int(hi) + 1)
     bounds = [(i, cuts[i], cuts[i + 1] - 1) for i in range(n)]
     index = F.lit(0)

@@ -104,6 +104,13 @@ def _require_new(spark: SparkSession, dest: str) -> None:
         raise FileExistsError(f"destination already exists: {dest}")
 
 
+def _land_without_range(spark: SparkSession, source: Source, column: str, dest: str, fmt: str) -> dict:
+    """Land a table that has no split value at all: an empty dataset, its NULL rows counted."""
+    df = source.frame(spark)
+    _write(df.limit(0).withColumn(SPLIT, F.lit(0)), dest, fmt)
+    return {"lower": None, "upper": None, "splits": 0, "rows": 0, "ranges": [], "null_rows": df.where(F.col(column).isNull()).count()}
+
+
 def _write(df: DataFrame, dest: str, fmt: str, partition_by: str | None = None, mode: str = "errorifexists") -> None:
     w = df.write.format(fmt).mode(mode)
     if partition_by:
@@ -217,9 +224,10 @@ def import_by_key_range(
 
     A JDBC source reads each split with its own reader, so each split is one file.
     A DataFrame source is read in parallel and, with ``one_file_per_split``, each
-    split is routed to one writer task; without it every task writes its share of
-    each split into the split's folder, keeping the write fully parallel.
-    Rows whose split value is NULL are not imported; the count is reported.
+    split is routed to one writer task; without it a split gets more writers, and
+    more files, the more data it holds.
+    Rows whose split value is NULL are not imported; the count is reported.  A table
+    without any split value lands as an empty dataset.
     """
     df = source.frame(spark)
     kind = _split_kind(df, column)
@@ -229,7 +237,7 @@ def import_by_key_range(
     else:
         lo, hi = bounds
     if lo is None or hi is None:
-        raise ValueError(f"no bounds for {column}: the table is empty or all NULL")
+        return _land_without_range(spark, source, column, dest, fmt)
     if kind == "integer":
         lo, hi = int(lo), int(hi)
     if hi < lo:
@@ -248,9 +256,9 @@ def import_by_key_range(
     obs = Observation("split-import")
     nulls = Observation("split-nulls") if isinstance(source, FrameSource) else None
     split_df = source.split_frame(spark, ranges, column, index, nulls)
-    if one_file_per_split and isinstance(source, FrameSource):
-        # every split goes to exactly one task, so it is written as one file
-        split_df = split_df.repartition(F.col(SPLIT))
+    if isinstance(source, FrameSource):
+        # one task for each split, or tasks of even size that hold few splits each
+        split_df = split_df.repartition(F.col(SPLIT)) if one_file_per_split else split_df.hint("rebalance", SPLIT)
     split_df = split_df.observe(obs, F.count(F.lit(1)).alias("rows"))
     _write(split_df, dest, fmt, partition_by=SPLIT)
     report = {"lower": lo, "upper": hi, "splits": n, "rows": int(obs.get["rows"]),
@@ -272,7 +280,7 @@ def import_split_by(
     """Split on a non-key integer column.  Rows with a NULL split value are skipped
     (their number is reported) unless ``keep_nulls``, which reads them as one more
     split.  Duplicate split values stay together in one split."""
-    report = import_by_key_range(spark, source, column, n, dest, fmt=fmt)
+    report = import_by_key_range(spark, source, column, n, dest, fmt=fmt, one_file_per_split=False)
     if "null_rows" in report:
         null_rows = report.pop("null_rows")
     else:  # a database counts its own NULL rows
@@ -296,7 +304,8 @@ def import_split_text(
     fmt: str = "parquet",
 ) -> dict:
     """Split on a text column; must be enabled explicitly because the database's
-    collation may order strings differently from code points."""
+    collation may order strings differently from code points.  Rows whose split value
+    is NULL are not imported; the count is reported."""
     if not allow_text_splitter:
         raise ValueError("splitting on a text column must be enabled explicitly (allow_text_splitter=True)")
     df = source.frame(spark)
@@ -305,15 +314,17 @@ def import_split_text(
     _require_new(spark, dest)
     lo, hi = source.bounds(spark, column)
     if lo is None:
-        raise ValueError(f"no bounds for {column}")
+        return _land_without_range(spark, source, column, dest, fmt)
     ranges = S.text_ranges(lo, hi, n)
     points = [r.lower for r in ranges[1:]]
     index = S.text_split_index(F.col(column), points)
-    split_df = source.split_frame(spark, ranges, column, index)
-    if isinstance(source, FrameSource):
-        split_df = split_df.repartition(F.col(SPLIT))
+    nulls = Observation("split-nulls") if isinstance(source, FrameSource) else None
+    split_df = source.split_frame(spark, ranges, column, index, nulls)
+    if nulls is not None:
+        split_df = split_df.hint("rebalance", SPLIT)
     _write(split_df, dest, fmt, partition_by=SPLIT)
-    return {"lower": lo, "upper": hi, "cut_points": points}
+    null_rows = int(nulls.get["null_rows"]) if nulls is not None else df.where(F.col(column).isNull()).count()
+    return {"lower": lo, "upper": hi, "cut_points": points, "null_rows": null_rows}
 
 
 def boundary_values(spark: SparkSession, boundary) -> tuple:

@@ -108,7 +108,7 @@ def integer_ranges(lo: int, hi: int, n: int) -> list[KeyRange]:
         last = i == n - 1
         if cuts[i] == cuts[i + 1] and not last:
             continue  # an empty range when span < n
-        out.append(KeyRange(len(out), cuts[i], cuts[i + 1], closed=last))
+        out.append(KeyRange(i, cuts[i], cuts[i + 1], closed=last))
     return out
 
 
@@ -118,7 +118,7 @@ def integer_split_index(c: Column, lo: int, hi: int, n: int) -> Column:
     w, r = divmod(span, n)
     off = c.cast("bigint") - F.lit(lo)
     if w == 0:
-        idx = F.least(off, F.lit(n - 1))
+        idx = F.when(off == F.lit(span), F.lit(n - 1)).otherwise(off)  # the last range holds hi
     else:
         wide = r * (w + 1)
         idx = F.when(off < wide, F.floor(off / F.lit(w + 1))).otherwise(
