@@ -120,17 +120,19 @@ def write_json(df: DataFrame, path: str, mode: str = "new") -> None:
 
 def write_sequencefile(df: DataFrame, path: str, key: str, dialect: TextDialect = DEFAULT_TEXT,
                        compression: str | None = None) -> None:
-    """Binary key/value SequenceFiles: the key column, and the record's text as value.
+    """Binary key/value SequenceFiles: the key column and the record, both as text.
 
-    The record text is rendered in the JVM; only (key, text) pairs cross into Python,
-    because SequenceFiles are reachable from PySpark only through the RDD API.
+    Text keys give every file the same key class, whatever the size of the ids.  The
+    text is rendered in the JVM; only (key, text) pairs cross into Python, because
+    SequenceFiles are reachable from PySpark only through the RDD API.
     """
-    pairs = df.select(F.col(key).alias("k"), record_text(df, dialect).alias("v"))
+    pairs = df.select(F.coalesce(F.col(key).cast("string"), F.lit(dialect.null_non_string)).alias("k"), record_text(df, dialect).alias("v"))
     codec = None
     if compression:
         codec = {"gzip": "org.apache.hadoop.io.compress.GzipCodec",
                  "deflate": "org.apache.hadoop.io.compress.DefaultCodec"}[compression]
-    pairs.rdd.map(tuple).saveAsSequenceFile(path, compressionCodecClass=codec)
+    pairs.rdd.map(tuple).saveAsHadoopFile(path, "org.apache.hadoop.mapred.SequenceFileOutputFormat", keyClass="org.apache.hadoop.io.Text",
+                                          valueClass="org.apache.hadoop.io.Text", compressionCodecClass=codec)
 
 
 def land(df: DataFrame, dest: str, fmt: str = "parquet", append: bool = False, delete_target: bool = False,
