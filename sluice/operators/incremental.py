@@ -8,9 +8,12 @@ run reads are left for the next run instead of being half taken.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import logging
+import re
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,20 @@ from sluice.session import list_files, path_exists, read_small_text, write_small
 
 log = logging.getLogger(__name__)
 
+#: How a saved mark becomes a value again, by the type saved with it.
+MARK_TYPES = {"number": lambda v: v, "decimal": Decimal, "timestamp": dt.datetime.fromisoformat, "date": dt.date.fromisoformat}
+
+
+def _mark_record(mark) -> dict:
+    """The JSON form of a mark."""
+    if isinstance(mark, dt.datetime):
+        return {"mark": mark.isoformat(), "type": "timestamp"}
+    if isinstance(mark, dt.date):
+        return {"mark": mark.isoformat(), "type": "date"}
+    if isinstance(mark, Decimal):
+        return {"mark": str(mark), "type": "decimal"}
+    return {"mark": mark, "type": "number"}
+
 
 def incremental_slices(df: DataFrame, predicates: Sequence[Column], dest: str, fmt: str = "parquet") -> None:
     """A baseline load of the first slice, then one appended load per further slice.
@@ -145,11 +162,12 @@ class MarkState:
         _, path = self._latest()
         if path is None:
             return None
-        return json.loads(read_small_text(self.spark, path))["mark"]
+        saved = json.loads(read_small_text(self.spark, path))
+        return MARK_TYPES[saved.get("type", "number")](saved["mark"])
 
     def set(self, mark) -> None:
         n, _ = self._latest()
-        write_small_text(self.spark, f"{self.folder}/mark-{n + 1:012d}.json", json.dumps({"mark": mark}))
+        write_small_text(self.spark, f"{self.folder}/mark-{n + 1:012d}.json", json.dumps(_mark_record(mark)))
 
 
 def incremental_resume(
@@ -158,7 +176,6 @@ def incremental_resume(
     column: str,
     dest: str,
     fmt: str = "parquet",
-    fail_before_mark: bool = False,
 ) -> dict:
     """One run of a recurring load that remembers its own mark.
 
@@ -167,8 +184,6 @@ def incremental_resume(
     ``dest/_state``).  A run stopped before
     the mark moved is redone by the next run and replaces its own batch, so no row
     is lost or doubled.  An empty run writes nothing and leaves the mark.
-    ``fail_before_mark`` stops the run between the write and the mark update, as a
-    crash would.
     """
     _check_column(source, column)
     state = MarkState(spark, f"{dest.rstrip('/')}/_state")
@@ -176,11 +191,9 @@ def incremental_resume(
     batch, hi = incremental_append(source, column, mark)
     if hi == mark or hi is None:
         return {"mark": mark, "batch": None}
-    name = "initial" if mark is None else str(mark)
+    name = "initial" if mark is None else re.sub(r"[^0-9A-Za-z.-]", "-", str(mark))
     batch_dir = f"{dest.rstrip('/')}/batch={name}"
     batch.write.format(fmt).mode("overwrite").save(batch_dir)
-    if fail_before_mark:
-        raise RuntimeError("stopped before the mark was advanced")
     state.set(hi)
     log.info("incremental batch %s written, mark %s -> %s", batch_dir, mark, hi)
     return {"mark": hi, "batch": batch_dir}

@@ -290,7 +290,7 @@ def create_blocked_table(spark: SparkSession, table: str, df: DataFrame, key: st
     if mode not in ("range", "hash"):
         raise ValueError("mode must be 'range' or 'hash'")
     version_dir = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    df.withColumn(BLOCK, key_block(F.col(key), block, mode)).write.partitionBy(BLOCK).parquet(version_dir)
+    df.withColumn(BLOCK, key_block(F.col(key), block, mode)).hint("rebalance", BLOCK).write.partitionBy(BLOCK).parquet(version_dir)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     spark.sql(
         f"CREATE TABLE {table} ({cols}, `{BLOCK}` BIGINT) USING parquet PARTITIONED BY (`{BLOCK}`) "
@@ -342,7 +342,8 @@ def merge_into_blocks(
     current = spark.table(table).where(F.col(BLOCK).isin(touched))
     merged = (merge or latest_by_key)(current, d, [key], order_by, current.columns)
     version_dir = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    merged.write.partitionBy(BLOCK).parquet(version_dir)
+    # a block gets as many files as its size asks for, not one from every task
+    merged.hint("rebalance", BLOCK).write.partitionBy(BLOCK).parquet(version_dir)
     existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     for b in touched:
         loc = f"{version_dir}/{BLOCK}={b}"

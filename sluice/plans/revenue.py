@@ -49,8 +49,12 @@ def daily_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def daily_revenue_month(orders: DataFrame, lines: DataFrame, month: str) -> DataFrame:
-    """``daily_revenue`` for the orders of one ``yyyy-MM`` month (filter pushed to the scan)."""
-    return daily_revenue(relational.filter_month(orders, "order_date", month), lines)
+    """``daily_revenue`` for the orders of one ``yyyy-MM`` month (filter pushed to the scan).
+
+    Only the lines of that month's orders are aggregated."""
+    orders = relational.filter_month(orders, "order_date", month)
+    wanted = orders.select(F.col("order_id").alias("order_item_order_id"))
+    return daily_revenue(orders, lines.join(wanted, "order_item_order_id", "left_semi"))
 
 
 def order_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:

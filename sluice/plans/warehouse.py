@@ -18,6 +18,7 @@ from sluice.functions.scalar import drop_delimiters, parse_date, replace_delimit
 from sluice.functions.text import month_text, timestamp_text
 from sluice.operators import audit
 from sluice.operators import warehouse as W
+from sluice.operators.relational import filter_month
 from sluice.plans.revenue import daily_revenue
 from sluice.session import new_run_dir
 from sluice.sources.tables import read_table
@@ -134,11 +135,11 @@ def orders_month_partitions_job(spark: SparkSession, tables_dir: str) -> DataFra
     orders = read_table(spark, tables_dir, "shop_orders")
     month = month_text(F.col("order_date"))
     # one small row per month of data
-    months = sorted(r[0] for r in orders.select(month.alias("m")).distinct().collect())
+    months = sorted(r[0] for r in orders.select(month.alias("m")).distinct().collect() if r[0])
     for m in months:
-        W.table_partition_load(spark, orders.where(month == m), table, "order_month", m)
+        W.table_partition_load(spark, filter_month(orders, "order_date", m), table, "order_month", m)
     if months:
-        W.table_partition_load(spark, orders.where(month == months[0]), table, "order_month", months[0], overwrite=True)
+        W.table_partition_load(spark, filter_month(orders, "order_date", months[0]), table, "order_month", months[0], overwrite=True)
     return spark.table(table)
 
 
