@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sluice.functions.scalar import literal
 from sluice.functions.text import TextDialect
 from sluice.operators import export as X
 from sluice.operators import incremental as inc
@@ -73,9 +74,7 @@ def test_enclosed_text_round_trips_odd_values(spark):
         back = files.quoted_scan(spark, dest, df.schema, dialect)
         got = sorted(tuple(r) for r in back.collect())
         exp = sorted(rows)
-        # an empty unquoted field reads back as NULL in CSV; everything else is exact
-        assert [g for g in got if g[0] != 3] == [e for e in exp if e[0] != 3]
-        assert got[2][2:] == exp[2][2:]
+        assert got == exp
 
 
 def test_compressed_text_uses_codec_extension_and_rejects_unknown(spark, sf0001):
@@ -192,17 +191,23 @@ def test_append_mark_and_text_check_column(spark, sf0001):
         inc.incremental_append(orders, "order_status", None)
 
 
-def test_resume_survives_a_stop_and_a_growing_source(spark, sf0001):
-    changes = read_table(spark, sf0001, "order_changes")
-    seqs = sorted(r[0] for r in changes.select("change_seq").distinct().collect())
+@pytest.mark.parametrize("column", ["change_seq", "updated_at"])
+def test_resume_survives_a_stop_and_a_growing_source(spark, sf0001, monkeypatch, column):
+    changes = read_table(spark, sf0001, "order_changes").where(F.col(column).isNotNull())
+    seqs = sorted(r[0] for r in changes.select(column).distinct().collect())
     cut = seqs[len(seqs) // 2]
     dest = new_run_dir(spark, "resume")
-    first = changes.where(F.col("change_seq") <= cut)
-    with pytest.raises(RuntimeError):
-        inc.incremental_resume(spark, first, "change_seq", dest, fail_before_mark=True)
-    inc.incremental_resume(spark, first, "change_seq", dest)  # redo of the stopped run
-    inc.incremental_resume(spark, changes, "change_seq", dest)
-    rep = inc.incremental_resume(spark, changes, "change_seq", dest)  # nothing new
+    first = changes.where(F.col(column) <= literal(cut))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the mark was advanced")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(inc.MarkState, "set", stop)
+        inc.incremental_resume(spark, first, column, dest)
+    inc.incremental_resume(spark, first, column, dest)  # redo of the stopped run
+    inc.incremental_resume(spark, changes, column, dest)
+    rep = inc.incremental_resume(spark, changes, column, dest)  # nothing new
     assert rep["batch"] is None
     got = inc.read_batches(spark, dest, changes.schema)
     assert got.count() == changes.count()
@@ -294,8 +299,8 @@ def test_staged_export_is_all_or_nothing(spark):
     t = _report(spark, [("a", 1.0, None), ("b", 2.0, None)])
     stage = _report(spark, [])
     rows = spark.createDataFrame([("b", 20.0, None), ("c", 30.0, None)], "order_date string, revenue float, description string")
-    with pytest.raises(X.ExportError):
-        X.export_staged(spark, rows, t, stage, fail_before_publish=True)
+    with pytest.raises(X.ExportError, match="key violation"):
+        X.export_staged(spark, rows, t, stage)
     assert _state(spark, t) == [("a", 1.0), ("b", 2.0)]
     assert _state(spark, stage) == [("b", 20.0), ("c", 30.0)]
     with pytest.raises(X.ExportError):  # leftover stage without clearing
