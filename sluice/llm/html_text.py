@@ -3,8 +3,8 @@
 Menus, notices and other template parts look the same on many pages of a host, whatever
 they are called.  Every element's subtree is hashed, and Spark counts for each host on how
 many different pages a subtree occurs; subtrees that recur are deleted.  Elements whose
-name or class says that they are no article text (navigation, forms, comments, adverts)
-go as well.  Prose inside an article, such as a quoted passage, stays even if it recurs.
+name or class says that they are no article text (navigation, forms, comments, adverts,
+headers outside an article) go as well.  Prose inside an article, such as a quoted passage, stays even if it recurs.
 """
 
 from __future__ import annotations
@@ -96,7 +96,7 @@ class PageParser(HTMLParser):
         above = self.open[-1]
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         marked = tag not in ("html", "body", "main") and bool(named) and not NO_TEXT_WORDS.isdisjoint(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
-        self.open.append(_Element(tag, named, above.hidden or tag in NO_TEXT or marked, above.article or tag in ("article", "main"), len(self.blocks)))
+        self.open.append(_Element(tag, named, above.hidden or tag in NO_TEXT or marked or (tag == "header" and not above.article), above.article or tag in ("article", "main"), len(self.blocks)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in VOID:

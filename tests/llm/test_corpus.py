@@ -126,10 +126,12 @@ def test_main_text_drops_templates_but_keeps_repeated_prose(spark):
         return (f"<html><head><title>t</title></head><body><div class='x'>Site {i % 2}</div><div>We use things</div><article><h1>Title {i}</h1><p>a &amp; b<br>c\n d<p>Same words"
                 f"<div><span>Read more</span><ul><li>here</ul></div></article><section class='comments'><p>hm {i}</p></section><footer>f</footer><script>'</p>'</script></body>")
 
-    pages = [(i, f"http://h/{i}", page(i)) for i in range(12)] + [(20, None, None), (21, "odd", "<p>x<p>y"), (22, "u", "plain")]
+    pages = [(i, f"http://h/{i}", page(i)) for i in range(12)] + [(20, None, None), (21, "odd", "<p>x<p>y"), (22, "u", "plain"),
+                                         (23, "u", "<header>Site</header><p>text"), (24, "u", "<article><header><h1>Title</h1></header>text")]
     got = {r.page_id: r for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got[3].text == "Title 3\na & b c d\nSame words" and got[3].n_chars == len(got[3].text)
     assert (got[20].text, got[21].text, got[22].text) == ("", "x\ny", "plain")
+    assert (got[23].text, got[24].text) == ("text", "Title\ntext")
 
 
 def test_license_notices(spark, odd_docs):
