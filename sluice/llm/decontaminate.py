@@ -32,7 +32,7 @@ CHUNK_BYTES = 1 << 18
 
 
 def words_of(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first text, end text, word hashes, bounds) in chunks; punctuation and case don't count."""
+    """(first text, end text, word hashes, bounds) in chunks; ASCII punctuation doesn't count."""
     data, ends = text_bytes(column)
     for lo, hi in chunks(ends, CHUNK_BYTES):
         part = data[ends[lo]:ends[hi]]
@@ -103,20 +103,16 @@ class ItemIndex:
             self.classes.append(SizeClass(max(1, round(GRID ** step)), items, prints[items], offsets, listed))
 
     def similarity(self, item: int, runs: np.ndarray) -> float:
-        """Largest weighted similarity of the item and an item-sized passage among ``runs``, shingles in text order."""
+        """Weighted similarity of the item and the item-sized passage among ``runs``, shingles in text order, that holds most of it."""
         own = self.shingles[item]
         size = max(1, self.lengths[item] - SHINGLE + 1)
-        found = own[np.minimum(np.searchsorted(own, runs), len(own) - 1)] == runs
-        if not found.any():
-            return 0.0
-        total = self.weight[np.searchsorted(self.known, own)].sum()
-        best = 0.0
-        for first in np.unique(np.clip(np.flatnonzero(found)[[0, -1]] - [0, size - 1], 0, max(0, len(runs) - size))):
-            passage = np.unique(runs[first:first + size])
-            common = np.intersect1d(passage, own, assume_unique=True)
-            inside = self.weight[np.searchsorted(self.known, common)].sum()
-            best = max(best, inside / (total + (len(passage) - len(common)) * self.other_weight))
-        return float(best)
+        weights = self.weight[np.searchsorted(self.known, own)]
+        at = np.minimum(np.searchsorted(own, runs), len(own) - 1)
+        held = np.concatenate([[0.0], np.cumsum(np.where(own[at] == runs, weights[at], 0.0))])
+        first = int(np.argmax(held[size:] - held[:-size])) if len(runs) > size else 0
+        passage = np.unique(runs[first:first + size])
+        common = np.isin(own, passage, assume_unique=True)
+        return float(weights[common].sum() / (weights.sum() + (len(passage) - common.sum()) * self.other_weight))
 
 
 def block(prints: np.ndarray, b: int) -> np.ndarray:
@@ -193,8 +189,8 @@ def benchmark_passages(
     result is empty.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text")).where("item IS NOT NULL AND text IS NOT NULL")
+    texts = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col).cast("string")).alias("text"))
+    items = benchmark.select(F.col(item_col).alias("item"), F.lower(F.col(item_text_col).cast("string")).alias("text")).where("item IS NOT NULL AND text IS NOT NULL")
     schema = T.StructType([T.StructField("id", texts.schema["id"].dataType), T.StructField("item", items.schema["item"].dataType), T.StructField("similarity", T.DoubleType())])
     blocks = max(1, -(-items.count() // items_per_block))
     found = None

@@ -52,6 +52,14 @@ def test_exact_duplicates_match_brute_force(spark, odd_docs):
         assert (row.keep_id, row.group_size) == (min(same)[3], len(same))
 
 
+def test_a_text_with_many_copies_is_settled_across_salts(spark):
+    texts = [(i, ("copy " * (1 + i % 3)).strip() if i % 2 else "same text" + " " * (i % 7)) for i in range(400)]
+    got = exact_duplicates(documents(spark, texts), rows_per_group=10).collect()
+    assert sorted(r.doc_id for r in got) == list(range(400)) and sum(r.kept for r in got) == 4
+    best = {r.keep_id: r.group_size for r in got}
+    assert best == {6: 200, **{next(i for i in range(1, 400, 2) if i % 3 == k): sum(i % 3 == k for i in range(1, 400, 2)) for k in range(3)}}
+
+
 def test_near_duplicates_match_brute_force(spark, odd_docs):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0d]+", (text or "").lower())
@@ -88,7 +96,7 @@ def test_members_that_only_resemble_each_other_are_linked(spark):
 
 def test_benchmark_passages_are_found_despite_case_and_punctuation(spark, odd_docs):
     rng = random.Random(9)
-    items = [invented_text(rng, n) for n in (15, 38, 60)]
+    items = [invented_text(rng, n).replace("a", "é") for n in (15, 38, 60)]
     hidden = f"{invented_text(rng)} {items[1].upper().replace(' ', ', ')} {invented_text(rng, 300)}"
     docs = odd_docs.union(documents(spark, [(100, hidden), (101, items[0])]))
     benchmark = spark.createDataFrame([*enumerate(items), (None, items[2]), (9, None), (10, "")], "item_id long, text string")
