@@ -135,11 +135,6 @@ def min_max(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(*aggs)
 
 
-def cents_sum(c: Column) -> Column:
-    """Exact sum of money values: each rounded to cents as a decimal, summed, then a double."""
-    return F.sum(c.cast("decimal(18,2)")).cast("double")
-
-
 def group_having(
     df: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import audit
-from sluice.operators.relational import override_types
+from sluice.operators.relational import min_max, override_types
 from sluice.session import new_run_dir
 from sluice.sources import imports as I
 from sluice.sources.tables import read_table
@@ -111,8 +111,11 @@ def import_order_lines_keyless_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def import_order_revenue_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The result of an order-revenue query, imported by two readers split on order_id."""
+    """The result of an order-revenue query, imported by two readers split on order_id.
+
+    The orders table tells the range of ids, so the query itself runs once."""
     dest = new_run_dir(spark, "order_revenue") + "/target"
+    orders = read_table(spark, tables_dir, "shop_orders")
     I.import_query(
         spark,
         ORDER_REVENUE_QUERY,
@@ -120,9 +123,10 @@ def import_order_revenue_query_job(spark: SparkSession, tables_dir: str) -> Data
         2,
         dest,
         frames={
-            "orders": read_table(spark, tables_dir, "shop_orders"),
+            "orders": orders,
             "lines": read_table(spark, tables_dir, "order_lines"),
         },
+        boundary=min_max(orders, ["order_id"]),
     )
     return spark.read.parquet(dest).drop(I.SPLIT)
 

@@ -8,7 +8,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.products import accepted_products
 from sluice.functions.scalar import row_total
 from sluice.operators import relational, udf
 from sluice.sources.tables import read_table
@@ -59,28 +58,23 @@ def map_rows_custom_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return udf.map_rows(settled, _clean_status, "string", ["order_status"], "status_clean")
 
 
-PRICE_BANDS_SCHEMA = "category_id int, band string, products long, min_price double, max_price double"
+MAIN_LINES_SCHEMA = "order_id long, order_item_id long, subtotal double, running_share double"
 
 
-def _price_bands(group: pd.DataFrame) -> pd.DataFrame:
-    """One row per price band of a category: below 50, 50 to 200, above 200."""
-    prices = group["product_price"].dropna()
-    bands = pd.cut(prices, [float("-inf"), 50, 200, float("inf")], labels=["low", "mid", "high"], right=False)
-    out = prices.groupby(bands, observed=True).agg(["count", "min", "max"]).reset_index()
-    return pd.DataFrame({
-        "category_id": group["category_id"].iloc[0],
-        "band": out.iloc[:, 0].astype(str),
-        "products": out["count"].astype("int64"),
-        "min_price": out["min"],
-        "max_price": out["max"],
-    })
+def _main_lines(order: pd.DataFrame) -> pd.DataFrame:
+    """The fewest lines that make up 80 % of an order's value, dearest first."""
+    lines = order.sort_values(["subtotal", "order_item_id"], ascending=[False, True])
+    running = lines["subtotal"].cumsum() / lines["subtotal"].sum()
+    return lines.assign(running_share=running)[running.shift(fill_value=0) < 0.8]
 
 
 def flat_map_groups_custom_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A caller's function turning each category's products into one row per price band."""
-    products = accepted_products(read_table(spark, tables_dir, "product_lines"))
-    return udf.flat_map_groups(products.select("category_id", "product_price"), ["category_id"], _price_bands,
-                               PRICE_BANDS_SCHEMA)
+    """A caller's function picking the lines that make up most of each order's value.
+
+    Groups are orders, so none grows with the table."""
+    lines = read_table(spark, tables_dir, "order_lines").where("order_item_order_id IS NOT NULL AND order_item_subtotal > 0")
+    lines = lines.select(F.col("order_item_order_id").alias("order_id"), "order_item_id", F.col("order_item_subtotal").alias("subtotal")).distinct()
+    return udf.flat_map_groups(lines, ["order_id"], _main_lines, MAIN_LINES_SCHEMA)
 
 
 def seeded_row_total_job(spark: SparkSession, tables_dir: str, seed: int = 5) -> DataFrame:

@@ -355,6 +355,7 @@ def import_query(
     conn: JdbcConnection | None = None,
     fmt: str = "parquet",
     frames: dict[str, DataFrame] | None = None,
+    boundary=None,
 ) -> dict:
     """Import the result of a free-form query.
 
@@ -363,6 +364,9 @@ def import_query(
     across readers.  The query needs an exact target directory and either a split
     column or a single reader.  Without ``conn`` the query runs in Spark SQL over
     the session's tables and views, and over ``frames`` named as ``{name}`` in it.
+
+    Without a ``boundary`` (literals or a boundary query, see ``import_bounded``) the
+    query runs once more to find the range of the split column.
     """
     if target_dir is None:
         raise ValueError("a query import needs an exact target directory")
@@ -377,7 +381,10 @@ def import_query(
         _require_new(spark, target_dir)
         _write(source.frame(spark).repartition(1), target_dir, fmt)
         return {"splits": 1}
-    return import_by_key_range(spark, source, split_by, n, target_dir, fmt=fmt)
+    if boundary is None:
+        return import_by_key_range(spark, source, split_by, n, target_dir, fmt=fmt, one_file_per_split=False)
+    lo, hi = boundary_values(spark, boundary)
+    return import_by_key_range(spark, source, split_by, n, target_dir, fmt=fmt, bounds=(lo, hi), one_file_per_split=False)
 
 
 def import_all_tables(

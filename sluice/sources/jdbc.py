@@ -50,16 +50,20 @@ class JdbcConnection:
         return opts
 
 
+#: A database's timestamps carry no zone; they are read as they stand, whatever the session's zone.
+READ_OPTIONS = {"preferTimestampNTZ": "true"}
+
+
 def read_jdbc(spark: SparkSession, conn: JdbcConnection, table_or_query: str) -> DataFrame:
     """A table name, or ``(SELECT ...) alias`` for a query the database runs itself."""
-    return spark.read.format("jdbc").options(**conn.options(), dbtable=table_or_query).load()
+    return spark.read.format("jdbc").options(**{**READ_OPTIONS, **conn.options()}, dbtable=table_or_query).load()
 
 
 def read_jdbc_predicates(
     spark: SparkSession, conn: JdbcConnection, table_or_query: str, predicates: list[str]
 ) -> DataFrame:
     """One reader (partition) per WHERE predicate."""
-    props = conn.options()
+    props = {**READ_OPTIONS, **conn.options()}
     url = props.pop("url")
     return spark.read.jdbc(url, table_or_query, predicates=predicates, properties=props)
 

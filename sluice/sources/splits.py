@@ -58,11 +58,6 @@ typed_literal = literal
 # ---- temporal columns -----------------------------------------------------------------
 
 
-def temporal_unit(value) -> str:
-    """Split unit of a temporal bound: whole days for dates, seconds for timestamps."""
-    return "second" if isinstance(value, dt.datetime) else "day"
-
-
 def temporal_offset(c: Column, lo) -> Column:
     """Whole units (seconds or days) from ``lo`` to ``c``."""
     if isinstance(lo, dt.datetime):

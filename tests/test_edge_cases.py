@@ -130,10 +130,12 @@ def test_custom_functions_see_every_row(spark, sf0001):
     assert statuses and all(s == s.strip().upper() for s in statuses)
     wanted = read_table(spark, sf0001, "shop_orders").where(F.upper(F.trim("order_status")).isin(list(statuses)))
     assert orders.count() == wanted.count()
-    bands = operations.flat_map_groups_custom_job(spark, sf0001)
-    products = operations.accepted_products(read_table(spark, sf0001, "product_lines"))
-    assert bands.agg(F.sum("products")).first()[0] == products.where("product_price IS NOT NULL").count()
-    assert bands.where("min_price > max_price OR (band = 'low' AND max_price >= 50) OR (band = 'high' AND min_price < 200)").isEmpty()
+    main = operations.flat_map_groups_custom_job(spark, sf0001).toPandas()
+    lines = read_table(spark, sf0001, "order_lines").toPandas().drop_duplicates().query("order_item_subtotal > 0")
+    worth = lines.groupby("order_item_order_id").order_item_subtotal.sum()
+    found = main.groupby("order_id").subtotal.agg(["sum", "min"])
+    assert set(found.index) == set(worth.index)
+    assert (found["sum"] >= 0.8 * worth - 1e-6).all() and (found["sum"] - found["min"] < 0.8 * worth + 1e-6).all()
 
 
 def test_file_profile_counts_every_row_once(spark, sf0001):
