@@ -2,7 +2,7 @@
 
 Menus, notices and other template parts look the same on many pages of a host, whatever
 they are called.  Every element's subtree is hashed, and Spark counts for each host on how
-many different pages a subtree occurs; subtrees that recur are deleted.  Elements whose
+many different pages a subtree occurs; subtrees that recur on a large share of them are deleted.  Elements whose
 name or class says that they are no article text (navigation, forms, comments, adverts,
 headers outside an article) go as well.  Prose inside an article, such as a quoted passage, stays even if it recurs.
 """
@@ -129,7 +129,7 @@ class PageParser(HTMLParser):
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Subtrees with article text on them, and a hash of the page's whole article text."""
+    """Every page's subtrees, whether they hold article text, and a hash of its whole article text; a null subtree stands for the page."""
     for batch in batches:
         rows = []
         for page, host, html in zip(*(c.to_pylist() for c in batch.columns)):
@@ -137,6 +137,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             main = parser.main_blocks()
             text = "\n".join(b[0] for b, kept in zip(parser.blocks, main) if kept)
             content = zlib.crc32(text.encode("utf-8", "replace")) << 31 ^ len(text)
+            rows.append((page, host, content, None, False))
             rows += [(page, host, content, value, any(main[first:end])) for value, first, end in dict.fromkeys(parser.subtrees)]
         columns = list(zip(*rows)) or [()] * 5
         yield pa.RecordBatch.from_arrays(
@@ -159,12 +160,13 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page", "url", "text"])
 
 
-def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = 10) -> DataFrame:
+def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = 10, min_share: float = 0.25) -> DataFrame:
     """The id and URL columns, ``text`` and ``n_chars`` (its code points) for every page.
 
     White space inside a block becomes one space; blocks are joined by a line break.  A
-    subtree counts as template when it occurs on at least ``min_pages`` pages of a host whose
-    article texts differ.  Null and empty pages have an empty text; pages with a null or odd URL share
+    subtree counts as template when it occurs on at least ``min_pages`` pages of a host and on
+    at least ``min_share`` of them, so what a few pages of a large host share stays; pages with
+    the same article text count once.  Null and empty pages have an empty text; pages with a null or odd URL share
     one host.  Rows that repeat an id lose the templates of all of them.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col).cast("string"), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
@@ -172,7 +174,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     page_type = rows.schema["page"]
     schema = T.StructType([page_type, T.StructField("host", T.StringType()), T.StructField("content", T.LongType()), T.StructField("subtree", T.LongType()), T.StructField("shown", T.BooleanType())])
     subtrees = saved(rows.select("page", "host", "html").mapInArrow(_subtrees, schema), "subtrees")
-    recurring = subtrees.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
+    hosts = subtrees.where(F.col("subtree").isNull()).select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    recurring = subtrees.where(F.col("subtree").isNotNull()).select("host", "subtree", "content").distinct().groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
+    recurring = recurring.join(hosts, "host").where(F.col("count") >= F.col("pages") * min_share).select("host", "subtree")
     on_page = saved(
         subtrees.where("shown").join(recurring, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template")), "templates")
     out = T.StructType([page_type, rows.schema["url"], T.StructField("text", T.StringType())])

@@ -142,6 +142,22 @@ def test_main_text_drops_templates_but_keeps_repeated_prose(spark):
     assert (got[23].text, got[24].text) == ("text", "Title\ntext")
 
 
+def test_main_text_keeps_what_few_pages_of_a_large_host_share(spark):
+    def page(i):
+        shared = i % 8 == 0
+        if i % 2:
+            return f"<div>Site menu</div><p>Text {i}</p>"
+        if i % 16 == 8:
+            return f"<div>Site menu</div><p>Text {i}</p><p>Prices include tax</p>"
+        extra = "<ul><li>red<li>blue</ul><table><tr><td>Weight<td>2 kg</tr><tr><td>Number<td>%d</tr></table>" % i if shared else ""
+        return f"<div>Site menu</div><article><p>Text {i}</p>{extra}</article>"
+
+    pages = spark.createDataFrame([(i, f"http://large/{i}", page(i)) for i in range(200)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text(pages).collect()}
+    assert got[16] == "Text 16\nred\nblue\nWeight\n2 kg\nNumber\n16"
+    assert got[8] == "Text 8\nPrices include tax" and got[1] == "Text 1"
+
+
 def test_license_notices(spark, odd_docs):
     docs = odd_docs.union(documents(spark, [(50, "a b\nReleased under the MIT license.\nc"), (51, "Licensed under the Apache License, version 2.0!")]))
     assert {(r.doc_id, r.license) for r in license_notices(docs).collect()} == {(50, "MIT notice"), (51, "Apache-2.0 notice")}
