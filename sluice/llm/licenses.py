@@ -4,7 +4,8 @@ Text and templates are cut into overlapping windows of word shingles.  A band is
 smallest hash of a window under one permutation; a text whose bands meet those of a
 template is a candidate.  A window that shares 80 % of its shingles with one of a
 template's windows meets it in at least one of ``BANDS`` bands with a chance of
-1 - 0.2 ** BANDS, over 99 % with the default, and a notice has several windows.
+1 - 0.2 ** BANDS, over 99 % with the default, and equal windows always meet.  Windows start
+at every shingle, so a notice is found wherever it stands in the text.
 Candidates are verified by the exact share of the template's shingles that the text holds.
 """
 
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5
 BANDS = 3
-#: Shingles in a window, and the step from one window of a text to the next.
-WINDOW, STEP = 4, 2
+#: Shingles in a window.
+WINDOW = 4
 
 #: Short notices and the leading sentences of widely used licences.
 TEMPLATES = {
@@ -47,18 +48,18 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _shingles(text: Column) -> Column:
     """Hashes of all runs of five words, in text order; case and punctuation don't count."""
     words = F.filter(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^a-z0-9\x{80}-\x{10FFFF}]+"), lambda w: w != "")
-    return _once(F.transform(words, lambda w: F.xxhash64(w)), lambda w: F.transform(_starts(w, SHINGLE, 1), lambda i: F.xxhash64(F.slice(w, i, SHINGLE))))
+    return _once(F.transform(words, lambda w: F.xxhash64(w)), lambda w: F.transform(_starts(w, SHINGLE), lambda i: F.xxhash64(F.slice(w, i, SHINGLE))))
 
 
-def _starts(values: Column, size: int, step: int) -> Column:
+def _starts(values: Column, size: int) -> Column:
     """First positions of the windows of ``size`` values."""
-    return F.when(F.size(values) >= size, F.sequence(F.lit(1), F.size(values) - (size - 1), F.lit(step))).otherwise(F.array().cast("array<int>"))
+    return F.when(F.size(values) >= size, F.sequence(F.lit(1), F.size(values) - (size - 1), F.lit(1))).otherwise(F.array().cast("array<int>"))
 
 
-def _bands(runs: Column, band: int, step: int) -> Column:
+def _bands(runs: Column, band: int) -> Column:
     """Smallest hash of each window under one permutation."""
     mixed = F.transform(runs, lambda x: F.xxhash64(x, F.lit(band)))
-    return _once(mixed, lambda m: F.transform(_starts(m, WINDOW, step), lambda i: F.array_min(F.slice(m, i, WINDOW))))
+    return _once(mixed, lambda m: F.transform(_starts(m, WINDOW), lambda i: F.array_min(F.slice(m, i, WINDOW))))
 
 
 def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, id_col: str = "doc_id", text_col: str = "text", minimum: float = 0.8) -> DataFrame:
@@ -72,7 +73,7 @@ def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, id
     spark = docs.sparkSession
     given = F.explode(F.create_map(*[F.lit(x) for pair in (templates or TEMPLATES).items() for x in pair])).alias("license", "text")
     known = spark.range(1).select(given).select("license", _shingles(F.col("text")).alias("runs")).where(F.size("runs") > 0)
-    known = known.select("license", F.array_distinct("runs").alias("runs"), *[_bands(F.col("runs"), b, 1).alias(f"band_{b}") for b in range(BANDS)]).collect()
+    known = known.select("license", F.array_distinct("runs").alias("runs"), *[_bands(F.col("runs"), b).alias(f"band_{b}") for b in range(BANDS)]).collect()
     short = [r for r in known if len(r["runs"]) < WINDOW]
 
     def constant(values) -> Column:
@@ -80,7 +81,7 @@ def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, id
 
     def met(runs: Column) -> Column:
         """Bands that the text shares with any template."""
-        bands = [F.array_intersect(_bands(runs, b, STEP), constant(x for r in known for x in r[f"band_{b}"])).alias(f"band_{b}") for b in range(BANDS)]
+        bands = [F.array_intersect(_bands(runs, b), constant(x for r in known for x in r[f"band_{b}"])).alias(f"band_{b}") for b in range(BANDS)]
         return F.struct(F.array_intersect(runs, constant(x for r in short for x in r["runs"])).alias("single"), *bands)
 
     def verified(runs: Column, shared: Column) -> Column:

@@ -163,6 +163,12 @@ def test_license_notices(spark, odd_docs):
     assert {(r.doc_id, r.license) for r in license_notices(docs).collect()} == {(50, "MIT notice"), (51, "Apache-2.0 notice")}
 
 
+def test_license_notice_is_found_at_any_place_at_the_end_of_a_text(spark):
+    rng = random.Random(5)
+    docs = documents(spark, [(i, f"{invented_text(rng, 20 + i % 2)} Licensed under the Apache License, Version 2.0") for i in range(1000)])
+    assert license_notices(docs).where("license = 'Apache-2.0 notice' and containment = 1").count() == 1000
+
+
 def test_mixture_gives_shortages_to_siblings_first(spark):
     rows = [(i, "w " * 10, *leaf) for i, leaf in enumerate([("a", "x")] * 10 + [("a", "y")] * 200 + [("b", "z")] * 400 + [("b", None)] * 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
