@@ -7,6 +7,8 @@ template's windows meets it in at least one of ``BANDS`` bands with a chance of
 1 - 0.2 ** BANDS, over 99 % with the default, and equal windows always meet.  Windows start
 at every shingle, so a notice is found wherever it stands in the text.
 Candidates are verified by the exact share of the template's shingles that the text holds.
+Versions of a licence differ in few words, so the notice of one holds most of the others:
+of templates that match the same passage, only the one that explains most of it is kept.
 """
 
 from __future__ import annotations
@@ -30,7 +32,11 @@ TEMPLATES = {
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3",
     "GPL-2.0 notice": "This work is licensed under the GNU General Public License, version 2",
-    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "GPL": "is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "GPL notice": "This work is licensed under the GNU General Public License",
+    "AGPL": "is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "LGPL": "is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "LGPL-2.0": "is free software: you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "CC-BY-4.0 notice": "Licensed under CC BY 4.0",
@@ -66,7 +72,8 @@ def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, id
     """Pairs of a document and a licence whose notice it holds: the id column, ``license`` and ``containment``.
 
     ``containment`` is the share of the notice's distinct five-word shingles that occur in
-    the text.  Templates shorter than a window are sought by their single shingles; those
+    the text.  A licence is left out if another one matches all that it matches and more, or
+    the same with a higher containment.  Templates shorter than a window are sought by their single shingles; those
     of fewer than five words are ignored.  Null, empty and short texts match nothing.
     Rows that repeat an id are reported each.  Other columns are ignored.
     """
@@ -90,9 +97,16 @@ def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, id
             candidate = F.arrays_overlap(shared["single"], constant(r["runs"]))
             if r not in short:
                 candidate = F.greatest(*[F.arrays_overlap(shared[f"band_{b}"], constant(r[f"band_{b}"])) for b in range(BANDS)])
-            share = F.size(F.array_intersect(runs, constant(r["runs"]))) / len(r["runs"])
-            found.append(F.when(candidate, F.struct(F.lit(r["license"]).alias("license"), share.alias("containment"))))
+            held = F.array_intersect(runs, constant(r["runs"]))
+            found.append(F.when(candidate, F.struct(F.lit(r["license"]).alias("license"), (F.size(held) / len(r["runs"])).alias("containment"), held.alias("held"))))
         return F.filter(F.array(*found), lambda c: c.isNotNull() & (c["containment"] >= minimum))
 
-    notices = _once(_shingles(F.col(text_col)), lambda runs: _once(met(runs), lambda shared: verified(runs, shared)))
-    return docs.select(F.col(id_col), F.inline(notices))
+    def explained_better(one: Column, other: Column) -> Column:
+        more = (F.size(other["held"]) > F.size(one["held"])) | (other["containment"] > one["containment"])
+        return more & (F.size(F.array_except(one["held"], other["held"])) == 0)
+
+    def best(found: Column) -> Column:
+        return F.filter(found, lambda one: ~F.exists(found, lambda other: explained_better(one, other)))
+
+    notices = _once(_shingles(F.col(text_col)), lambda runs: _once(met(runs), lambda shared: _once(verified(runs, shared), best)))
+    return docs.select(F.col(id_col), F.inline(notices)).drop("held")

@@ -169,6 +169,14 @@ def test_license_notice_is_found_at_any_place_at_the_end_of_a_text(spark):
     assert license_notices(docs).where("license = 'Apache-2.0 notice' and containment = 1").count() == 1000
 
 
+def test_license_notice_names_one_version(spark):
+    gpl = "This work is licensed under the GNU General Public License"
+    terms = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    texts = [f"{gpl}, version 3", f"{gpl}, version 2.", f"{gpl}.", f"{gpl}, version 2. x {gpl}, version 3.", terms.format("Affero "), terms.format("Lesser "), terms.format(""), terms.format("Library ").replace("program", "library")]
+    got = sorted((r.doc_id, r.license) for r in license_notices(documents(spark, list(enumerate(texts)))).collect())
+    assert got == [(0, "GPL-3.0 notice"), (1, "GPL-2.0 notice"), (2, "GPL notice"), (3, "GPL-2.0 notice"), (3, "GPL-3.0 notice"), (4, "AGPL"), (5, "LGPL"), (6, "GPL"), (7, "LGPL-2.0")]
+
+
 def test_mixture_gives_shortages_to_siblings_first(spark):
     rows = [(i, "w " * 10, *leaf) for i, leaf in enumerate([("a", "x")] * 10 + [("a", "y")] * 200 + [("b", "z")] * 400 + [("b", None)] * 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
