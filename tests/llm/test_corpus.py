@@ -3,10 +3,12 @@ import base64
 import hashlib
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.llm import jobs
 from sluice.llm.decontaminate import benchmark_passages
 from sluice.llm.exact_dedup import exact_duplicates
 from sluice.llm.html_text import main_text
@@ -15,6 +17,7 @@ from sluice.llm.mixing import mix_sources
 from sluice.llm.near_dedup import drop_near_duplicates, near_duplicates
 from sluice.llm.quality import quality_scores, train_quality
 from sluice.llm.sharding import communication_matrix, shuffle_into_shards
+from sluice.llm.storage import saved
 from sluice.llm.toxicity import toxicity_scores
 from sluice.llm.warc import read_warc, write_warc
 
@@ -115,6 +118,17 @@ def test_shards_are_exact_and_keep_every_row(spark, odd_docs):
     assert [sum(r) for r in matrix] == [7, 0, 2_000_000_000] and [sum(c) for c in zip(*matrix)] == [1_000_000_003, 1_000_000_004]
 
 
+def test_shards_hold_whole_documents(spark, sf0001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(jobs, "saved", lambda rows, name: stored.append(saved(rows, name)) or stored[-1])
+    got = {r.doc_id: (r["size"], r.text_crc32, r.shard, r.slot) for r in jobs.shuffled_shards_job(spark, sf0001).collect()}
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    assert stored[0].select(docs.columns).exceptAll(docs).isEmpty() and stored[0].count() == docs.count() == len(got)
+    for r in stored[0].collect():
+        data = (r.text or "").encode()
+        assert got[r.doc_id] == (len(data) + 8, zlib.crc32(data), r.shard, r.slot)
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archives_survive_records_inside_payloads(spark, tmp_path, compression):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 4\r\n\r\nabcd\r\n\r\n"  # made up to mislead the reader
