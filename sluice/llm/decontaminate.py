@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.llm.storage import saved
 from sluice.llm.words import PUNCTUATION, chunks, shingle_hashes, text_bytes, word_hashes, word_spans
 
 RADIUS = 15
@@ -73,9 +74,13 @@ class SizeClass:
 
 
 class ItemIndex:
-    """Benchmark items, searchable by fingerprint; ``texts`` are few enough to broadcast."""
+    """Benchmark items, searchable by fingerprint; ``texts`` are few enough to broadcast.
 
-    def __init__(self, ids: list, texts: list[str]):
+    If they are only a part of the benchmark, ``total`` is the number of all its items and
+    ``shared`` maps those of their shingles that several of all items have to how many do.
+    """
+
+    def __init__(self, ids: list, texts: list[str], total: int | None = None, shared: dict[int, int] | None = None):
         self.ids, self.shingles, self.lengths = ids, [], []
         prints, column = [], pa.array(texts, pa.string())
         for lo, hi, words, bounds in words_of(column):
@@ -86,8 +91,11 @@ class ItemIndex:
             self.lengths += np.diff(bounds).tolist()
         # a shingle that many items share says less about any one of them
         self.known, shared_by = np.unique(np.concatenate([*self.shingles, np.zeros(0, np.uint64)]), return_counts=True)
-        self.weight = np.log1p(len(ids) / shared_by)
-        self.other_weight = np.log1p(len(ids))
+        if shared:
+            shared_by[np.searchsorted(self.known, np.array(list(shared), np.int64).view(np.uint64))] = list(shared.values())
+        total = len(ids) if total is None else total
+        self.weight = np.log1p(total / shared_by)
+        self.other_weight = np.log1p(total)
         self.classes = []
         lengths, prints = np.array(self.lengths), np.concatenate([*prints, np.zeros(0, np.uint64)])
         self.longest = max([1, *(round(GRID ** (round(np.log(n) / np.log(GRID)))) for n in self.lengths if n)])
@@ -172,6 +180,17 @@ def _search(index, minimum: float):
     return search
 
 
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every item's distinct shingles, with the item's block."""
+    for batch in batches:
+        blocks, texts = batch.columns
+        for lo, hi, words, bounds in words_of(texts):
+            runs, run_bounds = shingle_hashes(words, bounds, SHINGLE)
+            own = [np.unique(runs[run_bounds[i]:run_bounds[i + 1]]) for i in range(hi - lo)]
+            of = np.repeat(np.arange(lo, hi), [len(o) for o in own])
+            yield pa.RecordBatch.from_arrays([blocks.take(pa.array(of)), pa.array(np.concatenate(own).astype(np.uint64).view(np.int64))], ["block", "shingle"])
+
+
 def batch_type(ids: list) -> pa.DataType:
     return pa.array(ids).type
 
@@ -183,7 +202,8 @@ def benchmark_passages(
     """Pairs of a document and a benchmark item that it contains, with their ``similarity``.
 
     Case and ASCII punctuation don't count.  The benchmark is searched in blocks of about
-    ``items_per_block`` items, each broadcast; documents are never collected or shuffled.
+    ``items_per_block`` items, each broadcast; shingles are weighted by how many items of the
+    whole benchmark share them, so the blocks don't change the result.  Documents are never collected or shuffled.
     Null, empty or wordless texts and items match nothing; items with a null id are
     skipped, documents with one are reported with it.  Without items or documents the
     result is empty.
@@ -192,11 +212,17 @@ def benchmark_passages(
     texts = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col).cast("string")).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item"), F.lower(F.col(item_text_col).cast("string")).alias("text")).where("item IS NOT NULL AND text IS NOT NULL")
     schema = T.StructType([T.StructField("id", texts.schema["id"].dataType), T.StructField("item", items.schema["item"].dataType), T.StructField("similarity", T.DoubleType())])
-    blocks = max(1, -(-items.count() // items_per_block))
+    total = items.count()
+    blocks = max(1, -(-total // items_per_block))
+    block_of = F.pmod(F.xxhash64("item"), F.lit(blocks))
+    if blocks > 1:
+        shingles = items.select(block_of.alias("block"), "text").mapInArrow(_item_shingles, "block long, shingle long")
+        shared = saved(shingles.groupBy("shingle").agg(F.count("*").alias("items"), F.collect_set("block").alias("blocks")).where("items > 1"), "shared_shingles")
     found = None
     for b in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == b).orderBy("item", "text").collect()
-        index = spark.sparkContext.broadcast(ItemIndex([r["item"] for r in rows], [r["text"] for r in rows]))
+        rows = items.where(block_of == b).orderBy("item", "text").collect()
+        counts = {r["shingle"]: r["items"] for r in shared.where(F.array_contains("blocks", F.lit(b).cast("long"))).collect()} if blocks > 1 else None
+        index = spark.sparkContext.broadcast(ItemIndex([r["item"] for r in rows], [r["text"] for r in rows], total, counts))
         part = texts.mapInArrow(_search(index, minimum), schema) if rows else spark.createDataFrame([], schema)
         found = part if found is None else found.union(part)
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "similarity")

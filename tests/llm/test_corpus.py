@@ -108,6 +108,16 @@ def test_benchmark_passages_are_found_despite_case_and_punctuation(spark, odd_do
     assert benchmark_passages(docs, benchmark.limit(0)).isEmpty()
 
 
+def test_benchmark_similarity_does_not_depend_on_blocks(spark):
+    rng = random.Random(8)
+    common = invented_text(rng, 20)
+    items = [f"{common} {invented_text(rng, 40)}" for _ in range(12)]
+    docs = documents(spark, [(i, " ".join([invented_text(rng, 50), *t.split()[:-3], invented_text(rng, 50)])) for i, t in enumerate(items)])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    whole, parts = ({(r.doc_id, r.item_id): round(r.similarity, 9) for r in benchmark_passages(docs, benchmark, items_per_block=n).collect()} for n in (1000, 3))
+    assert len(whole) == 12 and parts == whole
+
+
 def test_shards_are_exact_and_keep_every_row(spark, odd_docs):
     rows = shuffle_into_shards(odd_docs.repartition(3), 5, rows_per_block=2)
     got = rows.collect()
