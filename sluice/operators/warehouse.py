@@ -100,10 +100,10 @@ def table_create_only(spark: SparkSession, df: DataFrame, table: str, fmt: Table
     _writer(df, fmt, "errorifexists").saveAsTable(table)
 
 
-def table_partition_load(spark: SparkSession, df: DataFrame, table: str, key: str, value: str,
+def table_partition_load(spark: SparkSession, df: DataFrame, table: str, key: str, value: str | None,
                          overwrite: bool = False, fmt: TableFormat = PARQUET) -> None:
     """Load ``df`` into the static partition ``key = value``; overwrite replaces only
-    that partition."""
+    that partition.  ``None`` is the partition of rows without a key."""
     data_cols = [c for c in df.columns if c != key]
     if not table_exists(spark, table):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != key)
@@ -113,10 +113,10 @@ def table_partition_load(spark: SparkSession, df: DataFrame, table: str, key: st
     view = f"_load_{uuid.uuid4().hex[:10]}"
     df.select(*data_cols).createOrReplaceTempView(view)
     verb = "OVERWRITE" if overwrite else "INTO"
-    safe = value.replace("'", "''")
+    literal = "NULL" if value is None else "'" + value.replace("'", "''") + "'"
     cols = ", ".join(f"`{c}`" for c in data_cols)
     try:
-        spark.sql(f"INSERT {verb} {table} PARTITION (`{key}` = '{safe}') SELECT {cols} FROM {view}")
+        spark.sql(f"INSERT {verb} {table} PARTITION (`{key}` = {literal}) SELECT {cols} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 

@@ -129,17 +129,21 @@ def table_stats_order_lines_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def orders_month_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders loaded month by month into static partitions; the first month is reloaded
-    in overwrite mode, which replaces only that partition."""
+    in overwrite mode, which replaces only that partition.  Orders without a date go to
+    the partition of the null month."""
     db, _ = new_database(spark)
     table = f"{db}.orders_by_month"
     orders = read_table(spark, tables_dir, "shop_orders")
     month = month_text(F.col("order_date"))
     # one small row per month of data
-    months = sorted(r[0] for r in orders.select(month.alias("m")).distinct().collect() if r[0])
+    found = {r[0] for r in orders.select(month.alias("m")).distinct().collect()}
+    months = sorted(found - {None})
     for m in months:
         W.table_partition_load(spark, filter_month(orders, "order_date", m), table, "order_month", m)
     if months:
         W.table_partition_load(spark, filter_month(orders, "order_date", months[0]), table, "order_month", months[0], overwrite=True)
+    if None in found:
+        W.table_partition_load(spark, orders.where(F.col("order_date").isNull()), table, "order_month", None)
     return spark.table(table)
 
 

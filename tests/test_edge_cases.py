@@ -1,14 +1,16 @@
 """Small and odd inputs, file counts, plans and failure cases, with expected rows written by hand."""
 import glob
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows, duck
 from sluice.functions.text import month_text
 from sluice.operators import export as X
 from sluice.operators import relational, sinks
 from sluice.operators import warehouse as W
-from sluice.plans import exports, imports, landing, operations
+from sluice.plans import exports, imports, landing, operations, warehouse
 from sluice.plans.revenue import daily_revenue_month
 from sluice.session import new_run_dir
 from sluice.sources import files
@@ -140,3 +142,9 @@ def test_file_profile_counts_every_row_once(spark, sf0001):
     profile = imports.order_lines_file_profile_job(spark, sf0001).collect()
     assert len(profile) == 4 and sum(r.row_count for r in profile) == read_table(spark, sf0001, "order_lines").count()
     assert all(r.file_bytes > 0 for r in profile)
+
+
+def test_orders_without_a_date_stay_in_the_month_table(spark, sf0001, tmp_path):
+    duckdb.sql(f"COPY (SELECT * REPLACE (CASE WHEN order_id % 7 > 0 THEN order_date END AS order_date) FROM '{sf0001}/shop_orders.parquet' ORDER BY order_id LIMIT 20) "
+               f"TO '{tmp_path}/shop_orders.parquet' (FORMAT parquet)")
+    assert_same_rows(warehouse.orders_month_partitions_job(spark, str(tmp_path)), duck(str(tmp_path), warehouse.ORDERS_MONTH_PARTITIONS_SQL))
