@@ -9,6 +9,7 @@ from sluice.llm.decontaminate import benchmark_passages
 from sluice.llm.exact_dedup import exact_duplicates
 from sluice.llm.html_text import main_text
 from sluice.llm.licenses import license_notices
+from sluice.llm.line_dedup import drop_repeated_lines
 from sluice.llm.mixing import mix_sources
 from sluice.llm.near_dedup import near_duplicates
 from sluice.llm.quality import quality_scores, train_quality
@@ -105,3 +106,8 @@ def source_mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document goes into a mixture of as many tokens as the corpus has, by domain, language and source."""
     docs = with_domain(_table(spark, tables_dir, "documents"))
     return mix_sources(docs, ["domain", "lang", "source"], 1.0, LANGUAGE_WEIGHTS).select("doc_id", "domain", "lang", "source", "tokens", "copies")
+
+
+def repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier documents, and the digest of what stays."""
+    return drop_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
