@@ -14,7 +14,6 @@ from sluice.llm.mixing import mix_sources
 from sluice.llm.near_dedup import near_duplicates
 from sluice.llm.quality import quality_scores, train_quality
 from sluice.llm.sharding import shuffle_into_shards
-from sluice.llm.storage import saved
 from sluice.llm.toxicity import toxicity_scores
 from sluice.llm.warc import PAGE_URN, read_warc, write_warc
 from sluice.session import new_run_dir
@@ -49,10 +48,10 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shuffled_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents dealt at random into 24 shards whose row counts differ by one at most, as the stored shards hold them."""
-    stored = saved(shuffle_into_shards(_table(spark, tables_dir, "documents"), 24), "shards")
+    """All documents dealt at random into 24 shards whose row counts differ by one at most; size and CRC are those of the dealt texts."""
+    dealt = shuffle_into_shards(_table(spark, tables_dir, "documents"), 24)
     data = F.coalesce("text", F.lit("")).cast("binary")
-    return stored.select(
+    return dealt.select(
         "doc_id", (F.length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
