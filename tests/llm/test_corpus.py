@@ -3,6 +3,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import pytest
@@ -11,13 +12,12 @@ from pyspark.sql import functions as F
 from sluice.llm import jobs
 from sluice.llm.decontaminate import benchmark_passages
 from sluice.llm.exact_dedup import exact_duplicates
-from sluice.llm.html_text import main_text
+from sluice.llm.html_text import PageParser, main_text
 from sluice.llm.licenses import license_notices
 from sluice.llm.mixing import mix_sources
 from sluice.llm.near_dedup import drop_near_duplicates, near_duplicates
 from sluice.llm.quality import quality_scores, train_quality
 from sluice.llm.sharding import communication_matrix, shuffle_into_shards
-from sluice.llm.storage import saved
 from sluice.llm.toxicity import toxicity_scores
 from sluice.llm.warc import read_warc, write_warc
 
@@ -129,14 +129,18 @@ def test_shards_are_exact_and_keep_every_row(spark, odd_docs):
 
 
 def test_shards_hold_whole_documents(spark, sf0001, monkeypatch):
-    stored = []
-    monkeypatch.setattr(jobs, "saved", lambda rows, name: stored.append(saved(rows, name)) or stored[-1])
-    got = {r.doc_id: (r["size"], r.text_crc32, r.shard, r.slot) for r in jobs.shuffled_shards_job(spark, sf0001).collect()}
+    dealt = []
+    monkeypatch.setattr(jobs, "shuffle_into_shards", lambda docs, shards: dealt.append(shuffle_into_shards(docs, shards)) or dealt[-1])
+    result = jobs.shuffled_shards_job(spark, sf0001)
+    got = {r.doc_id: (r["size"], r.text_crc32, r.shard, r.slot) for r in result.collect()}
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
-    assert stored[0].select(docs.columns).exceptAll(docs).isEmpty() and stored[0].count() == docs.count() == len(got)
-    for r in stored[0].collect():
+    assert dealt[0].select(docs.columns).exceptAll(docs).isEmpty() and dealt[0].count() == docs.count() == len(got)
+    for r in dealt[0].collect():
         data = (r.text or "").encode()
         assert got[r.doc_id] == (len(data) + 8, zlib.crc32(data), r.shard, r.slot)
+    # size and CRC are taken after the exchange, so they vouch for the texts that arrived
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("crc32(") < plan.index("Window") and "crc32(" not in plan[plan.index("Window"):]
 
 
 @pytest.mark.parametrize("compression", ["gzip", "none"])
@@ -182,6 +186,37 @@ def test_main_text_keeps_what_few_pages_of_a_large_host_share(spark):
     assert got[8] == "Text 8\nPrices include tax" and got[1] == "Text 1"
 
 
+ARTICLE = "<h1>Title</h1><p>First part of the text.</p><p>Second part of the text.</p>"
+TEXT = "Title\nFirst part of the text.\nSecond part of the text."
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<article class='post has-sidebar'>{ARTICLE}</article>", TEXT),
+    (f"<div class='page no-sidebar'><nav>Menu</nav><article>{ARTICLE}</article></div>", TEXT),
+    (f"<div class='menu-open site'><article>{ARTICLE}</article></div>", TEXT),
+    (f"<div class='widget'><article>{ARTICLE}</article></div><div>By us</div>", TEXT),
+    (f"<body><form><input><nav>Menu</nav><article>{ARTICLE}</article><select><option>a</select></form></body>", TEXT),
+    (f"<body><form><nav>Menu</nav><div>{ARTICLE}</div><button>Send</button></form></body>", TEXT),
+    (f"<article>Read this too</article><div>{ARTICLE}</div>", f"Read this too\n{TEXT}"),
+    (f"<article>{ARTICLE}</article><section class='comments'><article>{ARTICLE * 3}</article></section>", TEXT),
+    (f"<article>{ARTICLE}</article><div class='cookie-banner'>We use things</div><form>Your address <input></form>", TEXT),
+    (f"<div><ul>{'<li><a href=x>A page of this site</a>' * 9}</ul></div><article>{ARTICLE}</article>", TEXT),
+    ("<article><pre>x = 1 <span class='hljs-comment'># one</span> <i class='token comment'># two</i></pre></article>", "x = 1 # one # two"),
+    ("<article><table class='market-share'><tr><td>Us<td>9 %<tr><td>You<td>1 %</table></article>", "Us\n9 %\nYou\n1 %"),
+    ("<article><p>Let <math><mi>x</mi></math> be <a class='search-link' href='x'>real</a>, super<wbr>cali</p></article>", "Let x be real, supercali"),
+])
+def test_main_text_keeps_the_article_whatever_is_around_it(html, text):
+    parser = PageParser().finish(html)
+    assert "\n".join(b.text for b, kept in zip(parser.blocks, parser.main_blocks()) if kept) == text
+
+
+@pytest.mark.parametrize("part", ["<b>x</i>", "<i><div><b>x</i>", "<div>x</p>", "<li>x<p>", "<form><article>x", "</div><td>x"])
+def test_long_pages_of_unclosed_tags_take_seconds(part):
+    start = time.monotonic()
+    parser = PageParser().finish(part * (1_000_000 // len(part)))
+    assert any(parser.main_blocks()) and time.monotonic() - start < 30
+
+
 def test_license_notices(spark, odd_docs):
     docs = odd_docs.union(documents(spark, [(50, "a b\nReleased under the MIT license.\nc"), (51, "Licensed under the Apache License, version 2.0!")]))
     assert {(r.doc_id, r.license) for r in license_notices(docs).collect()} == {(50, "MIT notice"), (51, "Apache-2.0 notice")}
