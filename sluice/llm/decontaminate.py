@@ -229,6 +229,9 @@ def benchmark_passages(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item, all columns unchanged."""
+    """``docs`` without the documents that contain a benchmark item, all columns unchanged.
+
+    Rows with a null id can't be told apart and stay.
+    """
     found = benchmark_passages(docs, benchmark, id_col, text_col, **settings).select(F.col(id_col).alias("_found")).distinct()
     return docs.join(found, docs[id_col] == F.col("_found"), "left_anti")

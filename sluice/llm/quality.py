@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.llm.columns import sampled
 from sluice.llm.words import chunks, text_bytes, word_hashes, word_spans
 
 #: Classes of bytes whose shares describe a line.
@@ -197,7 +198,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id IS NOT NULL AND label IS NOT NULL").dropDuplicates(["id"])
     share = sample_rows / max(1, known.count())
-    chosen = known.where(F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.where(sampled(F.col("id"), "quality", share))
     rows = chosen.join(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")), "id").where("text IS NOT NULL").orderBy("id").toArrow()
     return fit_field(rows["text"].combine_chunks() if len(rows) else pa.array([], pa.string()), rows["label"].to_numpy())
 
@@ -215,6 +216,9 @@ def quality_scores(docs: DataFrame, model: Field, id_col: str = "doc_id", text_c
 
 
 def drop_low_quality(docs: DataFrame, model: Field, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.3) -> DataFrame:
-    """``docs`` without the documents whose score is below ``threshold``, all columns unchanged."""
+    """``docs`` without the documents whose score is below ``threshold``, all columns unchanged.
+
+    Rows with a null id can't be told apart and stay.
+    """
     rejected = quality_scores(docs, model, id_col, text_col).where(F.col("score") < threshold).select(F.col(id_col).alias("_rejected")).distinct()
     return docs.join(rejected, docs[id_col] == F.col("_rejected"), "left_anti")

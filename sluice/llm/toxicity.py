@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.llm.columns import sampled
 from sluice.llm.storage import saved
 from sluice.llm.words import PUNCTUATION, chunks, text_bytes, word_hashes, word_spans
 
@@ -258,8 +259,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id IS NOT NULL AND label IS NOT NULL").dropDuplicates(["id"])
-    place = F.pmod(F.xxhash64("id", F.lit("toxicity")), F.lit(1_000_000))
-    chosen = known.where(place < int(1_000_000 * sample_rows / max(1, known.count())))
+    chosen = known.where(sampled(F.col("id"), "toxicity", sample_rows / max(1, known.count())))
     rows = chosen.join(texts, "id").where("text IS NOT NULL").orderBy("id").toArrow()
     toxic = rows["label"].to_numpy() > 0
     found = find_voters(rows["text"].combine_chunks() if len(rows) else pa.array([], pa.string()), toxic)
@@ -274,7 +274,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         both[pair["i"], pair["j"]] = pair["both"]
     model = fit_label_model(both, (toxic.sum() + 1) / (len(toxic) + 10))
 
-    learned = features.join(known.where(place < int(1_000_000 * sample_rows / max(1, known.count()))).select("id"), "id", "left_semi").orderBy("id").toArrow()
+    learned = features.join(chosen.select("id"), "id", "left_semi").orderBy("id").toArrow()
     lists = learned["features"].combine_chunks() if len(learned) else pa.array([], pa.list_(pa.int32()))
     x = feature_matrix(lists, found.features)
     weights = fit_classifier(x, model.posterior((x @ table > 0).astype(float)))
