@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import CTRL_A
+from sluice.session import path_exists
 
 # Options of a Ctrl-A separated text table with 'null' as the NULL token.
 CTRL_A_TEXT_OPTIONS = {
@@ -347,7 +348,9 @@ def merge_into_blocks(
     existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     for b in touched:
         loc = f"{version_dir}/{BLOCK}={b}"
-        if b in existing:
+        if not path_exists(spark, loc):  # no row is left in the block
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{BLOCK}` = {b})")
+        elif b in existing:
             spark.sql(f"ALTER TABLE {table} PARTITION (`{BLOCK}` = {b}) SET LOCATION '{loc}'")
         else:
             spark.sql(f"ALTER TABLE {table} ADD PARTITION (`{BLOCK}` = {b}) LOCATION '{loc}'")

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import audit
+from sluice.operators.reconcile import repair_copy
 from sluice.operators.relational import min_max, override_types
+from sluice.operators.warehouse import create_blocked_table
+from sluice.plans.warehouse import new_database
 from sluice.session import new_run_dir
 from sluice.sources import imports as I
 from sluice.sources.tables import read_table
@@ -171,6 +174,25 @@ def source_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.source_inventory(spark, {n: read_table(spark, tables_dir, n) for n in SOURCE_TABLES})
 
 
+def import_order_lines_hot_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order items in sixteen even parts split on the product; a best seller is shared among several readers."""
+    dest = new_run_dir(spark, "order_lines_by_product")
+    source = _lines_source(spark, tables_dir)
+    I.import_split_hot(spark, source, "order_item_product_id", "order_item_id", 16, dest)
+    return I.read_split_dataset(spark, dest, "parquet", source.df.schema)
+
+
+#: Item ids in one block of a repairable copy: what is rewritten for a single faulty item.
+ITEMS_PER_BLOCK = 1_000_000
+
+
+def repair_order_lines(spark: SparkSession, lines: DataFrame, copy: DataFrame) -> DataFrame:
+    """Land ``copy`` as a table, check it by content against ``lines`` and import its faulty items again; returns the faults."""
+    db, run = new_database(spark)
+    create_blocked_table(spark, f"{db}.order_lines", copy, "order_item_id", ITEMS_PER_BLOCK, f"{run}/order_lines")
+    return repair_copy(spark, lines, f"{db}.order_lines", "order_item_id", f"{run}/order_lines")
+
+
 # ---- reference SQL (DuckDB) used by the tests ------------------------------------------
 
 ORDER_LINES_SQL = "SELECT * FROM order_lines"

@@ -18,6 +18,7 @@ from sluice.functions.scalar import drop_delimiters, parse_date, replace_delimit
 from sluice.functions.text import month_text, timestamp_text
 from sluice.operators import audit
 from sluice.operators import warehouse as W
+from sluice.operators.column_stats import column_stats, load_with_stats
 from sluice.operators.relational import filter_month
 from sluice.plans.revenue import daily_revenue
 from sluice.session import new_run_dir
@@ -147,6 +148,16 @@ def orders_month_partitions_job(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.table(table)
 
 
+def order_lines_column_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every column of the order items, kept while they are loaded in two parts."""
+    lines = read_table(spark, tables_dir, "order_lines")
+    db, _ = new_database(spark)
+    first = F.col("order_item_id") % 2 == 0
+    load_with_stats(spark, lines.where(first), f"{db}.order_lines")
+    load_with_stats(spark, lines.where(~F.coalesce(first, F.lit(False))), f"{db}.order_lines")
+    return column_stats(spark, f"{db}.order_lines")
+
+
 # ---- reference SQL (DuckDB) used by the tests ------------------------------------------
 
 ORDERS_TEXT_TIMESTAMPS_SQL = """

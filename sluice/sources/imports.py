@@ -29,6 +29,7 @@ from sluice.functions.text import is_string_type
 from sluice.operators.audit import ValidationError, validate_counts
 from sluice.session import path_exists
 from sluice.sources import splits as S
+from sluice.sources.hot_splits import plan_hot_splits
 from sluice.sources.jdbc import JdbcConnection, jdbc_bounds, read_jdbc, read_jdbc_predicates
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,10 @@ log = logging.getLogger(__name__)
 SPLIT = "split_index"
 
 
+def _condition_met(conditions: list[str]) -> Column:
+    return F.expr("CASE " + " ".join(f"WHEN {c} THEN {i}" for i, c in enumerate(conditions)) + " END")
+
+
 @dataclass(frozen=True)
 class FrameSource:
     """A table given as a DataFrame, optionally with its primary key."""
@@ -62,6 +67,10 @@ class FrameSource:
         within = (c >= S.typed_literal(ranges[0].lower)) & (c <= S.typed_literal(ranges[-1].upper))
         return base.where(within).withColumn(SPLIT, index).where(F.col(SPLIT).isNotNull())
 
+    def parts(self, spark: SparkSession, conditions: list[str]) -> DataFrame:
+        """The rows with the number of the condition that each meets."""
+        return self.df.withColumn(SPLIT, _condition_met(conditions))
+
     def count(self, spark: SparkSession) -> int:
         return self.df.count()
 
@@ -91,6 +100,10 @@ class JdbcTableSource:
         df = read_jdbc_predicates(spark, self.conn, self.table, [r.sql(column) for r in ranges])
         return df.withColumn(SPLIT, index)
 
+    def parts(self, spark: SparkSession, conditions: list[str]) -> DataFrame:
+        """One reader for each condition."""
+        return read_jdbc_predicates(spark, self.conn, self.table, conditions).withColumn(SPLIT, _condition_met(conditions))
+
     def count(self, spark: SparkSession) -> int:
         q = f"(SELECT COUNT(*) AS n FROM {self.table} c0) c1"
         return int(read_jdbc(spark, self.conn, q).first()[0])
@@ -327,6 +340,20 @@ def import_split_text(
     return {"lower": lo, "upper": hi, "cut_points": points, "null_rows": null_rows}
 
 
+def import_split_hot(spark: SparkSession, source: Source, column: str, second: str, n: int, dest: str, fmt: str = "parquet") -> list[str]:
+    """Split on a skewed column into ``n`` parts of similar size; very frequent values are
+    split further by the ``second`` column (see :mod:`sluice.sources.hot_splits`).
+
+    Every row is imported, also those without a value.  Each part is written to files of
+    its own.  Returns the condition that each part's reader used.
+    """
+    _require_new(spark, dest)
+    conditions = plan_hot_splits(source.frame(spark).select(column, second), column, second, n)
+    parts = source.parts(spark, conditions)
+    _write(parts.hint("rebalance", SPLIT) if isinstance(source, FrameSource) else parts, dest, fmt, partition_by=SPLIT)
+    return conditions
+
+
 def boundary_values(spark: SparkSession, boundary) -> tuple:
     """Bounds from literals ``(lo, hi)`` or from a boundary DataFrame, which must hold
     exactly one row of two values."""

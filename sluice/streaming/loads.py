@@ -17,9 +17,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators.incremental import merge_by_key
+from sluice.operators.layers import LayeredDataset
 from sluice.operators.warehouse import merge_into_blocks, publish_version, table_exists
 
 
@@ -84,6 +86,27 @@ def merge_stream(
     spark.catalog.refreshTable(table)
 
 
+def layer_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, dataset: LayeredDataset, checkpoint: str,
+                 fmt: str = "parquet", compact_after: int = 100) -> None:
+    """Apply every not yet processed landing file to a layered dataset.
+
+    Each batch stores only the rows it inserts or replaces, so a single changed row costs one small
+    file, and readers see it at once.  A replayed batch changes nothing.  After ``compact_after``
+    loads they are folded into the base.
+    """
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        layers = LayeredDataset(batch.sparkSession, dataset.root, dataset.key, dataset.order_by, dataset.schema)
+        layers.add(batch, F.lit(epoch_id), name=f"batch-{epoch_id}")
+        if layers.loads() >= compact_after:
+            layers.compact()
+
+    q = (landing_stream(spark, landing_dir, schema, fmt).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception():
+        raise q.exception()
+
+
 def incremental_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, dest: str, checkpoint: str,
                        merge_keys: Sequence[str] | None = None, order_by: Sequence[str] | None = None,
                        versions_root: str | None = None) -> None:
