@@ -15,6 +15,7 @@ from sluice.functions.text import DEFAULT_TEXT, MYSQL_DELIMITERS, TextDialect, r
 from sluice.operators import sinks
 from sluice.session import new_run_dir
 from sluice.sources import files
+from sluice.sources.enclosed import enclosed_scan
 from sluice.sources.tables import read_table
 
 # Employees with NUL between fields, ':' after each record and '-1' for a NULL number.
@@ -156,6 +157,14 @@ def write_shoppers_enclosed_job(spark: SparkSession, tables_dir: str) -> DataFra
     return _records_back(spark, dest, shoppers.schema, SHOPPERS_ENCLOSED)
 
 
+def read_shoppers_enclosed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers read back by many tasks from a single file whose values hold line breaks."""
+    shoppers = read_table(spark, tables_dir, "shoppers")
+    dest = new_run_dir(spark, "shoppers_delivery")
+    sinks.write_delimited(shoppers.coalesce(1), dest, SHOPPERS_ENCLOSED)
+    return enclosed_scan(spark, dest, shoppers.schema, SHOPPERS_ENCLOSED)
+
+
 def write_shoppers_mysql_dialect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers in the MySQL delimiter preset."""
     shoppers = read_table(spark, tables_dir, "shoppers")
@@ -248,3 +257,7 @@ SHOPPERS_MYSQL_SQL = (
     + ", ".join(_enclosed_field_sql(c, "\'\'\'\'", r"[,''\n\r\\]", r"[''\\]") for c in _SHOPPER_TEXT_COLUMNS)
     + ") AS record FROM shoppers"
 )
+
+SHOPPERS_DELIVERED_SQL = (
+    "SELECT customer_id, " + ", ".join(f"NULLIF({c}, 'null') AS {c}" for c in _SHOPPER_TEXT_COLUMNS) + " FROM shoppers"
+)
