@@ -27,14 +27,13 @@ def filter_rows(df: DataFrame, predicate: Callable[..., pd.Series], columns: Seq
     return df.where(udf(*[F.col(c) for c in columns]))
 
 
-def flat_map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-                    schema: T.StructType | str) -> DataFrame:
+def flat_map_groups(df: DataFrame, keys: Sequence[str], fn: Callable, schema: T.StructType | str) -> DataFrame:
     """Turn each group's rows into any number of output rows with ``fn``.
 
-    Spark shuffles by ``keys`` and hands each group to ``fn`` as one pandas
-    DataFrame, so a group must fit in an executor's memory; use it for bounded
-    groups (the products of a category), not for keys that can hold a large share
-    of all rows.
+    ``fn`` takes an ``Iterator[pd.DataFrame]`` and yields DataFrames, and its annotations have to
+    say so.  A group then arrives in batches and may be larger than a worker's memory, as long as
+    ``fn`` keeps only totals between batches.  A function from one DataFrame to another works
+    too, for groups that are known to be small.
     """
     return df.groupBy(*keys).applyInPandas(fn, schema)
 

@@ -4,6 +4,8 @@ functions."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,18 +64,14 @@ def map_rows_custom_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 PRICE_BANDS_SCHEMA = "category_id int, band string, products long, min_price double, max_price double"
 
 
-def _price_bands(group: pd.DataFrame) -> pd.DataFrame:
-    """One row per price band of a category: below 50, 50 to 200, above 200."""
-    prices = group["product_price"].dropna()
-    bands = pd.cut(prices, [float("-inf"), 50, 200, float("inf")], labels=["low", "mid", "high"], right=False)
-    out = prices.groupby(bands, observed=True).agg(["count", "min", "max"]).reset_index()
-    return pd.DataFrame({
-        "category_id": group["category_id"].iloc[0],
-        "band": out.iloc[:, 0].astype(str),
-        "products": out["count"].astype("int64"),
-        "min_price": out["min"],
-        "max_price": out["max"],
-    })
+def _price_bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per price band of a category: below 50, 50 to 200, above 200; only the bands are kept between batches."""
+    found = []
+    for batch in batches:
+        bands = pd.cut(batch["product_price"], [float("-inf"), 50, 200, float("inf")], labels=["low", "mid", "high"], right=False).astype(str)
+        found.append(batch.assign(band=bands, products=1, min_price=batch["product_price"], max_price=batch["product_price"]).dropna(subset="product_price"))
+        found = [pd.concat(found).groupby(["category_id", "band"], as_index=False).agg({"products": "sum", "min_price": "min", "max_price": "max"})]
+    yield from found
 
 
 def flat_map_groups_custom_job(spark: SparkSession, tables_dir: str) -> DataFrame:

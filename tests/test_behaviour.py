@@ -4,7 +4,9 @@ import datetime as dt
 import glob
 import json
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +16,7 @@ from sluice.functions.scalar import literal
 from sluice.functions.text import TextDialect
 from sluice.operators import export as X
 from sluice.operators import incremental as inc
-from sluice.operators import relational, sinks
+from sluice.operators import relational, sinks, udf
 from sluice.operators import warehouse as W
 from sluice.plans.landing import SHOPPERS_ENCLOSED, STAFF_CUSTOM_DELIMS
 from sluice.session import new_run_dir, path_exists
@@ -311,6 +313,45 @@ def test_staged_export_is_all_or_nothing(spark):
     assert spark.table(stage.table).count() == 0
 
 
+@pytest.mark.parametrize("done", [0, 1, 2])
+def test_a_stopped_staged_export_is_completed_by_the_next_run(spark, monkeypatch, done):
+    t, stage = _report(spark, [("a", 1.0, None)]), _report(spark, [])
+    rows = spark.createDataFrame([("b", 20.0), ("c", 30.0)], "order_date string, revenue double")
+    rows = rows.withColumn("description", F.lit(None).cast("string"))
+    switch, record, made = X.switch_version, X.MarkState.set, []
+
+    def stopping(*args):
+        if len(made) == done:
+            raise KeyboardInterrupt
+        made.append(args)
+        switch(*args)
+
+    def unrecorded(self, mark):
+        if mark["done"]:
+            raise KeyboardInterrupt
+        record(self, mark)
+
+    with monkeypatch.context() as m:
+        m.setattr(X, "switch_version", stopping)
+        m.setattr(X.MarkState, "set", unrecorded)
+        with pytest.raises(KeyboardInterrupt):
+            X.export_staged(spark, rows, t, stage)
+    assert _state(spark, t) == ([("a", 1.0)] if done == 0 else [("a", 1.0), ("b", 20.0), ("c", 30.0)])
+    assert X.export_staged(spark, rows, t, stage) == 2
+    assert _state(spark, t) == [("a", 1.0), ("b", 20.0), ("c", 30.0)] and spark.table(stage.table).isEmpty()
+    assert X.export_staged(spark, rows.withColumn("order_date", F.concat("order_date", F.lit("2"))), t, stage) == 2
+    assert spark.table(t.table).count() == 5
+
+
+def test_a_large_group_arrives_in_batches(spark):
+    def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lengths = [len(batch) for batch in batches]
+        yield pd.DataFrame({"rows": [sum(lengths)], "largest": [max(lengths)]})
+
+    rows = spark.range(300_000).selectExpr("1 AS category", "id")
+    assert tuple(udf.flat_map_groups(rows, ["category"], sizes, "rows long, largest long").first()) == (300_000, 10_000)
+
+
 def test_missing_target_is_an_error(spark):
     df = spark.createDataFrame([("a", 1.0)], "order_date string, revenue float")
     with pytest.raises(X.ExportError):
