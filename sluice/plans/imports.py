@@ -165,7 +165,7 @@ def import_order_lines_split_limit_job(spark: SparkSession, tables_dir: str, lim
     """Order items in key ranges no wider than the split limit."""
     dest = new_run_dir(spark, "order_lines_split_limit")
     src = _lines_source(spark, tables_dir)
-    I.import_by_key_range(spark, src, "order_item_id", 4, dest, split_limit=limit)
+    I.import_by_key_range(spark, src, "order_item_id", 4, dest, split_limit=limit, folders=False)
     return I.read_split_dataset(spark, dest, "parquet", src.df.schema)
 
 

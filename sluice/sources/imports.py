@@ -20,6 +20,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from sluice.operators.audit import ValidationError, validate_counts
 from sluice.session import path_exists
 from sluice.sources import splits as S
 from sluice.sources.hot_splits import plan_hot_splits
-from sluice.sources.jdbc import JdbcConnection, jdbc_bounds, read_jdbc, read_jdbc_predicates
+from sluice.sources.jdbc import JdbcConnection, jdbc_bounds, jdbc_cuts, read_jdbc, read_jdbc_predicates
 
 log = logging.getLogger(__name__)
 
@@ -101,8 +102,12 @@ class JdbcTableSource:
         return df.withColumn(SPLIT, index)
 
     def parts(self, spark: SparkSession, conditions: list[str]) -> DataFrame:
-        """One reader for each condition."""
-        return read_jdbc_predicates(spark, self.conn, self.table, conditions).withColumn(SPLIT, _condition_met(conditions))
+        """One reader for each condition.
+
+        The database alone judges the conditions, by its own collation.
+        """
+        parts = [read_jdbc_predicates(spark, self.conn, self.table, [c]).withColumn(SPLIT, F.lit(i)) for i, c in enumerate(conditions)]
+        return reduce(DataFrame.union, parts)
 
     def count(self, spark: SparkSession) -> int:
         q = f"(SELECT COUNT(*) AS n FROM {self.table} c0) c1"
@@ -226,6 +231,7 @@ def import_by_key_range(
     bounds: tuple[int, int] | None = None,
     split_limit: int | None = None,
     one_file_per_split: bool = True,
+    folders: bool = True,
 ) -> dict:
     """Import with ``n`` readers over disjoint ranges of an integer or temporal column.
 
@@ -238,7 +244,9 @@ def import_by_key_range(
     A JDBC source reads each split with its own reader, so each split is one file.
     A DataFrame source is read in parallel and, with ``one_file_per_split``, each
     split is routed to one writer task; without it a split gets more writers, and
-    more files, the more data it holds.
+    more files, the more data it holds.  Without ``folders`` the split is an ordinary
+    column instead of a folder, which suits splits of a limited width: there may be
+    millions of them, and rows stay in the tasks and files that read them.
     Rows whose split value is NULL are not imported; the count is reported.  A table
     without any split value lands as an empty dataset.
     """
@@ -269,11 +277,11 @@ def import_by_key_range(
     obs = Observation("split-import")
     nulls = Observation("split-nulls") if isinstance(source, FrameSource) else None
     split_df = source.split_frame(spark, ranges, column, index, nulls)
-    if isinstance(source, FrameSource):
+    if isinstance(source, FrameSource) and folders:
         # one task for each split, or tasks of even size that hold few splits each
         split_df = split_df.repartition(F.col(SPLIT)) if one_file_per_split else split_df.hint("rebalance", SPLIT)
     split_df = split_df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    _write(split_df, dest, fmt, partition_by=SPLIT)
+    _write(split_df, dest, fmt, partition_by=SPLIT if folders else None)
     report = {"lower": lo, "upper": hi, "splits": n, "rows": int(obs.get["rows"]),
               "ranges": [(r.lower, r.upper, r.closed) for r in ranges]}
     if nulls is not None:
@@ -316,9 +324,11 @@ def import_split_text(
     allow_text_splitter: bool = False,
     fmt: str = "parquet",
 ) -> dict:
-    """Split on a text column; must be enabled explicitly because the database's
-    collation may order strings differently from code points.  Rows whose split value
-    is NULL are not imported; the count is reported."""
+    """Split on a text column; must be enabled explicitly, since it costs the database a sort.
+
+    A database orders text by its collation, so it chooses the cut points itself and every
+    row lands in exactly one split.  A DataFrame is cut evenly between its extremes.  Rows
+    whose split value is NULL are not imported; the count is reported."""
     if not allow_text_splitter:
         raise ValueError("splitting on a text column must be enabled explicitly (allow_text_splitter=True)")
     df = source.frame(spark)
@@ -328,16 +338,16 @@ def import_split_text(
     lo, hi = source.bounds(spark, column)
     if lo is None:
         return _land_without_range(spark, source, column, dest, fmt)
+    if isinstance(source, JdbcTableSource):
+        points = jdbc_cuts(spark, source.conn, source.table, column, n)
+        _write(source.parts(spark, S.cut_conditions(column, points)), dest, fmt, partition_by=SPLIT)
+        return {"lower": lo, "upper": hi, "cut_points": points, "null_rows": df.where(F.col(column).isNull()).count()}
     ranges = S.text_ranges(lo, hi, n)
     points = [r.lower for r in ranges[1:]]
     index = S.text_split_index(F.col(column), points)
-    nulls = Observation("split-nulls") if isinstance(source, FrameSource) else None
-    split_df = source.split_frame(spark, ranges, column, index, nulls)
-    if nulls is not None:
-        split_df = split_df.hint("rebalance", SPLIT)
-    _write(split_df, dest, fmt, partition_by=SPLIT)
-    null_rows = int(nulls.get["null_rows"]) if nulls is not None else df.where(F.col(column).isNull()).count()
-    return {"lower": lo, "upper": hi, "cut_points": points, "null_rows": null_rows}
+    nulls = Observation("split-nulls")
+    _write(source.split_frame(spark, ranges, column, index, nulls).hint("rebalance", SPLIT), dest, fmt, partition_by=SPLIT)
+    return {"lower": lo, "upper": hi, "cut_points": points, "null_rows": int(nulls.get["null_rows"])}
 
 
 def import_split_hot(spark: SparkSession, source: Source, column: str, second: str, n: int, dest: str, fmt: str = "parquet") -> list[str]:

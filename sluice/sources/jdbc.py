@@ -75,6 +75,14 @@ def jdbc_bounds(spark: SparkSession, conn: JdbcConnection, table_or_query: str,
     return row[0], row[1]
 
 
+def jdbc_cuts(spark: SparkSession, conn: JdbcConnection, table_or_query: str, column: str, n: int) -> list:
+    """Up to ``n - 1`` values that cut a column into parts of similar size, ascending as the database
+    sorts them, whatever its collation."""
+    tiles = f"SELECT {column} AS v, NTILE({n}) OVER (ORDER BY {column}) AS tile FROM {table_or_query} b0 WHERE {column} IS NOT NULL"
+    firsts = read_jdbc(spark, conn, f"(SELECT tile, MIN(v) AS v FROM ({tiles}) b1 GROUP BY tile) b2").collect()
+    return list(dict.fromkeys(r["v"] for r in sorted(firsts, key=lambda r: r["tile"])[1:]))
+
+
 def jdbc_tables(spark: SparkSession, conn: JdbcConnection, schema: str | None = None) -> DataFrame:
     """The database's tables, from its metadata views."""
     where = f" WHERE table_schema = '{schema}'" if schema else ""

@@ -187,6 +187,15 @@ def text_split_index(c: Column, points: list[str]) -> Column:
     return F.when(c.isNotNull(), idx.cast("int"))
 
 
+def cut_conditions(column: str, points: list) -> list[str]:
+    """Conditions for the parts between ascending cut points, open at both ends: every value meets exactly one."""
+    out = []
+    for low, high in zip([None, *points], [*points, None]):
+        limits = [f"{column} {op} {_sql_literal(p)}" for op, p in ((">=", low), ("<", high)) if p is not None]
+        out.append(" AND ".join(limits) or f"{column} IS NOT NULL")
+    return out
+
+
 def text_ranges(lo: str, hi: str, n: int) -> list[KeyRange]:
     """Text key ranges between two strings; the last one holds ``hi``."""
     cuts = [lo] + text_cut_points(lo, hi, n) + [hi]

@@ -716,6 +716,7 @@ def test_jdbc_split_predicates_match_the_frame_split(spark, sf0001, monkeypatch)
 
     monkeypatch.setattr(I, "read_jdbc_predicates", fake_predicates)
     monkeypatch.setattr(I, "jdbc_bounds", fake_bounds)
+    monkeypatch.setattr(I, "jdbc_cuts", lambda *args: S.text_cut_points(*fake_bounds(*args[:4]), args[4]))
     monkeypatch.setattr(I, "read_jdbc", lambda spark_, conn, table: spark_.table("jdbc_orders"))
     src = I.JdbcTableSource(JdbcConnection("jdbc:none://h/db"), "orders")  # made up; never connected
     for column, n in (("order_id", 4), ("order_date", 3), ("order_status", 4)):
@@ -732,6 +733,38 @@ def test_jdbc_split_predicates_match_the_frame_split(spark, sf0001, monkeypatch)
         assert ja.exceptAll(fb).count() == 0 and fb.exceptAll(ja).count() == 0, column
 
 
+@pytest.mark.parametrize("collation", ["UNICODE_CI", "UNICODE", "UTF8_BINARY"])
+def test_text_splits_follow_the_databases_collation(spark, monkeypatch, collation):
+    """Spark SQL stands in for a database that sorts text by the collation."""
+    from sluice.sources import jdbc
+
+    names = ["b", "B", "a", "A", "é", "E", "f", "Z", "z", "_", "ab", "aB", "Ab", "", "ß", "c'd"] * 5
+    spark.createDataFrame([(i, n) for i, n in enumerate([*names, None])], f"id long, name string collate {collation}").createOrReplaceTempView("jdbc_names")
+
+    def asked(spark_, conn, table):
+        return spark_.sql(f"SELECT * FROM {table}")
+
+    def readers(spark_, conn, table, predicates):
+        parts = [spark_.table(table).where(p).coalesce(1) for p in predicates]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.union(p)
+        return out
+
+    monkeypatch.setattr(jdbc, "read_jdbc", asked)
+    monkeypatch.setattr(I, "read_jdbc", asked)
+    monkeypatch.setattr(I, "read_jdbc_predicates", readers)
+    source, dest = I.JdbcTableSource(jdbc.JdbcConnection("jdbc:none://h/db"), "jdbc_names"), new_run_dir(spark, "names")  # made up; never connected
+    report = I.import_split_text(spark, source, "name", 4, dest, allow_text_splitter=True)
+    got = spark.read.parquet(dest).collect()
+    assert sorted(r.id for r in got) == list(range(80)) and report["null_rows"] == 1
+    assert {r.split_index for r in got} == {0, 1, 2, 3}
+    one_split = {}
+    for r in got:
+        one_split.setdefault(r.name.lower() if collation == "UNICODE_CI" else r.name, set()).add(r.split_index)
+    assert all(len(s) == 1 for s in one_split.values())
+
+
 def test_jdbc_exports_stage_then_apply_in_one_transaction(spark, monkeypatch):
     """JDBC exports without a database: writes and statements are recorded by stand-ins."""
     from sluice.sources.jdbc import JdbcConnection
