@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.scalar import cast_numeric
+
 PRODUCT_FIELDS = 6
 PRODUCT_COLUMNS = [
     "product_id",
@@ -51,7 +53,7 @@ def price_value(text: Column) -> Column:
     """Price text to a double: white space around it is ignored; NULL when empty,
     ``null`` or not a plain decimal number."""
     t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(t.rlike(NUMBER_PATTERN), cast_numeric(t, "double"))
 
 
 def product_columns(clean: Column) -> list[Column]:

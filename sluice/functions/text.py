@@ -198,7 +198,8 @@ def parse_fields(
     """Typed rows from unquoted delimited lines, fields taken by position.
 
     A field equal to the column's NULL token becomes NULL; missing fields are NULL.
-    Values that do not parse as the column type become NULL (lenient cast).
+    A value that doesn't parse as its column's type is an error, so damaged text never
+    passes for missing values.
     """
     parts = F.split(F.col(column), re.escape(dialect.sep), -1)
     cols = []
@@ -209,5 +210,5 @@ def parse_fields(
         if is_string_type(f.dataType):
             cols.append(raw.alias(f.name))
         else:
-            cols.append(raw.try_cast(f.dataType).alias(f.name))
+            cols.append(raw.cast(f.dataType).alias(f.name))
     return lines.select(*cols)

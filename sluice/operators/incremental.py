@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from sluice.functions.scalar import literal
 from sluice.functions.text import is_string_type
+from sluice.operators.relational import filter_where
 from sluice.session import list_files, path_exists, read_small_text, write_small_text
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ def incremental_slices(df: DataFrame, predicates: Sequence[Column], dest: str, f
     append load, repeating a slice adds its rows again; :func:`incremental_resume`
     is the load to use when runs must be repeatable."""
     for i, p in enumerate(predicates):
-        df.where(p).write.format(fmt).mode("errorifexists" if i == 0 else "append").save(dest)
+        filter_where(df, p).write.format(fmt).mode("errorifexists" if i == 0 else "append").save(dest)
 
 
 def _check_column(df: DataFrame, column: str) -> T.DataType:

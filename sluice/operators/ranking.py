@@ -107,12 +107,12 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 def top_n_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, name: str = "rank") -> DataFrame:
     """Rows ranked ``<= n`` with gaps after ties, so ties can exceed ``n`` rows."""
-    return df.withColumn(name, F.rank().over(_window(keys, order))).where(F.col(name) <= n)
+    return window_rank(df, keys, order, name).where(F.col(name) <= n)
 
 
 def top_n_dense_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, name: str = "dense_rank") -> DataFrame:
     """All rows holding one of the first ``n`` distinct values."""
-    return df.withColumn(name, F.dense_rank().over(_window(keys, order))).where(F.col(name) <= n)
+    return window_dense_rank(df, keys, order, name).where(F.col(name) <= n)
 
 
 def sort_within_group(

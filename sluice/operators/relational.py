@@ -68,15 +68,9 @@ def filter_month(df: DataFrame, column: str, month: str) -> DataFrame:
     return df.where((c >= literal(start)) & (c < literal(end)))
 
 
-def filter_like(df: DataFrame, column: str, pattern: str) -> DataFrame:
-    """Rows whose column text matches a SQL ``LIKE`` pattern."""
-    return df.where(F.col(column).cast("string").like(pattern))
-
-
-def filter_nonempty(lines: DataFrame, sep: str, index: int, column: str = "value") -> DataFrame:
-    """Lines that have field ``index`` and whose field is not empty."""
-    f = str_split_field(F.col(column), sep, index)
-    return lines.where(f.isNotNull() & (f != ""))
+def has_field(line: Column, sep: str, index: int) -> Column:
+    """Whether a line has field ``index`` and the field is not empty."""
+    return F.coalesce(str_split_field(line, sep, index) != "", F.lit(False))
 
 
 def join_inner(left: DataFrame, right: DataFrame, on: Column | str | list[str]) -> DataFrame:

@@ -58,8 +58,9 @@ def import_order_lines_table_job(spark: SparkSession, tables_dir: str) -> DataFr
 def validate_order_lines_copy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the order items to Parquet and report source and copy row counts."""
     dest = new_run_dir(spark, "order_lines_copy")
-    rep = I.import_table(spark, _lines_source(spark, tables_dir), dest, validate=True, threshold=0)
-    return audit.validation_report(spark, rep)
+    source = _lines_source(spark, tables_dir)
+    I.import_table(spark, source, dest, validate=False)
+    return audit.validate_copy(spark, source.df, spark.read.parquet(dest))
 
 
 def _key_range_dest(spark: SparkSession, tables_dir: str, n: int = 4) -> str:

@@ -68,7 +68,7 @@ def write_order_lines_parquet_job(spark: SparkSession, tables_dir: str, codec: s
     """Order items as Parquet files with the requested codec."""
     dest = new_run_dir(spark, "order_lines_parquet")
     sinks.write_parquet(_lines(spark, tables_dir), dest, codec)
-    return spark.read.parquet(dest)
+    return files.parquet_scan(spark, dest)
 
 
 def write_order_lines_avro_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def write_shoppers_mysql_dialect_job(spark: SparkSession, tables_dir: str) -> Da
     """Customers in the MySQL delimiter preset."""
     shoppers = read_table(spark, tables_dir, "shoppers")
     dest = new_run_dir(spark, "shoppers_mysql")
-    sinks.write_delimited(shoppers, dest, MYSQL_DELIMITERS)
+    sinks.write_mysql_dialect(shoppers, dest)
     return _records_back(spark, dest, shoppers.schema, MYSQL_DELIMITERS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.products import PRODUCT_COLUMNS, accepted_products, parse_product_lines
-from sluice.functions.scalar import str_length, str_replace, str_slice, str_split_field
+from sluice.functions.scalar import str_length, str_replace, str_slice
 from sluice.operators import ranking, relational
 from sluice.session import new_run_dir
 from sluice.sources.tables import read_table
@@ -46,21 +46,17 @@ def parse_product_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_lines_nonempty_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All raw lines, and those whose description field (index 3) is present and non-empty."""
-    desc = str_split_field(F.col("line"), ",", 3)
     return _lines(spark, tables_dir).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count(F.when(desc.isNotNull() & (desc != ""), 1)).alias("nonempty_count"),
-    )
+        F.count(F.lit(1)).alias("line_count"), F.count_if(relational.has_field(F.col("line"), ",", 3)).alias("nonempty_count"))
 
 
 def products_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category's accepted product lines, gathered into one list ordered by product id."""
     products, _ = parse_product_lines(_lines(spark, tables_dir))
     rec = F.struct(F.col("product_id"), F.col("line"))
-    return products.groupBy("category_id").agg(
-        F.count(F.lit(1)).alias("product_count"),
-        F.transform(F.array_sort(F.collect_list(rec)), lambda r: r["line"]).alias("lines"),
-    )
+    grouped = relational.group_collect(products, ["category_id"], rec, "records")
+    return grouped.select(
+        "category_id", F.col("count").alias("product_count"), F.transform(F.array_sort("records"), lambda r: r["line"]).alias("lines"))
 
 
 def products_sorted_within_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def daily_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
     lines count as often as they occur; NULL subtotals are ignored.
     """
     per_order = line_revenue_per_order(lines)
-    joined = orders.select("order_id", "order_date").join(per_order, "order_id")
+    joined = relational.join_inner(orders.select("order_id", "order_date"), per_order, "order_id")
     return joined.groupBy(F.to_date("order_date").alias("order_date")).agg(
         F.sum("revenue").cast("double").alias("daily_revenue")
     )
@@ -57,14 +57,6 @@ def daily_revenue_month(orders: DataFrame, lines: DataFrame, month: str) -> Data
     return daily_revenue(orders, lines.join(wanted, "order_item_order_id", "left_semi"))
 
 
-def order_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every order column plus ``order_revenue``; orders without lines drop out."""
-    per_order = line_revenue_per_order(lines)
-    return orders.join(per_order, "order_id").select(
-        *[F.col(c) for c in orders.columns], F.col("revenue").cast("double").alias("order_revenue")
-    )
-
-
 def orders_over_threshold_first_item(lines: DataFrame, threshold: float = 300) -> DataFrame:
     """Lowest item id of each order whose items total more than ``threshold``;
     the total is used for filtering only.  NULL order ids form one group."""

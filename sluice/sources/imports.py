@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from sluice.functions.text import is_string_type
 from sluice.operators.audit import ValidationError, validate_counts
+from sluice.operators.relational import project_columns
 from sluice.session import path_exists
 from sluice.sources import splits as S
 from sluice.sources.hot_splits import plan_hot_splits
@@ -177,12 +178,9 @@ def import_table(
 
 def import_columns(spark: SparkSession, source: Source, columns: list[str], dest: str, fmt: str = "parquet") -> None:
     """Import a vertical slice: exactly ``columns``, in that order."""
-    df = source.frame(spark)
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"unknown columns: {missing}")
+    df = project_columns(source.frame(spark), columns)
     _require_new(spark, dest)
-    _write(df.select(*[F.col(f"`{c}`") for c in columns]), dest, fmt)
+    _write(df, dest, fmt)
 
 
 def import_keyless(
