@@ -204,7 +204,8 @@ def benchmark_passages(
     Case and ASCII punctuation don't count.  The benchmark is searched in blocks of about
     ``items_per_block`` items, each broadcast; shingles are weighted by how many items of the
     whole benchmark share them, so the blocks don't change the result.  Documents are never collected or shuffled.
-    Null, empty or wordless texts and items match nothing; items with a null id are
+    Items of fewer than five words are found only as whole texts of the same words: such phrases turn up in
+    ordinary texts and show no leak.  Null, empty or wordless texts and items match nothing; items with a null id are
     skipped, documents with one are reported with it.  Without items or documents the
     result is empty.
     """
