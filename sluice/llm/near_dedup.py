@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,10 @@ from sluice.llm.storage import saved
 from sluice.llm.words import mix, shingle_chunks, shingle_sets
 
 
+#: Size of the bitmaps that tell most pairs apart without their texts.
+BITS = 1024
+
+
 def min_max_signature(hashes: np.ndarray, bounds: np.ndarray, permutations: int) -> np.ndarray:
     """Smallest and largest value of each text's hashes under each permutation.
 
@@ -95,9 +99,9 @@ def first_differences(text: np.ndarray, leader: np.ndarray, percent: int) -> np.
 
 
 def bitmap(values: np.ndarray) -> np.ndarray:
-    """256 bits as four numbers; each value sets one."""
-    bits = np.zeros(256, dtype=np.uint8)
-    bits[(values & np.uint64(255)).astype(np.int64)] = 1
+    """``BITS`` bits as 64-bit numbers; each value sets one."""
+    bits = np.zeros(BITS, dtype=np.uint8)
+    bits[(values % np.uint64(BITS)).astype(np.int64)] = 1
     return np.packbits(bits).view(np.int64)
 
 
@@ -163,16 +167,22 @@ def near_duplicates(
 
     unsettled = led.where("NOT linked").select("b").distinct()
     shown = led.join(unsettled, "b").join(components.withColumnRenamed("node", "a"), "a", "left").select(
-        F.col("b").alias("leader"), "a", "linked", F.coalesce("component", "a").alias("component"), "apart", "size", "bits", F.posexplode("differences").alias("place", "difference"))
-    other = shown.select("leader", "difference", *[F.col(c).alias(f"{c}_b") for c in ("a", "component", "apart", "size", "bits", "place")])
+        F.col("b").alias("leader"), "a", "linked", F.coalesce("component", "a").alias("component"), "apart", "size", F.posexplode("differences").alias("place", "difference"))
+    other = shown.select("leader", "difference", *[F.col(c).alias(f"{c}_b") for c in ("a", "component", "apart", "size", "place")])
     # a similar pair shares this many differences, so one of them is early enough in both lists
     shared = F.greatest(F.lit(1), F.ceil((F.col("apart") + F.col("apart_b") - (F.col("size") + F.col("size_b")) * ((100 - percent) / (100 + percent))) / 2 - 1e-6))
     early = (F.col("place") <= F.col("apart") - shared) & (F.col("place_b") <= F.col("apart_b") - shared)
+    met = shown.where("NOT linked").join(other, ["leader", "difference"]).where((F.col("component") != F.col("component_b")) & early)
+    met = met.select("leader", "a", "a_b", "apart", "apart_b", shared.alias("shared")).distinct()
     # a bit that only one of them has set stands for a difference that they don't share
-    only_a = sum(F.bit_count(F.col("bits")[i].bitwiseAND(F.bitwise_not(F.col("bits_b")[i]))) for i in range(4))
-    only_b = sum(F.bit_count(F.col("bits_b")[i].bitwiseAND(F.bitwise_not(F.col("bits")[i]))) for i in range(4))
-    enough = (F.col("apart") - only_a >= shared) & (F.col("apart_b") - only_b >= shared)
-    apart = shown.where("NOT linked").join(other, ["leader", "difference"]).where((F.col("component") != F.col("component_b")) & early & enough).select(F.least("a", "a_b").alias("a"), F.greatest("a", "a_b").alias("b")).distinct()
+    marks = led.select(F.col("b").alias("leader"), "a", "bits")
+    both = met.join(marks, ["leader", "a"]).join(marks.withColumnsRenamed({"a": "a_b", "bits": "bits_b"}), ["leader", "a_b"])
+
+    def only(one: str, two: str) -> Column:
+        return F.aggregate(F.zip_with(one, two, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda n, x: n + x)
+
+    enough = (F.col("apart") - only("bits", "bits_b") >= F.col("shared")) & (F.col("apart_b") - only("bits_b", "bits") >= F.col("shared"))
+    apart = both.where(enough).select(F.least("a", "a_b").alias("a"), F.greatest("a", "a_b").alias("b")).distinct()
     late = saved(_compared(apart, texts, shingle, percent), "late").where("linked").select("a", "b")
     if not late.isEmpty():
         components = connected_components(linked.union(late))

@@ -9,7 +9,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.llm import jobs
+from sluice.llm import jobs, near_dedup
 from sluice.llm.decontaminate import benchmark_passages
 from sluice.llm.exact_dedup import exact_duplicates
 from sluice.llm.html_text import PageParser, main_text
@@ -18,6 +18,7 @@ from sluice.llm.mixing import mix_sources
 from sluice.llm.near_dedup import drop_near_duplicates, near_duplicates
 from sluice.llm.quality import quality_scores, train_quality
 from sluice.llm.sharding import communication_matrix, shuffle_into_shards
+from sluice.llm.storage import saved
 from sluice.llm.toxicity import toxicity_scores
 from sluice.llm.warc import read_warc, write_warc
 
@@ -97,6 +98,24 @@ def test_members_that_only_resemble_each_other_are_linked(spark):
     assert {r.component_id for r in near_duplicates(docs, shingle=4).collect()} == {0}
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    """The pages differ in 16 places that take one of 60 values each, so nearly all pairs are close but not linked."""
+    rng, compared = random.Random(1), {}
+    template = [f"w{rng.randrange(3000)}" for _ in range(400)]
+    monkeypatch.setattr(near_dedup, "saved", lambda rows, name: compared.update({name: saved(rows, name)}) or compared[name])
+    for pages in (150, 300):
+        texts = [" ".join(f"v{i}x{rng.randrange(60)}" if i % 25 == 5 else w for i, w in enumerate(template)) for _ in range(pages)]
+        got = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, list(enumerate(texts))), shingle=4).collect()}
+        sets = [{tuple(t.split()[i:i + 4]) for i in range(397)} for t in texts]
+        component = list(range(pages))
+        links = [(a, b) for b in range(pages) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+        for _ in range(4):
+            for a, b in links:
+                component[a] = component[b] = min(component[a], component[b])
+        assert [got[i] for i in range(pages)] == component
+        assert compared["late"].count() <= pages
+
+
 def test_benchmark_passages_are_found_despite_case_and_punctuation(spark, odd_docs):
     rng = random.Random(9)
     items = [invented_text(rng, n).replace("a", "é") for n in (15, 38, 60)]
