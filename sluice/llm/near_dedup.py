@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -166,23 +167,28 @@ def near_duplicates(
     components = connected_components(linked)
 
     unsettled = led.where("NOT linked").select("b").distinct()
+    # a quarter of the bitmap travels with each difference, the whole one only meets the pairs that it doesn't settle
+    small = [reduce(Column.bitwiseOR, [F.get("bits", F.lit(i + 4 * q)) for q in range(BITS // 256)]).alias(f"bits{i}") for i in range(4)]
     shown = led.join(unsettled, "b").join(components.withColumnRenamed("node", "a"), "a", "left").select(
-        F.col("b").alias("leader"), "a", "linked", F.coalesce("component", "a").alias("component"), "apart", "size", F.posexplode("differences").alias("place", "difference"))
-    other = shown.select("leader", "difference", *[F.col(c).alias(f"{c}_b") for c in ("a", "component", "apart", "size", "place")])
+        F.col("b").alias("leader"), "a", "linked", F.coalesce("component", "a").alias("component"), "apart", "size", *small, F.posexplode("differences").alias("place", "difference"))
+    other = shown.drop("linked").withColumnsRenamed({c: f"{c}_b" for c in shown.columns if c not in ("leader", "difference")})
     # a similar pair shares this many differences, so one of them is early enough in both lists
     shared = F.greatest(F.lit(1), F.ceil((F.col("apart") + F.col("apart_b") - (F.col("size") + F.col("size_b")) * ((100 - percent) / (100 + percent))) / 2 - 1e-6))
     early = (F.col("place") <= F.col("apart") - shared) & (F.col("place_b") <= F.col("apart_b") - shared)
-    met = shown.where("NOT linked").join(other, ["leader", "difference"]).where((F.col("component") != F.col("component_b")) & early)
-    met = met.select("leader", "a", "a_b", "apart", "apart_b", shared.alias("shared")).distinct()
-    # a bit that only one of them has set stands for a difference that they don't share
-    marks = led.select(F.col("b").alias("leader"), "a", "bits")
-    both = met.join(marks, ["leader", "a"]).join(marks.withColumnsRenamed({"a": "a_b", "bits": "bits_b"}), ["leader", "a_b"])
 
-    def only(one: str, two: str) -> Column:
-        return F.aggregate(F.zip_with(one, two, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda n, x: n + x)
+    def only(one: list[Column], two: list[Column]) -> Column:
+        """Bits that one has set alone; each stands for a difference that they don't share."""
+        return sum(F.bit_count(x.bitwiseAND(F.bitwise_not(y))) for x, y in zip(one, two))
+
+    def enough(one: list[Column], two: list[Column]) -> Column:
+        return (F.col("apart") - only(one, two) >= shared) & (F.col("apart_b") - only(two, one) >= shared)
 
-    enough = (F.col("apart") - only("bits", "bits_b") >= F.col("shared")) & (F.col("apart_b") - only("bits_b", "bits") >= F.col("shared"))
-    apart = both.where(enough).select(F.least("a", "a_b").alias("a"), F.greatest("a", "a_b").alias("b")).distinct()
+    met = shown.where("NOT linked").join(other, ["leader", "difference"]).where(
+        (F.col("component") != F.col("component_b")) & early & enough(*([F.col(f"bits{i}{side}") for i in range(4)] for side in ("", "_b"))))
+    met = met.select("leader", "a", "a_b", "apart", "apart_b", "size", "size_b").distinct()
+    marks = led.select(F.col("b").alias("leader"), "a", "bits")
+    both = met.join(marks, ["leader", "a"]).join(marks.withColumnsRenamed({"a": "a_b", "bits": "bits_b"}), ["leader", "a_b"])
+    apart = both.where(enough(*([F.get(c, F.lit(i)) for i in range(BITS // 64)] for c in ("bits", "bits_b")))).select(F.least("a", "a_b").alias("a"), F.greatest("a", "a_b").alias("b")).distinct()
     late = saved(_compared(apart, texts, shingle, percent), "late").where("linked").select("a", "b")
     if not late.isEmpty():
         components = connected_components(linked.union(late))
