@@ -104,10 +104,10 @@ class ItemIndex:
             items = np.flatnonzero((steps == step) & (lengths > 0))
             offsets, listed = [], []
             for b in range(BLOCKS):
-                keys = (block(prints[items], b)[:, None] ^ NEAR).ravel()
-                order = np.argsort(keys, kind="stable")
-                offsets.append(np.searchsorted(keys[order], np.arange((1 << BLOCK_BITS) + 1)))
-                listed.append(order // len(NEAR))
+                keys = (block(prints[items], b)[:, None] ^ NEAR).astype(np.uint16).ravel()
+                # the lists make up most of the index, so they take the smallest type that can hold them
+                offsets.append(np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=1 << BLOCK_BITS))]).astype(np.min_scalar_type(len(keys))))
+                listed.append((np.argsort(keys, kind="stable") // len(NEAR)).astype(np.min_scalar_type(len(items))))
             self.classes.append(SizeClass(max(1, round(GRID ** step)), items, prints[items], offsets, listed))
 
     def similarity(self, item: int, runs: np.ndarray) -> float:
@@ -142,7 +142,7 @@ def candidates(size: SizeClass, prints: np.ndarray) -> tuple[np.ndarray, np.ndar
     hits = []
     for b in range(BLOCKS):
         value = block(prints, b)
-        first = size.offsets[b][value]
+        first = size.offsets[b][value].astype(np.int64)
         count = size.offsets[b][value + 1] - first
         window = np.flatnonzero(count)
         count, first = count[window], first[window]
@@ -197,12 +197,12 @@ def batch_type(ids: list) -> pa.DataType:
 
 def benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    item_col: str = "item_id", item_text_col: str = "text", minimum: float = 0.8, items_per_block: int = 5_000,
+    item_col: str = "item_id", item_text_col: str = "text", minimum: float = 0.8, items_per_block: int = 20_000,
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains, with their ``similarity``.
 
     Case and ASCII punctuation don't count.  The benchmark is searched in blocks of about
-    ``items_per_block`` items, each broadcast; shingles are weighted by how many items of the
+    ``items_per_block`` items, each broadcast (about 6 KB an item) and sought in one pass over the documents; shingles are weighted by how many items of the
     whole benchmark share them, so the blocks don't change the result.  Documents are never collected or shuffled.
     Items of fewer than five words are found only as whole texts of the same words: such phrases turn up in
     ordinary texts and show no leak.  Null, empty or wordless texts and items match nothing; items with a null id are

@@ -23,7 +23,7 @@ BANDS = 3
 #: Shingles in a window.
 WINDOW = 4
 
-#: Short notices and the leading sentences of widely used licences.
+#: Short notices of widely used licences, their leading sentences and telling passages from further on.
 TEMPLATES = {
     "MIT notice": "Released under the MIT License",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
@@ -43,6 +43,18 @@ TEMPLATES = {
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "CC0-1.0 notice": "has waived all copyright and related or neighboring rights to",
+    "CC0-1.0": "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "BSL-1.0": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software",
+    "MIT warranty": "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement",
+    "ISC warranty": "The software is provided \"as is\" and the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness",
+    "BSD warranty": "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed",
+    "BSD-3-Clause": "may be used to endorse or promote products derived from this software without specific prior written permission",
+    "Apache-2.0 warranty": "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied",
+    "GPL warranty": "in the hope that it will be useful, but without any warranty; without even the implied warranty of merchantability or fitness for a particular purpose",
 }
 
 

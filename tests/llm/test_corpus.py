@@ -6,14 +6,15 @@ import re
 import time
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm import jobs, near_dedup
-from sluice.llm.decontaminate import benchmark_passages
+from sluice.llm.decontaminate import RADIUS, ItemIndex, benchmark_passages, candidates
 from sluice.llm.exact_dedup import exact_duplicates
 from sluice.llm.html_text import PageParser, main_text
-from sluice.llm.licenses import license_notices
+from sluice.llm.licenses import TEMPLATES, license_notices
 from sluice.llm.mixing import mix_sources
 from sluice.llm.near_dedup import drop_near_duplicates, near_duplicates
 from sluice.llm.quality import quality_scores, train_quality
@@ -127,6 +128,17 @@ def test_benchmark_passages_are_found_despite_case_and_punctuation(spark, odd_do
     assert benchmark_passages(docs, benchmark.limit(0)).isEmpty()
 
 
+def test_benchmark_index_finds_every_fingerprint_within_the_radius():
+    """Compared with all pairs; each fingerprint sought is an item's own with up to 20 bits turned."""
+    rng = random.Random(4)
+    index = ItemIndex(list(range(300)), [invented_text(rng, 40) for _ in range(300)])
+    (size,) = index.classes
+    sought = np.array([int(size.prints[i % 300]) ^ sum(1 << b for b in rng.sample(range(64), i % 21)) for i in range(3000)], np.uint64)
+    near = np.bitwise_count(sought[:, None] ^ size.prints) <= RADIUS
+    assert set(zip(*(a.tolist() for a in candidates(size, sought)))) == set(zip(*(a.tolist() for a in np.nonzero(near)))) and near.sum() > 2000
+    assert sum(part.nbytes for part in size.listed) < 6_000 * 300
+
+
 def test_benchmark_similarity_does_not_depend_on_blocks(spark):
     rng = random.Random(8)
     common = invented_text(rng, 20)
@@ -241,6 +253,13 @@ def test_license_notices(spark, odd_docs):
     assert {(r.doc_id, r.license) for r in license_notices(docs).collect()} == {(50, "MIT notice"), (51, "Apache-2.0 notice")}
 
 
+def test_each_license_passage_is_found_under_its_own_name(spark):
+    """The passages stand between invented words; no other licence is named with them."""
+    rng = random.Random(6)
+    docs = documents(spark, [(i, f"{invented_text(rng, 20)}\n{text}\n{invented_text(rng, 20)}") for i, text in enumerate(TEMPLATES.values())])
+    assert sorted((r.doc_id, r.license) for r in license_notices(docs).collect()) == list(enumerate(TEMPLATES))
+
+
 def test_license_notice_is_found_at_any_place_at_the_end_of_a_text(spark):
     rng = random.Random(5)
     docs = documents(spark, [(i, f"{invented_text(rng, 20 + i % 2)} Licensed under the Apache License, Version 2.0") for i in range(1000)])
