@@ -18,7 +18,9 @@ Destinations are written with Spark's commit protocol: files become visible and
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -130,11 +132,33 @@ def _land_without_range(spark: SparkSession, source: Source, column: str, dest:
     return {"lower": None, "upper": None, "splits": 0, "rows": 0, "ranges": [], "null_rows": df.where(F.col(column).isNull()).count()}
 
 
+@contextmanager
+def _unsorted_folders(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write folders in the order of their rows.
+
+    Spark otherwise sorts each task's rows by folder first, which holds a whole split in
+    memory.  With two files open at a time, only a task that meets a second folder sorts
+    the rest of its rows.  A session that sets the number of open files itself keeps it.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    if int(before) > 0:
+        yield
+        return
+    spark.conf.set(setting, "2")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _write(df: DataFrame, dest: str, fmt: str, partition_by: str | None = None, mode: str = "errorifexists") -> None:
     w = df.write.format(fmt).mode(mode)
     if partition_by:
-        w = w.partitionBy(partition_by)
-    w.save(dest)
+        with _unsorted_folders(df.sparkSession):
+            w.partitionBy(partition_by).save(dest)
+    else:
+        w.save(dest)
 
 
 def read_split_dataset(spark: SparkSession, dest: str, fmt: str, schema: T.StructType) -> DataFrame:
@@ -277,7 +301,8 @@ def import_by_key_range(
     split_df = source.split_frame(spark, ranges, column, index, nulls)
     if isinstance(source, FrameSource) and folders:
         # one task for each split, or tasks of even size that hold few splits each
-        split_df = split_df.repartition(F.col(SPLIT)) if one_file_per_split else split_df.hint("rebalance", SPLIT)
+        tasks = min(n, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        split_df = split_df.repartitionById(tasks, F.col(SPLIT)) if one_file_per_split else split_df.hint("rebalance", SPLIT)
     split_df = split_df.observe(obs, F.count(F.lit(1)).alias("rows"))
     _write(split_df, dest, fmt, partition_by=SPLIT if folders else None)
     report = {"lower": lo, "upper": hi, "splits": n, "rows": int(obs.get["rows"]),

@@ -51,6 +51,18 @@ def duck(tables_dir: str, sql: str):
     return con.execute(sql).fetchall()
 
 
+def plans_of(spark, job) -> str:
+    """Runs ``job`` and returns the physical plans of all that it executed."""
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {run.executionId(): run for run in map(runs.apply, range(runs.size()))}
+
+    before = executions()  # Spark forgets the oldest, so their number tells nothing
+    job()
+    return "\n".join(run.physicalPlanDescription() for i, run in executions().items() if i not in before)
+
+
 def norm(v):
     if isinstance(v, float):
         return round(v, 6)

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from conftest import plans_of
 from sluice.functions.scalar import literal
 from sluice.functions.text import TextDialect
 from sluice.operators import export as X
@@ -112,6 +113,21 @@ def test_key_range_import_writes_one_file_per_range(spark, sf0001):
     assert rep["rows"] == src.df.count()
 
 
+def test_each_range_has_a_task_of_its_own_that_does_not_sort(spark, sf0001):
+    src = I.FrameSource(lines_df(spark, sf0001), "order_lines")
+    dest = new_run_dir(spark, "t")
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    plans = plans_of(spark, lambda: I.import_by_key_range(spark, src, "order_item_id", 8, dest))
+    assert "WriteFiles" in plans and "Sort" not in plans
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    tasks = [os.path.basename(p).split("-")[1] for p in glob.glob(dest.replace("file:", "") + "/split_index=*/part-*")]
+    assert len(tasks) == len(set(tasks)) == 8
+    I.import_by_key_range(spark, src, "order_item_id", 40, dest + "-many")  # more ranges than tasks
+    assert len(glob.glob(dest.replace("file:", "") + "-many/split_index=*/part-*")) == 40
+    got = I.read_split_dataset(spark, dest + "-many", "parquet", src.df.schema)
+    assert got.drop("split_index").exceptAll(src.df).isEmpty() and got.count() == src.df.count()
+
+
 def test_keyless_import_needs_fallback(spark, sf0001):
     src = I.FrameSource(lines_df(spark, sf0001), "order_lines")
     dest = new_run_dir(spark, "t")
