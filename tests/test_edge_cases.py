@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, plans_of
 from sluice.functions.text import month_text
 from sluice.operators import export as X
 from sluice.operators import relational, sinks
@@ -144,6 +144,14 @@ def test_file_profile_counts_every_row_once(spark, sf0001):
     assert all(r.file_bytes > 0 for r in profile)
 
 
+def test_file_profile_has_the_rows_of_each_range_without_sorting_them(spark, sf0001):
+    profiles = []
+    plans = plans_of(spark, lambda: profiles.extend(imports.order_lines_file_profile_job(spark, sf0001).collect()))
+    assert "WriteFiles" in plans and "Sort" not in plans
+    ranges = duck(sf0001, f"SELECT COUNT(*) FROM ({imports.ORDER_LINES_BY_KEY_RANGE_SQL}) GROUP BY split_index")
+    assert sorted(r.row_count for r in profiles) == sorted(n for n, in ranges)
+
+
 def test_orders_without_a_date_stay_in_the_month_table(spark, sf0001, tmp_path):
     duckdb.sql(f"COPY (SELECT * REPLACE (CASE WHEN order_id % 7 > 0 THEN order_date END AS order_date) FROM '{sf0001}/shop_orders.parquet' ORDER BY order_id LIMIT 20) "
                f"TO '{tmp_path}/shop_orders.parquet' (FORMAT parquet)")
