@@ -44,13 +44,17 @@ SALES_COLUMNS = [
 def sales_fact_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order items with their order, customer, product, category and department in one wide table.
 
-    The three product tables are joined first, so the items meet them once.
+    The three product tables are joined first, so the items meet them once.  Customers and
+    products are held in hash tables while the items stream past them: a best seller or a
+    very busy customer has many items in one task, which are then never sorted in memory.
     """
     names = ("order_lines", "shop_orders", "shoppers", "product_lines", "product_categories", "departments")
     tables = dict(zip(names, read_tables(spark, tables_dir, *names)))
     tables["products"] = relational.join_implicit(
         spark, {"p": accepted_products(tables.pop("product_lines")), "c": tables.pop("product_categories"), "d": tables.pop("departments")},
         "p.category_id = c.category_id AND c.category_department_id = d.department_id", "p.product_id, p.product_name, c.category_name, d.department_name")
+    for name in ("shoppers", "products"):
+        tables[name] = tables[name].hint("shuffle_hash")
     sales = relational.join_implicit(
         spark, tables, "order_item_order_id = order_id AND order_customer_id = customer_id AND order_item_product_id = product_id", ", ".join(SALES_COLUMNS))
     db, _ = new_database(spark)

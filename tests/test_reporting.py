@@ -1,10 +1,12 @@
 """Histories, restatements and reporting lines on small rows with circles, gaps and hot keys."""
 import random
+import re
 
+from conftest import assert_same_rows, duck, plans_of
 from sluice.operators import warehouse as W
 from sluice.plans.history import orders_history, restate_revenue, snapshot_diff
 from sluice.plans.profiles import reference_faults
-from sluice.plans.reporting import product_companions_job, staff_reporting_tree_job
+from sluice.plans.reporting import SALES_FACT_TABLE_SQL, product_companions_job, sales_fact_table_job, staff_reporting_tree_job
 from sluice.plans.warehouse import new_database
 
 
@@ -79,3 +81,15 @@ def test_companions_count_orders_once(spark, tmp_path):
     spark.createDataFrame(lines, "order_item_order_id long, order_item_product_id long").write.parquet(str(tmp_path / "order_lines.parquet"))
     got = sorted(tuple(r) for r in product_companions_job(spark, str(tmp_path), n=1).select("product_id", "companion_id", "orders_together", "position").collect())
     assert got == [(5, 6, 2, 1), (6, 5, 2, 1), (7, 5, 1, 1)]
+
+
+def test_items_of_a_best_seller_are_not_sorted_for_the_sales_table(spark, sf0001):
+    threshold, tables = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), []
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        plans = plans_of(spark, lambda: tables.append(sales_fact_table_job(spark, sf0001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    sorts = re.findall(r"\[(\w+)#\d+L? ASC", plans)
+    assert "order_item_order_id" in sorts and not {"order_item_product_id", "order_customer_id"} & set(sorts)
+    assert_same_rows(tables[0], duck(sf0001, SALES_FACT_TABLE_SQL))
