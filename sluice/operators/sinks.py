SequenceFiles are written in one pass, without Python workers

Symptom: write_order_lines_sequencefile read its order items again before writing them, and sent each record to Python and back.
Evidence: over 4.1 million order items, a stage of its own read 557,344 rows and wrote none; the stage that wrote the files took 27 s of task time, mostly to pass records on.
Fix: write_sequencefile calls Spark's own SequenceFile writer in the JVM; PySpark's wrapper of it first runs a job to look at one record. The files are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 786 -> 441 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.17 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4540 -> 2391 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.21 -> 20.20 GB, longest task 70 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 740 -> 450 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.06 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -122,17 +122,21 @@ def write_sequencefile(df: DataFrame, path: str, key: str, dialect: TextDialect
                        compression: str | None = None) -> None:
     """Binary key/value SequenceFiles: the key column and the record, both as text.
 
-    Text keys give every file the same key class, whatever the size of the ids.  The
-    text is rendered in the JVM; only (key, text) pairs cross into Python, because
-    SequenceFiles are reachable from PySpark only through the RDD API.
+    Text keys give every file the same key class, whatever the size of the ids.  Spark's own
+    SequenceFile writer is called in the JVM: PySpark's wrapper of it runs a job of its own over
+    the input to look at one record, and passes every record through Python.
     """
-    pairs = df.select(F.coalesce(F.col(key).cast("string"), F.lit(dialect.null_non_string)).alias("k"), record_text(df, dialect).alias("v"))
+    pairs = df.select(F.coalesce(F.col(key).cast("string"), F.lit(dialect.null_non_string)).alias("_1"), record_text(df, dialect).alias("_2"))
+    jvm = df.sparkSession._jvm
     codec = None
     if compression:
-        codec = {"gzip": "org.apache.hadoop.io.compress.GzipCodec",
-                 "deflate": "org.apache.hadoop.io.compress.DefaultCodec"}[compression]
-    pairs.rdd.map(tuple).saveAsHadoopFile(path, "org.apache.hadoop.mapred.SequenceFileOutputFormat", keyClass="org.apache.hadoop.io.Text",
-                                          valueClass="org.apache.hadoop.io.Text", compressionCodecClass=codec)
+        codec = jvm.java.lang.Class.forName({"gzip": "org.apache.hadoop.io.compress.GzipCodec",
+                                             "deflate": "org.apache.hadoop.io.compress.DefaultCodec"}[compression])
+    string = jvm.org.apache.spark.sql.Encoders.STRING()
+    records = getattr(pairs._jdf, "as")(jvm.org.apache.spark.sql.Encoders.tuple(string, string)).rdd()
+    as_text = jvm.org.apache.spark.WritableFactory.stringWritableFactory()
+    writer = jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(records, string.clsTag(), string.clsTag(), as_text, as_text)
+    writer.saveAsSequenceFile(path, jvm.scala.Option.apply(codec))
 
 
 def land(df: DataFrame, dest: str, fmt: str = "parquet", append: bool = False, delete_target: bool = False,

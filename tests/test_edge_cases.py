@@ -32,6 +32,24 @@ def test_sequencefiles_hold_small_and_large_ids_and_empty_tables(spark):
         assert {r.record_key for r in files.sequencefile_scan(spark, dest).collect()} == ({str(i) for i, _ in rows} if name == "full" else set())
 
 
+def test_sequencefiles_are_written_in_one_job(spark):
+    df = spark.createDataFrame([(None, None), (5, "a"), (5, "a"), (6, "é 😀")], "id long, name string")
+    sc = spark.sparkContext
+    for codec in (None, "gzip", "deflate"):
+        dest = f"{new_run_dir(spark, 'seq')}/{codec}"
+        sc.setJobGroup(dest, "write")
+        try:
+            sinks.write_sequencefile(df, dest, "id", compression=codec)
+        finally:
+            sc.setLocalProperty("spark.jobGroup.id", None)
+        sc._jsc.sc().listenerBus().waitUntilEmpty()
+        assert len(sc.statusTracker().getJobIdsForGroup(dest)) == 1
+        records = sorted(tuple(r) for r in files.sequencefile_scan(spark, dest).collect())
+        assert records == [("5", "5,a"), ("5", "5,a"), ("6", "6,é 😀"), ("null", "null,null")]
+        with open(glob.glob(f"{_local(dest)}/part-*")[0], "rb") as f:
+            assert (b"compress.GzipCodec" in (head := f.read(200)), b"compress.DefaultCodec" in head) == (codec == "gzip", codec == "deflate")
+
+
 def test_the_last_of_many_ranges_holds_the_highest_key(spark):
     dest = f"{new_run_dir(spark, 'tiny')}/t"
     source = I.FrameSource(spark.createDataFrame([(1,), (2,), (3,)], "id long"), "t")
