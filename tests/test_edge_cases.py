@@ -1,5 +1,6 @@
 """Small and odd inputs, file counts, plans and failure cases, with expected rows written by hand."""
 import glob
+import shutil
 
 import duckdb
 import pytest
@@ -50,6 +51,21 @@ def test_sequencefiles_are_written_in_one_job(spark):
             assert (b"compress.GzipCodec" in (head := f.read(200)), b"compress.DefaultCodec" in head) == (codec == "gzip", codec == "deflate")
 
 
+def test_sequencefiles_of_texts_are_read_without_python_and_others_as_texts(spark):
+    df = spark.createDataFrame([(None, None), (5, "a"), (5, "a"), (6, "")], "id long, name string")
+    run = new_run_dir(spark, "seq")
+    sinks.write_sequencefile(df, f"{run}/texts", "id")
+    texts = files.sequencefile_scan(spark, f"{run}/texts", df.schema)
+    assert "PythonRDD" not in texts._jdf.queryExecution().toRdd().toDebugString()
+    assert sorted(map(str, texts.collect())) == sorted(map(str, df.collect()))
+    assert files.sequencefile_scan(spark, f"{run}/texts/part-*").count() == 4
+    for name, record, expected in (("numbers", (2**40, 1e10), (str(2**40), "10000000000.0")), ("flags", (None, True), (None, "True")), ("mixed", ("k", 3), ("k", "3"))):
+        spark.sparkContext.parallelize([record] * 2, 1).saveAsSequenceFile(f"{run}/{name}")
+        assert [tuple(r) for r in files.sequencefile_scan(spark, f"{run}/{name}").collect()] == [expected] * 2
+    shutil.copy(_local(f"{run}/numbers/part-00000"), _local(f"{run}/texts/part-99999"))
+    assert sorted(r.record_key for r in files.sequencefile_scan(spark, f"{run}/texts").collect()) == [str(2**40)] * 2 + ["5", "5", "6", "null"]
+
+
 def test_the_last_of_many_ranges_holds_the_highest_key(spark):
     dest = f"{new_run_dir(spark, 'tiny')}/t"
     source = I.FrameSource(spark.createDataFrame([(1,), (2,), (3,)], "id long"), "t")
