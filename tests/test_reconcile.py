@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import plans_of
 from sluice.operators import reconcile as R
 from sluice.operators.layers import LayeredDataset
 from sluice.operators.warehouse import BLOCK, create_blocked_table
@@ -65,6 +66,17 @@ def test_only_differing_ranges_are_read_again(spark, tmp_path):
         R.STRETCHES = few_allowed
 
 
+def test_a_repair_reads_the_whole_source_once(spark, tmp_path):
+    items(spark, [(i, 1.0, None if i % 3 else "x") for i in range(1000)] + [(55, 1.0, "x")] * 2).coalesce(1).write.parquet(str(tmp_path / "items"))
+    source = spark.read.parquet(str(tmp_path / "items"))
+    table, root = stored(spark, source.where("id NOT IN (55, 900)"))
+    plans = plans_of(spark, lambda: R.repair_copy(spark, source, table, "id", root, width=10))
+    scans = [part for part in plans.split("\n\n") if f"{tmp_path}/items]" in part]
+    near_faults = [scan for scan in scans if "GreaterThanOrEqual(id,50)" in scan and "LessThan(id,910)" in scan]
+    assert len(scans) - len(near_faults) == 1 and len(near_faults) == 2
+    assert contents(spark.table(table).drop(BLOCK)) == contents(source)
+
+
 def test_a_null_that_moves_to_another_column_is_noticed(spark):
     one, other = (spark.createDataFrame([row], "id long, a string, b string") for row in ((1, None, "x"), (1, "x", None)))
     assert R.differing_ranges(one, other, "id", 10).count() == 1
