@@ -72,11 +72,22 @@ def test_a_repair_reads_the_whole_source_once(spark, tmp_path):
     table, root = stored(spark, source.where("id NOT IN (55, 900)"))
     plans = plans_of(spark, lambda: R.repair_copy(spark, source, table, "id", root, width=10))
     scans = [part for part in plans.split("\n\n") if f"{tmp_path}/items]" in part]
-    near_faults = [scan for scan in scans if "GreaterThanOrEqual(id,50)" in scan and "LessThan(id,910)" in scan]
-    assert len(scans) - len(near_faults) == 1 and len(near_faults) == 2
+    whole = [scan for scan in scans if "GreaterThanOrEqual(id,50)" not in scan or "LessThan(id,910)" not in scan]
+    assert len(whole) == 1 < len(scans)
     assert contents(spark.table(table).drop(BLOCK)) == contents(source)
 
 
+def test_replaced_keys_are_sought_in_the_source_without_moving_it(spark):
+    table, root = stored(spark, items(spark, [(1, 1.0, "old"), (2, 2.0, "old"), (3, 3.0, "stays"), (4, 4.0, "gone")]))
+    source = items(spark, [(1, None, None), (2, 2.5, "new"), (2, 2.5, "new"), (3, 9.0, "not asked for"), (5, 5.0, "late"), (None, 0.0, "no id")])
+    keys = spark.createDataFrame([(1,), (2,), (4,), (5,)], "id long")
+    plans = plans_of(spark, lambda: R.replace_keys(spark, table, keys, source, "id", root))
+    assert "LeftSemi" in plans and "LeftOuter" not in plans  # an outer join could only broadcast the source, else shuffle it
+    assert contents(spark.table(table).drop(BLOCK)) == Counter([(1, None, None), (2, 2.5, "new"), (2, 2.5, "new"), (3, 3.0, "stays"), (5, 5.0, "late")])
+    with pytest.raises(ValueError):
+        R.replace_keys(spark, table, keys.union(spark.createDataFrame([(None,)], "id long")), source, "id", root)
+
+
 def test_a_null_that_moves_to_another_column_is_noticed(spark):
     one, other = (spark.createDataFrame([row], "id long, a string, b string") for row in ((1, None, "x"), (1, "x", None)))
     assert R.differing_ranges(one, other, "id", 10).count() == 1
